@@ -13,11 +13,13 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-PAIR_TYPE = "struct<key:string,value:string>"
+PAIR_TYPE = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 # valid: data is a well-formed JSON array; elements: one entry per array element,
 # null for a non-object element, the key/value pairs of an object otherwise.
-PARSED_TYPE = f"struct<valid:boolean,elements:array<array<{PAIR_TYPE}>>>"
+PARSED_TYPE = T.StructType([T.StructField("valid", T.BooleanType()),
+                            T.StructField("elements", T.ArrayType(T.ArrayType(PAIR_TYPE)))])
 
 
 class _Number(str):

@@ -50,9 +50,8 @@ def java_string_hash(text) -> Column:
     result is a signed 32-bit value as bigint.
     """
     hx = F.hex(F.encode(_col(text), "UTF-16BE"))
-    starts = F.when(F.length(hx) == 0, F.array().cast("array<int>")).otherwise(
-        F.sequence(F.lit(1), F.length(hx), F.lit(4)))
-    units = F.transform(starts, lambda i: F.conv(F.substring(hx, i, 4), 16, 10).cast("bigint"))
+    groups = F.regexp_extract_all(hx, F.lit("[0-9A-F]{4}"), 0)
+    units = F.transform(groups, lambda g: F.conv(g, 16, 10).cast("bigint"))
     unsigned = F.aggregate(units, F.lit(0).cast("bigint"),
                            lambda h, u: F.pmod(h * 31 + u, F.lit(4294967296)))
     return F.when(unsigned >= 2147483648, unsigned - 4294967296).otherwise(unsigned)

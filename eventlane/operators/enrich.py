@@ -19,25 +19,34 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
     return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
+def lookup_static(facts: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, value: str,
+                  out: str, default: str) -> DataFrame:
+    """Left lookup of ``value`` by key in a dimension loaded once, checked for
+    size and broadcast; ``default`` on a miss.  ``dim`` has one row per key."""
+    d = dim.select(F.col(dim_key).alias("_dim_key"), F.col(value).alias("_dim_value"))
+    joined = facts.join(broadcast_if_small(d), F.col(fact_key) == F.col("_dim_key"), "left")
+    return joined.withColumn(out, F.coalesce(F.col("_dim_value"), F.lit(default))).drop("_dim_key", "_dim_value")
+
+
 def lookup_latest_version(facts: DataFrame, fact_key: str, fact_time: str,
                           versions: DataFrame, dim_key: str, version_time: str,
                           value: str, out: str, default: str) -> DataFrame:
     """Attach to each fact the value of the newest dimension version at or
     before its time that holds the key; ``default`` when none does.
 
-    The dimension is grouped to one row per key carrying its history as a
-    sorted array, checked for size and broadcast, so the facts are never
-    shuffled; a hot key costs nothing extra.
+    Versions are merged without deletes: a key missing from a later version
+    keeps its earlier value.  The dimension is grouped to one row per key
+    carrying its history as a sorted array, checked for size and broadcast,
+    so the facts are never shuffled and a hot key costs nothing extra.
     """
-    history = versions.groupBy(dim_key).agg(
+    history = versions.groupBy(F.col(dim_key).alias("_dim_key")).agg(
         F.array_sort(F.collect_list(F.struct(F.col(version_time).alias("t"), F.col(value).alias("v"))))
          .alias("_hist"))
-    joined = facts.join(broadcast_if_small(history), facts[fact_key] == history[dim_key], "left")
-    seen = F.filter(F.col("_hist"), lambda h: h["t"] <= F.col(fact_time))
-    found = F.element_at(seen, -1)["v"]
-    drop = [dim_key] if dim_key != fact_key else []
-    return joined.withColumn(out, F.coalesce(F.when(F.size(seen) > 0, found), F.lit(default))) \
-                 .drop("_hist", *[history[c] for c in drop])
+    joined = facts.join(broadcast_if_small(history), F.col(fact_key) == F.col("_dim_key"), "left")
+    seen = F.filter(F.coalesce(F.col("_hist"), F.array().cast(history.schema["_hist"].dataType)),
+                    lambda h: h["t"] <= F.col(fact_time))
+    found = F.when(F.size(seen) > 0, F.element_at(seen, -1)["v"])
+    return joined.withColumn(out, F.coalesce(found, F.lit(default))).drop("_hist", "_dim_key")
 
 
 def asof_latest_update(facts: DataFrame, updates: DataFrame, key: str, order: Sequence[str],

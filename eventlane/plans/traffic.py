@@ -20,6 +20,7 @@ from eventlane.functions.time import (HOUR_US, MINUTE_US, SECOND_US, floor_time,
                                       window_label)
 from eventlane.functions.udaf import LONG_SUM, apply_aggregate
 from eventlane.operators.dedup import one_row_per
+from eventlane.operators.lateness import ascending_keep, lateness_status, with_max_before
 from eventlane.operators.scan import Prefix, keyed_prefix, previous_two
 from eventlane.operators.sessions import with_sessions
 from eventlane.operators.windows import sliding_panes, tumble_start
@@ -303,8 +304,55 @@ def passage_messages_text(passages: DataFrame) -> DataFrame:
     return passages.select("seq", F.concat_ws(",", *fields).alias("value"))
 
 
+# ---------------------------------------------------------------- lateness
+
+def late_passage_classification(passages: DataFrame, size_us: int = 10 * SECOND_US, delay_ms: int = 3000,
+                                lateness_ms: int = 3000, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
+    """on_time / refire / side per reading for tumbling event-time windows,
+    with a watermark that advances after every reading in arrival order."""
+    r = _not_null(passages, "event_ts").select("seq", "car_id", "arrival_ts", "event_ts")
+    r = with_max_before(r, ARRIVAL, "event_ts", "_m", bucket_us=bucket_us)
+    r = r.withColumn("window_start", tumble_start("event_ts", size_us))
+    end = from_micros(micros("window_start") + size_us)
+    return r.select("seq", "car_id", "event_ts", "window_start",
+                    lateness_status(F.col("_m"), end, delay_ms, lateness_ms).alias("status"))
+
+
+def sliding_mean_speed_watermarked(passages: DataFrame, size_us: int = 10 * SECOND_US,
+                                   slide_us: int = 5 * SECOND_US, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
+    """The sliding integer mean under an ascending watermark: a reading counts
+    in a window only while no earlier-arriving reading (of any car) has
+    reached that window's end.  This is the exact, batch-independent result of
+    running the job on the passage stream."""
+    timed = _not_null(passages, "event_ts").select("seq", "car_id", "arrival_ts", "event_ts", "speed")
+    timed = with_max_before(timed, ARRIVAL, "event_ts", "_m", bucket_us=bucket_us)
+    r = _not_null(timed, "car_id", "speed")
+    per_window = size_us // slide_us
+    last_start = F.floor(micros("event_ts") / F.lit(slide_us)).cast("bigint") * slide_us
+    r = r.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1)))) \
+         .withColumn("_ws", last_start - F.col("_k") * slide_us)
+    r = r.where(ascending_keep(F.col("_m"), from_micros(F.col("_ws") + size_us)))
+    g = r.groupBy("car_id", "_ws").agg(F.sum("speed").alias("_s"), F.count("speed").alias("_n"))
+    return g.select("car_id", from_micros(F.col("_ws")).alias("window_start"),
+                    from_micros(F.col("_ws") + size_us).alias("window_end"),
+                    from_micros(F.col("_ws") + size_us - 1000).alias("rowtime"),
+                    F.expr("_s div _n").alias("avg_speed"))
+
+
 # ---------------------------------------------------------------- jobs over the tables
 
+def late_passage_classification_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_passage_classification(readings(spark, folder))
+
+
+def sliding_mean_speed_watermarked_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sliding_mean_speed_watermarked(readings(spark, folder))
+
+
+def passage_messages_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    return passage_messages_text(readings(spark, folder))
+
+
 def acceleration_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return acceleration_alerts(readings(spark, folder))
 

@@ -180,3 +180,29 @@ SELECT seq, coalesce(channel_id, '') || ',' || coalesce(car_id, '') || ','
             || coalesce(CAST(speed AS VARCHAR), '') AS value
 FROM r
 """
+
+LATE_PASSAGE_CLASSIFICATION_SQL = f"""
+WITH r AS (SELECT * FROM ({_READINGS}) WHERE event_ts IS NOT NULL),
+m AS (SELECT *, max(epoch_us(event_ts)) OVER (ORDER BY arrival_ts, seq
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb,
+             (epoch_us(event_ts) // 10000000) * 10000000 AS ws FROM r)
+SELECT seq, car_id, event_ts, to_timestamp(ws // 1000000) AS window_start,
+       CASE WHEN mb IS NULL OR mb - 3001000 < ws + 10000000 - 1000 THEN 'on_time'
+            WHEN mb - 3001000 < ws + 10000000 - 1000 + 3000000 THEN 'refire' ELSE 'side' END AS status
+FROM m
+"""
+
+SLIDING_MEAN_SPEED_WATERMARKED_SQL = f"""
+WITH r AS (SELECT * FROM ({_READINGS}) WHERE event_ts IS NOT NULL),
+m AS (SELECT *, max(epoch_us(event_ts)) OVER (ORDER BY arrival_ts, seq
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM r),
+x AS (SELECT car_id, speed, (epoch_us(event_ts) // 5000000) * 5000000 - k * 5000000 AS ws
+      FROM m, (VALUES (0), (1)) AS t(k)
+      WHERE car_id IS NOT NULL AND speed IS NOT NULL
+        AND (mb IS NULL OR mb < (epoch_us(event_ts) // 5000000) * 5000000 - k * 5000000 + 10000000)),
+g AS (SELECT car_id, ws, sum(speed) AS s, count(*) AS n FROM x GROUP BY car_id, ws)
+SELECT car_id, to_timestamp(ws // 1000000) AS window_start, to_timestamp(ws // 1000000 + 10) AS window_end,
+       to_timestamp(ws // 1000000 + 10) - INTERVAL 1 MILLISECOND AS rowtime,
+       CAST(CASE WHEN s < 0 THEN -((-s) // n) ELSE s // n END AS BIGINT) AS avg_speed
+FROM g
+"""

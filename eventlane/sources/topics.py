@@ -52,7 +52,8 @@ _CSV_LINE = f"^{_CSV_FIELD}(,{_CSV_FIELD})*$"
 def csv_fields(value) -> Column:
     """Split a CSV line into unquoted fields; null when the quoting is broken."""
     value = F.col(value) if isinstance(value, str) else value
-    pieces = F.regexp_extract_all(value, r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1)
+    # commas followed by an even number of quotes lie outside quoted fields
+    pieces = F.split(value, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
     unquoted = F.transform(pieces, lambda p: F.when(
         p.startswith('"'), F.regexp_replace(F.substring(p, 2, F.length(p) - 2), '""', '"')).otherwise(p))
     return F.when(value.rlike(_CSV_LINE), unquoted)

@@ -18,14 +18,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a replayable file stream.
 
-    The stream source watches the folder and picks files named
-    ``<name>.parquet`` (a single file or a folder of part files); the schema is
-    taken from the batch reader so no inference runs on the stream.
+    ``<folder>/<name>.parquet`` may be one file (the stream then watches the
+    folder for files of that name) or a folder of part files (the stream
+    picks up every new part).  The schema comes from the batch reader, so no
+    inference runs on the stream.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false"))
+    import os
+
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if "://" not in path and os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -24,9 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints and job-owned tables live below it, so they survive
     the loss of any executor.  The setting is read, never invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        # the default root for streaming checkpoints, also a shared location
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

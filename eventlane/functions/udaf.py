@@ -2,8 +2,9 @@
 
 An aggregate written as four small Python functions runs with map-side
 combining: every input partition folds its rows into one accumulator per key
-(``mapInPandas``), only those partial accumulators are shuffled, and one merge
-per key finishes them (``applyInPandas``).  A key that holds a third of all
+(``mapInPandas``), only those partial accumulators are shuffled by key, and
+each partition then merges the partials of all keys it received in one pass.
+A key that holds a third of all
 rows therefore sends at most one accumulator per partition across the network.
 """
 
@@ -49,13 +50,18 @@ def apply_aggregate(df: DataFrame, key: str, value: str, agg: Aggregate, out: st
 
     partials = src.mapInPandas(partial, f"`{key}` {key_type}, _acc {agg.acc_type}")
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for part in pdf["_acc"]:
-            acc = agg.merge(acc, part)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [agg.result(acc)]})
+    def final(batches):
+        accs: dict = {}
+        for pdf in batches:
+            for k, part in zip(pdf[key], pdf["_acc"]):
+                acc = accs.get(k)
+                accs[k] = agg.merge(agg.create() if acc is None else acc, part)
+        if accs:
+            yield pd.DataFrame({key: list(accs.keys()), out: [agg.result(a) for a in accs.values()]})
 
-    return partials.groupBy(key).applyInPandas(final, f"`{key}` {key_type}, `{out}` {agg.result_type}")
+    # all partial accumulators of a key meet in one partition, which merges
+    # every key it holds in one pass
+    return partials.repartition(key).mapInPandas(final, f"`{key}` {key_type}, `{out}` {agg.result_type}")
 
 
 # Sum of 64-bit integers: the accumulator is the running total.

@@ -167,8 +167,8 @@ def sliding_mean_speed_event(passages: DataFrame, size_us: int = 10 * SECOND_US,
 
 def _sliding_integer_mean(r: DataFrame, ts: str, size_us: int, slide_us: int) -> DataFrame:
     w = sliding_panes(r, ["car_id"], ts, size_us, slide_us,
-                      [F.sum("speed").alias("_s"), F.count("speed").alias("_n")])
-    w = w.groupBy("car_id", "window_start").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+                      [F.sum("speed").alias("_s"), F.count("speed").alias("_n")],
+                      [F.sum("_s").alias("_s"), F.sum("_n").alias("_n")])
     end = from_micros(micros("window_start") + size_us)
     return w.select("car_id", "window_start", end.alias("window_end"),
                     from_micros(micros("window_start") + size_us - 1000).alias("rowtime"),
@@ -180,8 +180,8 @@ def sliding_mean_speed_processing(passages: DataFrame, size_us: int = 5 * MINUTE
     """Double mean speed per car over sliding arrival-time windows, labelled."""
     r = _not_null(passages, "car_id", "speed")
     w = sliding_panes(r, ["car_id"], "arrival_ts", size_us, slide_us,
-                      [F.sum("speed").alias("_s"), F.count("speed").alias("_n")])
-    w = w.groupBy("car_id", "window_start").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+                      [F.sum("speed").alias("_s"), F.count("speed").alias("_n")],
+                      [F.sum("_s").alias("_s"), F.sum("_n").alias("_n")])
     end = from_micros(micros("window_start") + size_us)
     return w.select("car_id", "window_start", end.alias("window_end"),
                     F.col("_n").alias("n_readings"),
@@ -234,13 +234,19 @@ def channel_traffic_summary(passages: DataFrame, size_us: int = 5 * MINUTE_US) -
                      "n_readings", "n_cars", "avg_speed", "max_speed"))
 
 
-def distinct_cars_per_channel_approx(raw_passages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_cars_per_channel_approx(passages: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of distinct cars per channel and event-time hour,
-    with the exact number of distinct messages."""
-    r = _not_null(raw_passages, "event_ts", "car_id").withColumn("hour_start", floor_time("event_ts", HOUR_US))
+    with the exact number of readings.
+
+    ``rsd=0.015`` selects 2^13 registers (standard error about 1.15%), so a 5%
+    error is over four standard errors away; small counts are nearly exact
+    through the sketch's sparse mode.  The sketch is a fixed-size partial
+    aggregate, so a busy channel costs no more memory than a quiet one.
+    """
+    r = _not_null(passages, "event_ts", "car_id").withColumn("hour_start", floor_time("event_ts", HOUR_US))
     return r.groupBy("channel_id", "hour_start").agg(
         F.approx_count_distinct("car_id", rsd).alias("approx_cars"),
-        F.countDistinct("seq").alias("n_readings"))
+        F.count(F.lit(1)).alias("n_readings"))
 
 
 def speed_quantiles_per_channel_approx(passages: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -410,7 +416,7 @@ def channel_traffic_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_cars_per_channel_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_cars_per_channel_approx(read_table(spark, folder, "car_passages"))
+    return distinct_cars_per_channel_approx(readings(spark, folder))
 
 
 def speed_quantiles_per_channel_approx_job(spark: SparkSession, folder: str) -> DataFrame:

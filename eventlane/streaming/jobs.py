@@ -24,8 +24,7 @@ from eventlane.plans.topics import labelled_lines, parse_passage_values, PASSAGE
 from eventlane.plans.traffic import window_speed_extremes
 from eventlane.plans.words import STOP_WORD, tokens
 from eventlane.sources.tables import stream_table
-from eventlane.streaming.processors import (ALERT_OUTPUT, PIECE_OUTPUT, AccelerationAlerts,
-                                            TrajectoryPieces)
+from eventlane.streaming.processors import ALERT_OUTPUT, AccelerationAlerts
 from eventlane.streaming.runner import StreamPaths, run_available, use_rocksdb_state
 from eventlane.streaming.sinks import (BatchTable, FileKeyValueStore, FileSearchIndex, NewestTable,
                                       UpsertTable, write_documents, write_key_values)
@@ -261,19 +260,30 @@ def acceleration_alerts_stream(spark: SparkSession, passages: DataFrame, paths:
 
 def car_trajectory_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths,
                           bucket_us: int = 3600 * SECOND_US) -> DataFrame:
-    """Per-car list state of readings (split by event-time hour so one car's
-    state is never one huge list); pieces of the path are upserted per (car,
-    hour) and the published path per car joins them in time order."""
-    use_rocksdb_state(spark)
-    r = passages.where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull()).select(
-        "car_id", F.floor(micros("event_ts") / F.lit(bucket_us)).cast("bigint").alias("bucket"),
-        F.unix_micros("event_ts").alias("event_us"), F.unix_micros("arrival_ts").alias("arrival_us"),
-        "seq", "channel_id")
-    pieces = r.groupBy("car_id", "bucket").transformWithStateInPandas(
-        TrajectoryPieces(), outputStructType=PIECE_OUTPUT, outputMode="Append", timeMode="None")
+    """Each car's readings kept as list state in checkpointed aggregation
+    state, split by event-time hour so no single list holds a whole busy car.
+
+    Every batch re-emits the path piece of each (car, hour) it touched; pieces
+    are upserted by (car, hour), and the published path of a car is its
+    pieces in time order.  Copies of a reading are dropped before the state.
+    """
+    r = _dedup(passages, "seq", "arrival_ts").where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
+    r = r.withColumn("bucket", F.floor(micros("event_ts") / F.lit(bucket_us)).cast("bigint"))
+    lists = r.groupBy("car_id", "bucket").agg(
+        F.collect_list(F.struct("event_ts", "arrival_ts", "seq", "channel_id")).alias("_readings"))
     table = UpsertTable(paths.table("pieces"), ["car_id", "bucket"])
-    run_available(pieces.writeStream.outputMode("append").foreachBatch(table.write), paths.checkpoint)
-    return published_paths(table.read(spark, PIECE_OUTPUT))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ordered = F.array_sort("_readings")
+        table.write(batch.select(
+            "car_id", "bucket",
+            F.array_join(F.transform(ordered, lambda x: F.concat(x["channel_id"], F.lit("\t"))), "").alias("piece"),
+            F.size("_readings").cast("bigint").alias("n_readings")), batch_id)
+
+    run_available(lists.writeStream.outputMode("update").foreachBatch(write), paths.checkpoint)
+    schema = T.StructType([T.StructField("car_id", T.StringType()), T.StructField("bucket", T.LongType()),
+                           T.StructField("piece", T.StringType()), T.StructField("n_readings", T.LongType())])
+    return published_paths(table.read(spark, schema))
 
 
 def published_paths(pieces: DataFrame) -> DataFrame:
@@ -390,3 +400,38 @@ def window_speed_extremes_stream_job(spark: SparkSession, folder: str) -> DataFr
     passages, paths = _run(spark, folder, "car_passages", "window_speed_extremes_stream")
     emitted = window_speed_extremes_stream(spark, passages, paths)
     return close_open_windows(emitted, readings(spark, folder).where(F.col("speed").isNotNull()))
+
+
+# ---------------------------------------------------------------- publishing to a topic
+
+def passages_to_topic(spark: SparkSession, passages: DataFrame, topic: str,
+                      bootstrap_servers: str | None = None, path: str | None = None, **kafka_options) -> DataFrame:
+    """Publish one unkeyed text message ``channel,car,time,speed`` per passage.
+
+    With ``bootstrap_servers`` the messages go to Kafka (the spark-sql-kafka
+    package must be on the classpath); otherwise to a file-backed topic at
+    ``path``, in Kafka's record layout.  Returns (seq, value) per message.
+    """
+    from eventlane.plans.traffic import passage_messages_text
+    from eventlane.streaming.sinks import write_kafka
+
+    messages = passage_messages_text(passages)
+    if bootstrap_servers:
+        write_kafka(messages.select(F.lit(None).cast("string").alias("key"), "value", "seq"),
+                    bootstrap_servers, topic, **kafka_options)
+        return messages
+    if path is None:
+        raise ValueError("either bootstrap_servers or path is required")
+    (messages.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                     F.lit(topic).alias("topic"), "seq")
+             .write.mode("errorifexists").parquet(path))
+    stored = spark.read.parquet(path)
+    return stored.select("seq", F.decode("value", "UTF-8").alias("value"))
+
+
+def passages_to_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    from eventlane.config import new_scratch_dir
+    from eventlane.plans.traffic import readings
+
+    return passages_to_topic(spark, readings(spark, folder), "passages",
+                             path=new_scratch_dir(spark, "passages_to_topic"))

@@ -20,30 +20,11 @@ ALERT_OUTPUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("
                              T.StructField("speed", T.LongType()), T.StructField("previous_speed", T.LongType()),
                              T.StructField("message", T.StringType())])
 
-PIECE_READING = T.StructType([T.StructField("event_us", T.LongType()),
-                              T.StructField("arrival_us", T.LongType()),
-                              T.StructField("seq", T.LongType()),
-                              T.StructField("channel_id", T.StringType())])
-
-PIECE_OUTPUT = T.StructType([T.StructField("car_id", T.StringType()), T.StructField("bucket", T.LongType()),
-                             T.StructField("piece", T.StringType()), T.StructField("n_readings", T.LongType()),
-                             T.StructField("first_event_us", T.LongType()),
-                             T.StructField("last_event_us", T.LongType())])
-
-
 def _frame(rows) -> pd.DataFrame:
     frames = [f for f in rows if len(f)]
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
-def _state_frame(items, schema: T.StructType) -> pd.DataFrame:
-    names = [f.name for f in schema.fields]
-    parts = []
-    for item in items:
-        parts.append(item if isinstance(item, pd.DataFrame) else pd.DataFrame([tuple(item)], columns=names))
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=names)
-
-
 class AccelerationAlerts(StatefulProcessor):
     """Value state per car: the last reading (arrival_us, seq, speed).
 
@@ -90,42 +71,3 @@ class AccelerationAlerts(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class TrajectoryPieces(StatefulProcessor):
-    """List state per (car, event-time bucket): the readings of that slice of
-    the car's trajectory.  A batch that touches a slice re-emits its piece of
-    the path (channels by event time, then arrival, each followed by a tab);
-    a car's published path is its pieces in bucket order.  A reading whose seq
-    is already stored is a redelivered copy (copies share event time, so they
-    land in the same slice)."""
-
-    def init(self, handle) -> None:
-        self.readings = handle.getListState("readings", PIECE_READING)
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _frame(rows)
-        if pdf.empty:
-            return
-        cols = [f.name for f in PIECE_READING.fields]
-        old = _state_frame(self.readings.get(), PIECE_READING) if self.readings.exists() \
-            else pd.DataFrame(columns=cols)
-        fresh = pdf.drop_duplicates("seq")
-        fresh = fresh[~fresh["seq"].isin(set(old["seq"].astype("int64").tolist()))][cols]
-        if fresh.empty:
-            return
-        self.readings.appendList([(int(e), int(a), int(q), None if c is None else str(c))
-                                  for e, a, q, c in fresh.itertuples(index=False, name=None)])
-        every = pd.concat([old, fresh], ignore_index=True) if len(old) else fresh
-        every = every.astype({"event_us": "int64", "arrival_us": "int64", "seq": "int64"})
-        every = every.sort_values(["event_us", "arrival_us", "seq"], kind="stable")
-        yield pd.DataFrame({
-            "car_id": [key[0]], "bucket": [int(key[1])],
-            "piece": ["".join(f"{c}\t" for c in every["channel_id"])],
-            "n_readings": [len(every)],
-            "first_event_us": [int(every["event_us"].iloc[0])],
-            "last_event_us": [int(every["event_us"].iloc[-1])],
-        })
-
-    def close(self) -> None:
-        pass

@@ -30,9 +30,15 @@ ARRIVAL = ["arrival_ts", "seq"]
 SCAN_BUCKET_US = 10 * SECOND_US
 
 
+def distinct_readings(passages: DataFrame) -> DataFrame:
+    """One row per seq: a redelivered message is an exact copy.  The
+    DataFrame-level functions below expect their input in this form."""
+    return one_row_per(passages, "seq")
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """car_passages with redelivered copies removed (one row per seq)."""
-    return one_row_per(read_table(spark, folder, "car_passages"), "seq")
+    """car_passages of ``folder`` with redelivered copies removed."""
+    return distinct_readings(read_table(spark, folder, "car_passages"))
 
 
 def _not_null(df: DataFrame, *cols: str) -> DataFrame:

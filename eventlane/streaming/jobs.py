@@ -55,9 +55,11 @@ WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.Struc
 def checkpointed_word_count(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
                             stop_word: str | None = STOP_WORD) -> DataFrame:
     """Per-word totals kept in checkpointed aggregation state; every changed
-    total is upserted by word (update mode).  Returns the table content."""
+    total is upserted by word (update mode).  A line delivered again (same
+    line_id) counts once.  Returns the table content."""
     table = UpsertTable(paths.table("word_counts"), ["word"])
-    run_available(_word_totals_stream(lines, stop_word).writeStream.outputMode("update")
+    once = _dedup(lines, "line_id", "arrival_ts")
+    run_available(_word_totals_stream(once, stop_word).writeStream.outputMode("update")
                   .foreachBatch(table.write), paths.checkpoint)
     return table.read(spark, WORD_COUNT_SCHEMA)
 

@@ -75,19 +75,36 @@ def _combine(kind: str, earlier: Column, within: Column) -> Column:
     raise ValueError(kind)
 
 
+def _bucketed(df: DataFrame, keys: list[str], time_col: str, bucket_us: int,
+              distinct_on: str | None) -> DataFrame:
+    """Rows hash-partitioned by (keys, bucket), optionally one row per id.
+
+    The explicit repartition is the only shuffle of the rows: the in-bucket
+    window, the bucket summary and the removal of copies (which share key and
+    time, hence bucket) all run on it, and both branches of the final join
+    reuse the same exchange.
+    """
+    d = df.withColumn(BUCKET, F.floor(micros(time_col) / F.lit(bucket_us)).cast("bigint"))
+    d = d.repartition(*keys, BUCKET)
+    if distinct_on is not None:
+        d = d.dropDuplicates([*keys, BUCKET, distinct_on])
+    return d
+
+
 def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  prefixes: Sequence[Prefix], bucket_us: int = DEFAULT_BUCKET_US,
-                 ties: str = "rows") -> DataFrame:
+                 ties: str = "rows", distinct_on: str | None = None) -> DataFrame:
     """Add one column per ``Prefix``: the scan over the key's rows in ``order``.
 
     ``order[0]`` must be a timestamp column; the rows of a key are scanned by
     ``order``.  With ``ties="range"`` rows equal in ``order`` share one result
     (SQL ``RANGE`` frame; ``order`` must then be that single column).  Key
-    columns must not be null.
+    columns must not be null.  ``distinct_on`` names an id whose repeated
+    rows are exact copies; they are dropped inside the scan's own shuffle.
     """
     keys = list(keys)
     order = list(order)
-    d = df.withColumn(BUCKET, F.floor(micros(order[0]) / F.lit(bucket_us)).cast("bigint"))
+    d = _bucketed(df, keys, order[0], bucket_us, distinct_on)
     inner = Window.partitionBy(*_cols(keys), F.col(BUCKET)).orderBy(*_cols(order))
     # 1. the scan inside each bucket
     for p in prefixes:
@@ -122,7 +139,8 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def previous_two(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                 out1: str, out2: str, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                 out1: str, out2: str, bucket_us: int = DEFAULT_BUCKET_US,
+                 distinct_on: str | None = None) -> DataFrame:
     """The ``value`` of the one and two rows before each row of its key.
 
     Same bucketed plan as ``keyed_prefix``: inside a bucket ``lag`` answers,
@@ -132,7 +150,7 @@ def previous_two(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     """
     keys = list(keys)
     order = list(order)
-    d = df.withColumn(BUCKET, F.floor(micros(order[0]) / F.lit(bucket_us)).cast("bigint"))
+    d = _bucketed(df, keys, order[0], bucket_us, distinct_on)
     inner = Window.partitionBy(*_cols(keys), F.col(BUCKET)).orderBy(*_cols(order))
     d = (d.withColumn("_rn", F.row_number().over(inner))
           .withColumn("_lag1", F.lag(value, 1).over(inner))

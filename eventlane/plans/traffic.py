@@ -31,8 +31,11 @@ SCAN_BUCKET_US = 10 * SECOND_US
 
 
 def distinct_readings(passages: DataFrame) -> DataFrame:
-    """One row per seq: a redelivered message is an exact copy.  The
-    DataFrame-level functions below expect their input in this form."""
+    """One row per seq: a redelivered message is an exact copy.
+
+    Functions built on a per-car scan (alerts, running totals, the mean
+    changelog, OVER windows) drop copies inside the scan's own shuffle and
+    accept raw passages; the others expect input in this form."""
     return one_row_per(passages, "seq")
 
 
@@ -53,7 +56,7 @@ def _not_null(df: DataFrame, *cols: str) -> DataFrame:
 def _alerts_with_channel(passages: DataFrame, threshold: int, bucket_us: int) -> DataFrame:
     r = _not_null(passages, "car_id", "speed").select("seq", "car_id", "arrival_ts", "speed", "channel_id")
     r = keyed_prefix(r, ["car_id"], ARRIVAL, [Prefix("previous_speed", "last", "speed", inclusive=False)],
-                     bucket_us=bucket_us)
+                     bucket_us=bucket_us, distinct_on="seq")
     alert = (F.col("previous_speed").isNotNull() & (F.col("previous_speed") != 0)
              & (F.col("speed") - F.col("previous_speed") > threshold))
     message = F.when(alert, F.concat(F.lit("over speed: CarInfo("), F.col("car_id"), F.lit(","),
@@ -83,7 +86,8 @@ def alert_counts_per_channel_hour(passages: DataFrame, threshold: int = 30,
 def running_speed_total(passages: DataFrame, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
     """Per reading, the car's sum of speeds so far in arrival order."""
     r = _not_null(passages, "car_id", "speed").select("seq", "car_id", "arrival_ts", "speed")
-    r = keyed_prefix(r, ["car_id"], ARRIVAL, [Prefix("total_speed", "sum", "speed")], bucket_us=bucket_us)
+    r = keyed_prefix(r, ["car_id"], ARRIVAL, [Prefix("total_speed", "sum", "speed")], bucket_us=bucket_us,
+                     distinct_on="seq")
     return r.select("seq", "car_id", "speed", "total_speed")
 
 
@@ -109,7 +113,7 @@ def _changes(passages: DataFrame, bucket_us: int) -> DataFrame:
     r = _not_null(passages, "car_id", "speed").select("seq", "car_id", "arrival_ts", "speed")
     r = keyed_prefix(r, ["car_id"], ARRIVAL,
                      [Prefix("_s_prev", "sum", "speed", inclusive=False), Prefix("_k", "count", "speed")],
-                     bucket_us=bucket_us)
+                     bucket_us=bucket_us, distinct_on="seq")
     s_prev = F.coalesce(F.col("_s_prev"), F.lit(0))
     k = F.col("_k")
     return r.select(
@@ -147,14 +151,14 @@ def over_running_sum_min(passages: DataFrame, bucket_us: int = SCAN_BUCKET_US) -
     r = _not_null(passages, "car_id", "event_ts", "speed").select("seq", "car_id", "event_ts", "speed")
     r = keyed_prefix(r, ["car_id"], ["event_ts"],
                      [Prefix("sum_speed", "sum", "speed"), Prefix("min_speed", "min", "speed")],
-                     bucket_us=bucket_us, ties="range")
+                     bucket_us=bucket_us, ties="range", distinct_on="seq")
     return r.select("seq", "car_id", "event_ts", "speed", "sum_speed", "min_speed")
 
 
 def over_last_three_rows(passages: DataFrame, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
     """Sum and minimum over this reading and up to two before it (arrival order)."""
     r = _not_null(passages, "car_id", "speed").select("seq", "car_id", "arrival_ts", "speed")
-    r = previous_two(r, ["car_id"], ARRIVAL, "speed", "_p1", "_p2", bucket_us=bucket_us)
+    r = previous_two(r, ["car_id"], ARRIVAL, "speed", "_p1", "_p2", bucket_us=bucket_us, distinct_on="seq")
     return r.select(
         "seq", "car_id", "speed",
         (F.col("speed") + F.coalesce(F.col("_p1"), F.lit(0)) + F.coalesce(F.col("_p2"), F.lit(0))).alias("sum_speed"),
@@ -366,15 +370,15 @@ def passage_messages_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def acceleration_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return acceleration_alerts(readings(spark, folder))
+    return acceleration_alerts(read_table(spark, folder, "car_passages"))
 
 
 def alert_counts_per_channel_hour_job(spark: SparkSession, folder: str) -> DataFrame:
-    return alert_counts_per_channel_hour(readings(spark, folder))
+    return alert_counts_per_channel_hour(read_table(spark, folder, "car_passages"))
 
 
 def running_speed_total_job(spark: SparkSession, folder: str) -> DataFrame:
-    return running_speed_total(readings(spark, folder))
+    return running_speed_total(read_table(spark, folder, "car_passages"))
 
 
 def mean_speed_by_car_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,19 +390,19 @@ def udaf_speed_sum_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_speed_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
-    return mean_speed_changelog(readings(spark, folder))
+    return mean_speed_changelog(read_table(spark, folder, "car_passages"))
 
 
 def mean_speed_upserts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return mean_speed_upserts(readings(spark, folder))
+    return mean_speed_upserts(read_table(spark, folder, "car_passages"))
 
 
 def over_running_sum_min_job(spark: SparkSession, folder: str) -> DataFrame:
-    return over_running_sum_min(readings(spark, folder))
+    return over_running_sum_min(read_table(spark, folder, "car_passages"))
 
 
 def over_last_three_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return over_last_three_rows(readings(spark, folder))
+    return over_last_three_rows(read_table(spark, folder, "car_passages"))
 
 
 def sliding_mean_speed_event_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlane.functions.json_arrays import parse_json_array
+from pyspark.sql import types as T
+from pyspark.sql.functions import udtf
+
+from eventlane.functions.json_arrays import parse_array_text, parse_json_array
 from eventlane.functions.text import DECIMAL_PATTERN
 from eventlane.sources.tables import read_table
 
@@ -55,6 +58,29 @@ def device_reading_stats(readings: DataFrame) -> DataFrame:
         F.avg(F.when(numeric, F.col("value").cast("double"))).alias("avg_value"))
 
 
+@udtf(returnType=T.StructType([T.StructField("position", T.IntegerType()), T.StructField("type", T.StringType()),
+                               T.StructField("value", T.StringType())]))
+class DeviceReadings:
+    """Table function: one (position, type, value) row per element of a JSON
+    array, as ``device_readings_flatten`` computes it natively."""
+
+    def eval(self, data: str):
+        valid, elements = parse_array_text(data)
+        if not valid:
+            return
+        for i, pairs in enumerate(elements, start=1):
+            last = pairs[-1] if pairs else None
+            yield i, None if last is None else last["key"], None if last is None else last["value"]
+
+
+def device_readings_udtf(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """The flattening through the registered table function and a LATERAL join."""
+    spark.udtf.register("device_readings", DeviceReadings)
+    messages.createOrReplaceTempView("device_messages_udtf")
+    return spark.sql("SELECT m.msg_id, r.position, m.device, m.time, r.type, r.value "
+                     "FROM device_messages_udtf m, LATERAL device_readings(m.data) r")
+
+
 # ---------------------------------------------------------------- jobs
 
 def device_readings_flatten_job(spark: SparkSession, folder: str) -> DataFrame:

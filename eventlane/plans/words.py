@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
+import numpy as np
+import pandas as pd
+
 from eventlane.config import new_scratch_dir
 from eventlane.functions.text import java_string_hash, split_spaces, trim_control
 from eventlane.functions.time import SECOND_US, micros, from_micros, window_label
 from eventlane.operators.scan import Prefix, keyed_prefix
 from eventlane.operators.windows import tumble_start
 from eventlane.sources.tables import read_table
+from eventlane.sources.text import export_lines, scan_text
 
 STOP_WORD = "asd"
 
@@ -102,14 +106,31 @@ def line_hash_codes(lines: DataFrame) -> DataFrame:
                         java_string_hash("line").cast("string").alias("words_hashcode"))
 
 
-def export_lines(lines: DataFrame, path: str) -> None:
-    """Write the lines as UTF-8 text files (one line each, LF-terminated)."""
-    lines.select("line").write.option("lineSep", "\n").mode("errorifexists").text(path)
+@F.pandas_udf(T.StructType([T.StructField("words", T.StringType()), T.StructField("words_hashcode", T.StringType())]))
+def hash_row(lines: pd.Series) -> pd.DataFrame:
+    """Row-returning scalar function: (words, words_hashcode) for a line, the
+    hash being the JVM ``String.hashCode`` as decimal text.  Vectorized over
+    UTF-16 code units with numpy; ``java_string_hash`` is the built-in route."""
+    out = []
+    for line in lines:
+        if line is None:
+            out.append(None)
+            continue
+        units = np.frombuffer(line.encode("utf-16-be"), dtype=">u2").astype(np.uint32)
+        powers = np.ones(len(units), dtype=np.uint32)
+        if len(units) > 1:
+            powers[:-1] = np.cumprod(np.full(len(units) - 1, 31, dtype=np.uint32))[::-1]
+        h = int(np.sum(units * powers, dtype=np.uint32))
+        out.append(str(h - (1 << 32) if h >= (1 << 31) else h))
+    return pd.DataFrame({"words": lines, "words_hashcode": out})
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Batch scan of a folder of text files, one row per LF-terminated line."""
-    return spark.read.option("lineSep", "\n").text(path)
+def line_hash_codes_udf(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The same result through the registered scalar function, applied in SQL."""
+    spark.udf.register("hash_row", hash_row)
+    lines.createOrReplaceTempView("hash_lines")
+    return spark.sql("SELECT line_id, r.words, r.words_hashcode FROM "
+                     "(SELECT line_id, hash_row(line) AS r FROM hash_lines)")
 
 
 # ---------------------------------------------------------------- jobs
@@ -140,7 +161,7 @@ def line_hash_codes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_file_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     path = new_scratch_dir(spark, "text_file_scan")
-    export_lines(_lines(spark, folder), path)
+    export_lines(_lines(spark, folder), "line", path)
     return scan_text(spark, path)
 
 

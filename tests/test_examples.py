@@ -267,3 +267,17 @@ def test_behavior_table_and_windows(spark):
     counts = sorted((r.behavior, r.n_messages, r.n_users) for r in topics.behavior_window_counts(table).collect())
     assert counts == [("cart", 1, 1), ("view", 2, 2)]
     assert topics.quarantined(topics.parsed_behavior(msgs), "log_offset").count() == 2
+
+
+def test_scalar_function_route_matches_native_hash(spark, small):
+    lines = spark.read.parquet(f"{small}/text_lines.parquet")
+    native = words.line_hash_codes(lines)
+    udf = words.line_hash_codes_udf(spark, lines)
+    assert native.exceptAll(udf).count() == 0 and udf.exceptAll(native).count() == 0
+
+
+def test_table_function_route_matches_native_flatten(spark, small):
+    msgs = spark.read.parquet(f"{small}/device_messages.parquet")
+    native = devices.device_readings_flatten(msgs)
+    udtf = devices.device_readings_udtf(spark, msgs)
+    assert native.exceptAll(udtf).count() == 0 and udtf.exceptAll(native).count() == 0

@@ -437,3 +437,26 @@ def passages_to_topic_job(spark: SparkSession, folder: str) -> DataFrame:
 
     return passages_to_topic(spark, readings(spark, folder), "passages",
                              path=new_scratch_dir(spark, "passages_to_topic"))
+
+
+# ---------------------------------------------------------------- per-record watermarks on streams
+
+def sliding_mean_speed_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    from eventlane.streaming.watermarks import sliding_mean_speed_stream
+
+    passages, paths = _run(spark, folder, "car_passages", "sliding_mean_speed_stream")
+    return sliding_mean_speed_stream(spark, passages, paths)
+
+
+def late_refire_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    from eventlane.streaming.watermarks import late_refire_stream
+
+    lines, paths = _run(spark, folder, "timed_lines", "late_refire_word_count")
+    return late_refire_stream(spark, lines, paths)[0]
+
+
+def late_side_output_job(spark: SparkSession, folder: str) -> DataFrame:
+    from eventlane.streaming.watermarks import late_refire_stream
+
+    lines, paths = _run(spark, folder, "timed_lines", "late_side_output")
+    return late_refire_stream(spark, lines, paths)[1]

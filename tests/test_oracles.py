@@ -71,6 +71,9 @@ CASES = [
     (jobs.car_trajectory_stream_job, jobs_sql.CAR_TRAJECTORY_STREAM_SQL),
     (jobs.window_speed_extremes_stream_job, jobs_sql.WINDOW_SPEED_EXTREMES_STREAM_SQL),
     (jobs.passages_to_topic_job, traffic_sql.PASSAGE_MESSAGES_TEXT_SQL),
+    (jobs.sliding_mean_speed_stream_job, traffic_sql.SLIDING_MEAN_SPEED_WATERMARKED_SQL),
+    (jobs.late_refire_word_count_job, timed_sql.LATE_REFIRE_WORD_COUNT_SQL),
+    (jobs.late_side_output_job, timed_sql.LATE_SIDE_OUTPUT_SQL),
 ]
 
 PROJECTED = [

@@ -37,9 +37,14 @@ def _split(spark, small, name, order):
 
 
 def _feed(folder, name, table, part):
+    """Write one part file; the file source takes files in modification-time
+    order, so each part gets a later time than the one before."""
     target = os.path.join(folder, f"{name}.parquet")
     os.makedirs(target, exist_ok=True)
-    pq.write_table(table, os.path.join(target, f"part-{part:05d}.parquet"))
+    path = os.path.join(target, f"part-{part:05d}.parquet")
+    pq.write_table(table, path)
+    stamp = 1_700_000_000 + 60 * part
+    os.utime(path, (stamp, stamp))
 
 
 @pytest.fixture
@@ -112,3 +117,39 @@ def test_upsert_table_replay_leaves_content_unchanged(spark, run_dir):
     table.write(batch, 1)
     after = sorted(map(tuple, table.read(spark, first.schema).collect()))
     assert before == after == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def _three_parts(spark, small, run_dir, name, order):
+    table = pq.read_table(os.path.join(small, f"{name}.parquet")).sort_by([(c, "ascending") for c in order])
+    third = table.num_rows // 3
+    src = os.path.join(run_dir, "src")
+    parts = [table.slice(0, third), table.slice(third, third), table.slice(2 * third)]
+    return src, parts
+
+
+def test_refiring_counts_do_not_depend_on_batching(spark, small, run_dir):
+    from eventlane.plans import timed
+    from eventlane.streaming.watermarks import late_refire_stream
+    src, parts = _three_parts(spark, small, run_dir, "timed_lines", ["arrival_ts", "seq"])
+    paths = StreamPaths(os.path.join(run_dir, "job"))
+    _feed(src, "timed_lines", parts[0], 1)
+    _feed(src, "timed_lines", parts[1], 2)
+    late_refire_stream(spark, stream_table(spark, src, "timed_lines", max_files_per_trigger=1), paths)
+    _feed(src, "timed_lines", parts[2], 3)
+    counts, side = late_refire_stream(spark, stream_table(spark, src, "timed_lines", max_files_per_trigger=1), paths)
+    every = spark.read.parquet(os.path.join(src, "timed_lines.parquet"))
+    _same(counts, timed.late_refire_word_count(every))
+    _same(side, timed.late_side_output(every))
+
+
+def test_watermarked_sliding_means_do_not_depend_on_batching(spark, small, run_dir):
+    from eventlane.streaming.watermarks import sliding_mean_speed_stream
+    src, parts = _three_parts(spark, small, run_dir, "car_passages", ["arrival_ts", "seq"])
+    paths = StreamPaths(os.path.join(run_dir, "job"))
+    for i, part in enumerate(parts[:2]):
+        _feed(src, "car_passages", part, i + 1)
+    sliding_mean_speed_stream(spark, stream_table(spark, src, "car_passages", max_files_per_trigger=1), paths)
+    _feed(src, "car_passages", parts[2], 3)
+    out = sliding_mean_speed_stream(spark, stream_table(spark, src, "car_passages", max_files_per_trigger=1), paths)
+    every = spark.read.parquet(os.path.join(src, "car_passages.parquet"))
+    _same(out, traffic.sliding_mean_speed_watermarked(traffic.distinct_readings(every)))

@@ -43,7 +43,24 @@ def format_in_zone(ts, zone: str = "UTC", fmt: str = DATETIME_FORMAT) -> Column:
 
 
 def format_utc(ts, fmt: str = DATETIME_FORMAT) -> Column:
-    return format_in_zone(ts, "UTC", fmt)
+    """UTC calendar text of an instant.
+
+    The default format is assembled from integer arithmetic and a DATE cast,
+    which stay inside generated code and are several times cheaper per row
+    than a zone conversion followed by ``date_format``.
+    """
+    if fmt != DATETIME_FORMAT:
+        return format_in_zone(ts, "UTC", fmt)
+    seconds = F.floor(micros(ts) / F.lit(1_000_000)).cast("bigint")
+    day = F.floor(seconds / F.lit(86_400)).cast("int")
+    rest = seconds - day.cast("bigint") * 86_400
+
+    def two(v):
+        return F.lpad(v.cast("string"), 2, "0")
+
+    return F.concat(F.date_from_unix_date(day).cast("string"), F.lit(" "),
+                    two(F.floor(rest / 3600)), F.lit(":"), two(F.floor(rest % 3600 / 60)), F.lit(":"),
+                    two(rest % 60))
 
 
 def window_label(start, end) -> Column:

@@ -76,3 +76,11 @@ def test_parse_json_array_column(spark):
     rows = df.select(parse_json_array("d").alias("p")).collect()
     assert rows[0].p.valid and [e[0].value for e in rows[0].p.elements] == ["1", "2.50"]
     assert not rows[1].p.valid and not rows[2].p.valid
+
+
+def test_utc_text_matches_calendar_formatting(spark):
+    df = spark.createDataFrame([(v,) for v in (0, 1, 59_999_999, 86_399_000_000, 951_782_400_000_000,
+                                               1_709_600_523_000_000, -1_000_000, 4_102_444_799_000_000)],
+                               "us bigint").select(F.timestamp_micros("us").alias("ts"))
+    got = df.select(format_utc("ts"), format_in_zone("ts", "UTC")).collect()
+    assert all(a == b for a, b in got), got

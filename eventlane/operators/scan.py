@@ -7,9 +7,11 @@ no key at all, would run on a single core.  Here the order's leading time
 column is cut into fixed-width buckets:
 
 1. inside each (key, bucket) a window computes the scan of that bucket alone;
-2. a small table with one row per (key, bucket) carries each bucket's summary,
-   and a window over it gives what all earlier buckets of the key contribute;
-3. a join on (key, bucket) combines the two.
+2. the last row of every bucket carries the bucket's total; those rows form a
+   small table with one row per (key, bucket), and a window over it gives
+   what all earlier buckets of the key contribute;
+3. a join on (key, bucket) combines the two.  Both sides come from the same
+   shuffled and sorted rows, so the rows cross the network once.
 
 The largest task holds one bucket of one key (its rate times the width), and
 the summary table grows with the time span, not with the data volume.
@@ -106,25 +108,20 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     order = list(order)
     d = _bucketed(df, keys, order[0], bucket_us, distinct_on)
     inner = Window.partitionBy(*_cols(keys), F.col(BUCKET)).orderBy(*_cols(order))
-    # 1. the scan inside each bucket
+    # 1. the scan inside each bucket, plus each prefix over the whole bucket so
+    #    far (inclusive), whose value on a bucket's last row is the bucket total
     for p in prefixes:
         if ties == "range":
             frame = inner.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         else:
             frame = inner.rowsBetween(Window.unboundedPreceding, 0 if p.inclusive else -1)
         d = d.withColumn(f"_in_{p.out}", _window_agg(p.kind, F.col(p.column), frame))
-    # 2. bucket summaries and their exclusive scan over earlier buckets
-    order_key = F.struct(*_cols(order))
-    summary_aggs = []
-    for p in prefixes:
-        c = F.col(p.column)
-        if p.kind == "last":
-            summary_aggs.append(F.max_by(c, F.when(c.isNotNull(), order_key)).alias(f"_b_{p.out}"))
-        elif p.kind == "count":
-            summary_aggs.append(F.count(c).alias(f"_b_{p.out}"))
-        else:
-            summary_aggs.append(getattr(F, p.kind)(c).alias(f"_b_{p.out}"))
-    summary = d.groupBy(*keys, BUCKET).agg(*summary_aggs)
+        whole = inner.rowsBetween(Window.unboundedPreceding, 0)
+        d = d.withColumn(f"_b_{p.out}", _window_agg(p.kind, F.col(p.column), whole))
+    d = d.withColumn("_last_in_bucket", F.lead(F.lit(1)).over(inner).isNull())
+    # 2. one summary row per bucket (its last row, read from the same sorted
+    #    partitions) and the exclusive scan over the key's earlier buckets
+    summary = d.where("_last_in_bucket")
     outer = (Window.partitionBy(*_cols(keys)).orderBy(F.col(BUCKET))
              .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(
@@ -135,7 +132,8 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     out = d.join(summary, [*keys, BUCKET], "left")
     for p in prefixes:
         out = out.withColumn(p.out, _combine(p.kind, F.col(f"_pre_{p.out}"), F.col(f"_in_{p.out}")))
-    return out.drop(BUCKET, *[f"_in_{p.out}" for p in prefixes], *[f"_pre_{p.out}" for p in prefixes])
+    return out.drop(BUCKET, "_last_in_bucket", *[f"_in_{p.out}" for p in prefixes],
+                    *[f"_b_{p.out}" for p in prefixes], *[f"_pre_{p.out}" for p in prefixes])
 
 
 def previous_two(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -154,10 +152,11 @@ def previous_two(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     inner = Window.partitionBy(*_cols(keys), F.col(BUCKET)).orderBy(*_cols(order))
     d = (d.withColumn("_rn", F.row_number().over(inner))
           .withColumn("_lag1", F.lag(value, 1).over(inner))
-          .withColumn("_lag2", F.lag(value, 2).over(inner)))
-    summary = d.groupBy(*keys, BUCKET).agg(
-        F.max_by(F.struct(F.col(value).alias("v"), F.col("_lag1").alias("l1"), F.col("_rn").alias("rn")),
-                 F.struct(*_cols(order))).alias("_last"))
+          .withColumn("_lag2", F.lag(value, 2).over(inner))
+          .withColumn("_last_in_bucket", F.lead(F.lit(1)).over(inner).isNull()))
+    summary = d.where("_last_in_bucket").select(
+        *keys, BUCKET, F.struct(F.col(value).alias("v"), F.col("_lag1").alias("l1"),
+                                F.col("_rn").alias("rn")).alias("_last"))
     outer = Window.partitionBy(*_cols(keys)).orderBy(F.col(BUCKET))
     summary = summary.select(
         *keys, BUCKET,
@@ -169,4 +168,4 @@ def previous_two(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
               .withColumn(out2, F.when(F.col("_rn") >= 3, F.col("_lag2"))
                                  .when(F.col("_rn") == 2, F.col("_q1"))
                                  .otherwise(F.col("_q2"))))
-    return out.drop(BUCKET, "_rn", "_lag1", "_lag2", "_q1", "_q2")
+    return out.drop(BUCKET, "_rn", "_lag1", "_lag2", "_q1", "_q2", "_last_in_bucket")

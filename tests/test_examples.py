@@ -271,9 +271,9 @@ def test_behavior_table_and_windows(spark):
 
 def test_scalar_function_route_matches_native_hash(spark, small):
     lines = spark.read.parquet(f"{small}/text_lines.parquet")
-    native = words.line_hash_codes(lines)
-    udf = words.line_hash_codes_udf(spark, lines)
-    assert native.exceptAll(udf).count() == 0 and udf.exceptAll(native).count() == 0
+    native = words.line_hash_codes_native(lines)
+    for other in (words.line_hash_codes(lines), words.line_hash_codes_udf(spark, lines)):
+        assert native.exceptAll(other).count() == 0 and other.exceptAll(native).count() == 0
 
 
 def test_table_function_route_matches_native_flatten(spark, small):

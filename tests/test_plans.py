@@ -17,10 +17,11 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, small):
 def test_native_routes_stay_in_the_jvm(spark, small):
     python_nodes = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDTF")
     for job in (traffic.acceleration_alerts_job, traffic.sliding_mean_speed_event_job,
-                traffic.channel_traffic_summary_job, traffic.car_trajectory_job, words.line_hash_codes_job,
-                words.udtf_word_count_job, timed.late_refire_word_count_job):
+                traffic.channel_traffic_summary_job, traffic.car_trajectory_job,
+                words.udtf_word_count_job, timed.late_refire_word_count_job,
+                lambda s, f: words.line_hash_codes_native(s.read.parquet(f"{f}/text_lines.parquet"))):
         plan = _plan(job(spark, small))
-        assert not any(node in plan for node in python_nodes), job.__name__
+        assert not any(node in plan for node in python_nodes), plan
 
 
 def test_keyed_scan_shuffles_rows_once(spark, small):

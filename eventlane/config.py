@@ -22,12 +22,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints and job-owned tables live below it, so they survive
-    the loss of any executor.  The setting is read, never invented here.
+    the loss of any executor.  The setting is read, never invented here; when
+    it is missing, the session's default streaming checkpoint location or its
+    warehouse folder is used instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         # the default root for streaming checkpoints, also a shared location
         root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not root:
+        # last resort: the warehouse, the shared folder that holds the tables
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = warehouse.rstrip("/") + "/_eventlane_checkpoints"
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

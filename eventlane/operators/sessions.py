@@ -62,11 +62,17 @@ def with_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
     (last time plus the gap) to every row.  Rows with a null time are dropped."""
     keys = list(keys)
     rows, runs = session_summary(df.where(F.col(ts).isNotNull()), keys, ts, gap_us, bucket_us)
-    bounds = runs.select(*keys, _B, _SUB,
-                         from_micros(F.col("_start_us")).alias("session_start"),
-                         from_micros(F.col("_end_us") + gap_us).alias("session_end"))
-    return (rows.join(bounds, [*keys, _B, _SUB], "inner")
-                .drop(_B, _SUB, "_sess_us", "_sess_new"))
+    # one row per (key, bucket) holding its sub-sessions' bounds in order, so
+    # the join key is exactly the rows' own partitioning and only this small
+    # side moves; sub-session numbers are 1, 2, ... within a bucket
+    bounds = runs.groupBy(*keys, _B).agg(F.array_sort(F.collect_list(
+        F.struct(F.col(_SUB).alias("sub"), F.col("_start_us").alias("s"), F.col("_end_us").alias("e"))))
+        .alias("_bounds"))
+    joined = rows.join(bounds, [*keys, _B], "inner")
+    mine = F.element_at(F.col("_bounds"), F.col(_SUB).cast("int"))
+    return (joined.withColumn("session_start", from_micros(mine["s"]))
+                  .withColumn("session_end", from_micros(mine["e"] + gap_us))
+                  .drop(_B, _SUB, "_sess_us", "_sess_new", "_bounds"))
 
 
 def session_totals(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,

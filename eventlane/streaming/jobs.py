@@ -318,10 +318,15 @@ def window_speed_extremes_stream(spark: SparkSession, passages: DataFrame, paths
 
 def close_open_windows(emitted: DataFrame, source: DataFrame, size_us: int = 10 * SECOND_US) -> DataFrame:
     """End of input: compute the windows the stream has not closed yet from the
-    rows of those windows only, and add them to what was emitted."""
-    done = emitted.select("window_start")
-    rows = source.withColumn("_ws", tumble_start("arrival_ts", size_us)) \
-                 .join(done.withColumnRenamed("window_start", "_ws"), "_ws", "left_anti").drop("_ws")
+    rows of those windows only, and add them to what was emitted.
+
+    Windows close in time order, so every open window starts at or after the
+    end of the last closed one; the source is cut there by a pushed-down
+    filter before the remaining windows are computed."""
+    last_end = emitted.agg(F.max("window_end")).first()[0]
+    rows = source if last_end is None else source.where(F.col("arrival_ts") >= F.lit(last_end))
+    done = emitted.select(F.col("window_start").alias("_ws"))
+    rows = rows.withColumn("_ws", tumble_start("arrival_ts", size_us)).join(done, "_ws", "left_anti").drop("_ws")
     return emitted.unionByName(window_speed_extremes(rows, size_us))
 
 

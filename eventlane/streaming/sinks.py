@@ -170,6 +170,8 @@ def _write_task_file(root: str, batch_id: int, columns: dict) -> None:
     ctx = TaskContext.get()
     part = ctx.partitionId() if ctx is not None else 0
     columns = dict(columns, _part=[part] * len(next(iter(columns.values()))))
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
     filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
     folder = f"{base}/{BATCH}={batch_id}"
     filesystem.create_dir(folder, recursive=True)

@@ -114,9 +114,12 @@ def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: S
             new = _new_max(timed, "event_ts", prev)
             carried.save(spark, batch_id, new)
             if new is not None:
+                # only windows whose end the watermark passed in this batch;
+                # the range on _ws is pushed into the Parquet scan
                 done = _read_batches(spark, partials, _PARTIAL_MEANS).where(F.col(BATCH) <= batch_id)
-                ends = F.col("_ws") + size_us
-                done = done.where((ends <= new) & ((ends > prev) if prev is not None else F.lit(True)))
+                done = done.where(F.col("_ws") <= new - size_us)
+                if prev is not None:
+                    done = done.where(F.col("_ws") > prev - size_us)
                 closed.write(_means(done, size_us), batch_id)
         finally:
             batch.unpersist()
@@ -187,11 +190,21 @@ def late_refire_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths
             side.write(words.where(F.col("status") == SIDE)
                        .select("seq", "position", "word", "ts", from_micros(F.col("_ws")).alias("window_start")),
                        batch_id)
-            totals = (_read_batches(spark, on_time, _COUNTS).where(F.col(BATCH) <= batch_id)
+            late = words.where(F.col("status") == REFIRE)
+            # windows this batch can fire (their fire time lies after the
+            # previous maximum) or refire (they hold a refire word): only
+            # those are read back, through a range filter on _ws
+            in_range = F.lit(True)   # first batch: any window may fire
+            if prev is not None:
+                lowest = prev - size_us - fire_after_us
+                late_low = late.agg(F.min("_ws")).first()[0]
+                if late_low is not None:
+                    lowest = min(lowest, late_low)
+                in_range = F.col("_ws") >= lowest
+            totals = (_read_batches(spark, on_time, _COUNTS).where((F.col(BATCH) <= batch_id) & in_range)
                       .groupBy("word", "_ws").agg(F.sum("_n").alias("_on")))
-            earlier = (_read_batches(spark, refired, _COUNTS).where(F.col(BATCH) < batch_id)
+            earlier = (_read_batches(spark, refired, _COUNTS).where((F.col(BATCH) < batch_id) & in_range)
                        .groupBy("word", "_ws").agg(F.sum("_n").alias("_before")))
-            late = words.where(F.col("status") == REFIRE)
             late = keyed_prefix(late, ["word", "_ws"], ["arrival_ts", "seq", "position"],
                                 [Prefix("_k", "count", "seq")], bucket_us=bucket_us)
             late = late.join(earlier, ["word", "_ws"], "left").join(totals, ["word", "_ws"], "left")

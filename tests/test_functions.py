@@ -1,4 +1,4 @@
-"""Column helpers on small hand-made inputs, including odd rows."""
+"""Column helpers on small hand-made inputs, including odd rows (all made up for the tests)."""
 
 from pyspark.sql import functions as F
 

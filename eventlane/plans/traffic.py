@@ -355,8 +355,24 @@ def sliding_mean_speed_watermarked(passages: DataFrame, size_us: int = 10 * SECO
                     F.expr("_s div _n").alias("avg_speed"))
 
 
+# ---------------------------------------------------------------- redistribution
+
+def rebalance_counts(passages: DataFrame, min_speed: int = 10, partitions: int = 12) -> DataFrame:
+    """Readings faster than ``min_speed`` spread round-robin over
+    ``partitions`` partitions after the filter, with the count per partition:
+    a check that a filter which empties some input splits leaves no task
+    idle downstream."""
+    from eventlane.operators.rebalance import rebalance_counts as spread
+
+    return spread(passages.where(F.col("speed") > min_speed), partitions)
+
+
 # ---------------------------------------------------------------- jobs over the tables
 
+def rebalance_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rebalance_counts(readings(spark, folder))
+
+
 def late_passage_classification_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_passage_classification(readings(spark, folder))
 

@@ -23,3 +23,10 @@ def test_literal_tables_typed_values_and_literal_column(spark):
     assert sorted(map(tuple, with_address.collect())) == [("1", "ABC", "wuxi"), ("2", "ABCDE", "wuxi")]
     renamed = with_address.toDF("sid", "sname", "city")
     assert renamed.columns == ["sid", "sname", "city"]
+
+
+def test_rebalanced_readings_keep_every_row(spark, small):
+    from eventlane.plans import traffic
+    counts = [r.n for r in traffic.rebalance_counts_job(spark, small).collect()]
+    kept = traffic.readings(spark, small).where("speed > 10").count()
+    assert sum(counts) == kept and len(counts) <= 12

@@ -6,18 +6,30 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a job session should carry; all are standard Spark options.
+# Settings a job session should carry; all are standard Spark options that
+# can be changed on a running session.  Adaptive execution sizes shuffle
+# partitions from runtime statistics (about 256 MB each), splits skewed join
+# partitions and turns joins with a small measured side into broadcasts.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Set each recommended option the session has not set explicitly."""
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in explicit:
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -465,3 +465,65 @@ def late_side_output_job(spark: SparkSession, folder: str) -> DataFrame:
 
     lines, paths = _run(spark, folder, "timed_lines", "late_side_output")
     return late_refire_stream(spark, lines, paths)[1]
+
+
+# ---------------------------------------------------------------- dimension reloaded while the stream runs
+
+def city_lookup_refreshing_stream(spark: SparkSession, lookups: DataFrame, read_files, paths: StreamPaths,
+                                  reload_every_s: float = 2.0) -> DataFrame:
+    """Enrich the lookup stream against a dimension reloaded on a schedule.
+
+    ``read_files()`` returns the dimension file versions (file_ts, line_no,
+    line) as they are now.  Before a micro-batch, when ``reload_every_s`` has
+    passed since the last reload, the versions are read again and merged into
+    the stored ones: new versions and ids are added, names are overwritten by
+    later versions, nothing is deleted.  Each lookup then takes the name from
+    the newest merged version written at or before its arrival.  Returns all
+    enriched lookups so far.
+    """
+    import time
+
+    from eventlane.plans.cities import MISSING, parsed_lookups
+    from eventlane.operators.enrich import lookup_latest_version
+    from eventlane.sources.dimension import load_dimension_versions
+
+    merged = paths.table("dimension")
+    out = BatchTable(paths.table("lookups"))
+    clock = {"loaded": None}
+
+    def stored_before(batch_id: int):
+        try:
+            rows = spark.read.parquet(merged)
+        except Exception:  # nothing stored yet
+            return None
+        latest = rows.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        return None if latest is None else rows.where(F.col("batch_id") == latest).drop("batch_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        versions = stored_before(batch_id)
+        due = clock["loaded"] is None or time.monotonic() - clock["loaded"] >= reload_every_s
+        if due or versions is None:
+            fresh = load_dimension_versions(read_files())
+            versions = fresh if versions is None else versions.unionByName(fresh).dropDuplicates(
+                ["file_ts", "city_id"])
+            versions.write.mode("overwrite").parquet(f"{merged}/batch_id={batch_id}")
+            versions = spark.read.parquet(f"{merged}/batch_id={batch_id}")
+            clock["loaded"] = time.monotonic()
+        else:
+            versions.write.mode("overwrite").parquet(f"{merged}/batch_id={batch_id}")
+        facts = parsed_lookups(batch).where(F.col("city_id").isNotNull())
+        enriched = lookup_latest_version(facts, "city_id", "arrival_ts", versions, "city_id", "file_ts",
+                                         "city_name", "city_name", MISSING)
+        out.write(enriched.select("seq", "city_id", "city_name"), batch_id)
+
+    run_available(lookups.writeStream.foreachBatch(write), paths.checkpoint)
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("city_id", T.IntegerType()),
+                           T.StructField("city_name", T.StringType())])
+    return out.read(spark, schema)
+
+
+def city_lookup_refreshing_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    from eventlane.sources.tables import read_table
+
+    lookups, paths = _run(spark, folder, "city_lookups", "city_lookup_refreshing")
+    return city_lookup_refreshing_stream(spark, lookups, lambda: read_table(spark, folder, "city_files"), paths)

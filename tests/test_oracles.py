@@ -74,6 +74,7 @@ CASES = [
     (jobs.sliding_mean_speed_stream_job, traffic_sql.SLIDING_MEAN_SPEED_WATERMARKED_SQL),
     (jobs.late_refire_word_count_job, timed_sql.LATE_REFIRE_WORD_COUNT_SQL),
     (jobs.late_side_output_job, timed_sql.LATE_SIDE_OUTPUT_SQL),
+    (jobs.city_lookup_refreshing_stream_job, cities_sql.CITY_LOOKUP_REFRESHING_SQL),
 ]
 
 PROJECTED = [

@@ -153,3 +153,18 @@ def test_watermarked_sliding_means_do_not_depend_on_batching(spark, small, run_d
     out = sliding_mean_speed_stream(spark, stream_table(spark, src, "car_passages", max_files_per_trigger=1), paths)
     every = spark.read.parquet(os.path.join(src, "car_passages.parquet"))
     _same(out, traffic.sliding_mean_speed_watermarked(traffic.distinct_readings(every)))
+
+
+def test_refreshing_lookup_stream_matches_as_of_rule(spark, small, run_dir):
+    from eventlane.plans import cities
+    src, parts = _three_parts(spark, small, run_dir, "city_lookups", ["arrival_ts", "seq"])
+    paths = StreamPaths(os.path.join(run_dir, "job"))
+    def files():
+        return spark.read.parquet(os.path.join(small, "city_files.parquet"))
+
+    for i, part in enumerate(parts):
+        _feed(src, "city_lookups", part, i + 1)
+    stream = stream_table(spark, src, "city_lookups", max_files_per_trigger=1)
+    out = jobs.city_lookup_refreshing_stream(spark, stream, files, paths, reload_every_s=0.0)
+    every = spark.read.parquet(os.path.join(src, "city_lookups.parquet"))
+    _same(out, cities.city_lookup_refreshing(every, files()))

@@ -128,13 +128,17 @@ class FileKeyValueStore(KeyValueClient):
         self._pairs.extend(pairs)
 
     def close(self):
-        _write_task_file(self.root, self.batch_id, {"key": [k for k, _ in self._pairs],
-                                                    "value": [v for _, v in self._pairs]})
+        if self._pairs:
+            _write_task_file(self.root, self.batch_id, {"key": [k for k, _ in self._pairs],
+                                                        "value": [v for _, v in self._pairs]})
         self._pairs = []
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
-        rows = spark.read.parquet(root)
+        try:
+            rows = spark.read.parquet(root)
+        except Exception:  # nothing stored yet
+            return spark.createDataFrame([], "key string, value string")
         return newest_per_key(rows, ["key"], [BATCH, "_part"]).drop("_part")
 
 
@@ -150,14 +154,18 @@ class FileSearchIndex(SearchIndexClient):
         self._docs.extend(docs)
 
     def close(self):
-        _write_task_file(self.root, self.batch_id, {"doc_id": [i for i, _ in self._docs],
-                                                    "source": [json.dumps(d, ensure_ascii=False, default=str)
-                                                               for _, d in self._docs]})
+        if self._docs:
+            _write_task_file(self.root, self.batch_id, {"doc_id": [i for i, _ in self._docs],
+                                                        "source": [json.dumps(d, ensure_ascii=False, default=str)
+                                                                   for _, d in self._docs]})
         self._docs = []
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
-        rows = spark.read.parquet(root)
+        try:
+            rows = spark.read.parquet(root)
+        except Exception:  # nothing indexed yet
+            return spark.createDataFrame([], "doc_id string, source string")
         return newest_per_key(rows, ["doc_id"], [BATCH, "_part"]).drop("_part")
 
 
@@ -169,13 +177,15 @@ def _write_task_file(root: str, batch_id: int, columns: dict) -> None:
 
     ctx = TaskContext.get()
     part = ctx.partitionId() if ctx is not None else 0
-    columns = dict(columns, _part=[part] * len(next(iter(columns.values()))))
+    n = len(next(iter(columns.values())))
+    table = pa.table({**{name: pa.array(values, type=pa.string()) for name, values in columns.items()},
+                      "_part": pa.array([part] * n, type=pa.int32())})
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
     filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
     folder = f"{base}/{BATCH}={batch_id}"
     filesystem.create_dir(folder, recursive=True)
-    pq.write_table(pa.table(columns), f"{folder}/part-{part:05d}.parquet", filesystem=filesystem)
+    pq.write_table(table, f"{folder}/part-{part:05d}.parquet", filesystem=filesystem)
 
 
 def write_key_values(batch: DataFrame, key: str, value: str,

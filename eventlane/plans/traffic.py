@@ -355,6 +355,36 @@ def sliding_mean_speed_watermarked(passages: DataFrame, size_us: int = 10 * SECO
                     F.expr("_s div _n").alias("avg_speed"))
 
 
+# ---------------------------------------------------------------- data quality
+
+def channel_data_quality(raw_passages: DataFrame, glitch_kmh: int = 250, late_after_s: int = 3) -> DataFrame:
+    """Per road channel and UTC hour of arrival, how clean the sensor feed is.
+
+    n_messages counts rows as delivered, n_copies the redelivered ones (rows
+    minus distinct seq; copies share channel and arrival, hence the group);
+    then readings without car_id, event_ts or speed, sensor faults (speed -1),
+    glitches (speed above ``glitch_kmh``) and readings whose event time lies
+    more than ``late_after_s`` seconds before their arrival.  Counts other
+    than n_messages and n_copies are over distinct readings.
+    """
+    hour = floor_time("arrival_ts", HOUR_US)
+    per_msg = raw_passages.withColumn("hour_start", hour)
+    copies = per_msg.groupBy("channel_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.countDistinct("seq").alias("_distinct"))
+    r = distinct_readings(raw_passages).withColumn("hour_start", hour)
+    late = micros("arrival_ts") - micros("event_ts") > late_after_s * SECOND_US
+    quality = r.groupBy("channel_id", "hour_start").agg(
+        F.count(F.when(F.col("car_id").isNull(), 1)).alias("n_no_car"),
+        F.count(F.when(F.col("event_ts").isNull(), 1)).alias("n_no_event_time"),
+        F.count(F.when(F.col("speed").isNull(), 1)).alias("n_no_speed"),
+        F.count(F.when(F.col("speed") == -1, 1)).alias("n_faults"),
+        F.count(F.when(F.col("speed") > glitch_kmh, 1)).alias("n_glitches"),
+        F.count(F.when(late, 1)).alias("n_late"))
+    return copies.join(quality, ["channel_id", "hour_start"]).select(
+        "channel_id", "hour_start", "n_messages", (F.col("n_messages") - F.col("_distinct")).alias("n_copies"),
+        "n_no_car", "n_no_event_time", "n_no_speed", "n_faults", "n_glitches", "n_late")
+
+
 # ---------------------------------------------------------------- redistribution
 
 def rebalance_counts(passages: DataFrame, min_speed: int = 10, partitions: int = 12) -> DataFrame:
@@ -369,6 +399,10 @@ def rebalance_counts(passages: DataFrame, min_speed: int = 10, partitions: int =
 
 # ---------------------------------------------------------------- jobs over the tables
 
+def channel_data_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    return channel_data_quality(read_table(spark, folder, "car_passages"))
+
+
 def rebalance_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return rebalance_counts(readings(spark, folder))
 

@@ -206,3 +206,22 @@ SELECT car_id, to_timestamp(ws // 1000000) AS window_start, to_timestamp(ws // 1
        CAST(CASE WHEN s < 0 THEN -((-s) // n) ELSE s // n END AS BIGINT) AS avg_speed
 FROM g
 """
+
+CHANNEL_DATA_QUALITY_SQL = f"""
+WITH m AS (
+  SELECT channel_id, to_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600) AS hour_start,
+         count(*) AS n_messages, count(*) - count(DISTINCT seq) AS n_copies
+  FROM car_passages GROUP BY 1, 2),
+q AS (
+  SELECT channel_id, to_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600) AS hour_start,
+         count(*) FILTER (WHERE car_id IS NULL) AS n_no_car,
+         count(*) FILTER (WHERE event_ts IS NULL) AS n_no_event_time,
+         count(*) FILTER (WHERE speed IS NULL) AS n_no_speed,
+         count(*) FILTER (WHERE speed = -1) AS n_faults,
+         count(*) FILTER (WHERE speed > 250) AS n_glitches,
+         count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(event_ts) > 3000000) AS n_late
+  FROM ({_READINGS}) GROUP BY 1, 2)
+SELECT channel_id, hour_start, n_messages, n_copies, n_no_car, n_no_event_time, n_no_speed, n_faults,
+       n_glitches, n_late
+FROM m JOIN q USING (channel_id, hour_start)
+"""

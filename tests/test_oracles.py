@@ -31,6 +31,7 @@ CASES = [
     (traffic.late_passage_classification_job, traffic_sql.LATE_PASSAGE_CLASSIFICATION_SQL),
     (traffic.local_time_shift_job, traffic_sql.LOCAL_TIME_SHIFT_SQL),
     (traffic.passage_messages_text_job, traffic_sql.PASSAGE_MESSAGES_TEXT_SQL),
+    (traffic.channel_data_quality_job, traffic_sql.CHANNEL_DATA_QUALITY_SQL),
     (words.tokenize_lines_job, words_sql.TOKENIZE_LINES_SQL),
     (words.running_word_count_job, words_sql.RUNNING_WORD_COUNT_SQL),
     (words.stop_word_count_job, words_sql.STOP_WORD_COUNT_SQL),

@@ -30,3 +30,20 @@ def test_rebalanced_readings_keep_every_row(spark, small):
     counts = [r.n for r in traffic.rebalance_counts_job(spark, small).collect()]
     kept = traffic.readings(spark, small).where("speed > 10").count()
     assert sum(counts) == kept and len(counts) <= 12
+
+
+def test_recommended_settings_fill_only_unset_options(spark):
+    from eventlane.config import RECOMMENDED_CONF, apply_recommended
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
+    try:
+        apply_recommended(spark)
+        for key, value in RECOMMENDED_CONF.items():
+            want = explicit[key] if key in explicit else value
+            assert spark.conf.get(key) == want, key
+    finally:
+        for key, value in before.items():
+            if value is not None:
+                spark.conf.set(key, value)
+            else:
+                spark.conf.unset(key)

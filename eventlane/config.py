@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,23 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints and job-owned tables live below it, so they survive
-    the loss of any executor.  The setting is read, never invented here; when
-    it is missing, the session's default streaming checkpoint location or its
-    warehouse folder is used instead.
+    the loss of any executor.  Only a session that runs on a single machine
+    may leave it out; it then gets a temporary folder for its lifetime.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        # the default root for streaming checkpoints, also a shared location
-        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if not root:
-        # last resort: the warehouse, the shared folder that holds the tables
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if warehouse:
-            root = warehouse.rstrip("/") + "/_eventlane_checkpoints"
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) before running stateful or sink jobs")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, S3, ...) before running stateful or sink jobs")
+        root = tempfile.mkdtemp(prefix="eventlane-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -58,6 +54,3 @@ def new_scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/eventlane/{job}/{uuid.uuid4().hex}"
 
-
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")

@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from eventlane.config import new_scratch_dir
 from eventlane.sources.tables import read_table
 
-SHARD_BYTES = 64 << 20
-FILE_BYTES = 16 << 20
+#: Bytes of payload for each shard, which one task writes, and compressed bytes
+#: at which it begins a new file.
+SHARD_BYTES = 32 << 20
+FILE_BYTES = 8 << 20
 #: Shard limits are quantiles of about so many ids for each shard, drawn by hash.
 IDS_PER_SHARD = 200
 CREATED = "2024-01-01T00:00:00Z"
@@ -95,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     revisits = same.join(largest, "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     total = digests.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, -(-total // SHARD_BYTES), min(spark.sparkContext.defaultParallelism, total // (4 << 20)))
+    shards = max(1, -(-total // SHARD_BYTES))
     limits = spark.sparkContext.broadcast(_shard_limits(digests, shards))
 
     @F.pandas_udf("int")
@@ -132,11 +134,18 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
 
 def _records(packed: bytes) -> Iterator[bytes]:
-    while packed:
-        member = zlib.decompressobj(wbits=31)
-        data = member.decompress(packed)
-        packed = member.unused_data
-        if data:
+    """The records of a file, unpacked a step at a time: what follows a member
+    comes back as a copy, which must not be the whole rest of the file."""
+    at, step = 0, 1 << 14
+    while at < len(packed):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof:
+            if at >= len(packed):
+                raise ValueError("the last record of the file is cut off")
+            parts.append(member.decompress(packed[at : at + step]))
+            at += step
+        at = min(at, len(packed)) - len(member.unused_data)
+        if data := b"".join(parts):
             yield data
 
 

@@ -62,7 +62,7 @@ class Texts:
 
 def _power(kind: str, size: int) -> np.ndarray:
     if len(_powers[kind]) < size:
-        steps = np.full(max(size, PIECE_BYTES + 1), _BASE if kind == "up" else _INVERSE, U64)
+        steps = np.full(1 << max(16, (size - 1).bit_length()), _BASE if kind == "up" else _INVERSE, U64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps, dtype=U64)
     return _powers[kind][:size]
@@ -89,6 +89,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
 
 
+def all_run_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` symbols, from the running hash; cheaper than
+    span_hashes, and good for comparing runs of that size with each other."""
+    out = (sums[size:] - sums[:-size]) * _power("down", len(sums))[: max(0, len(sums) - size)]
+    out ^= out >> U64(32)
+    out *= U64(0xD6E8FEB86659FD93)
+    return out
+
+
 def run_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive symbols."""
     out = np.zeros(max(0, len(symbols) - size + 1), U64)

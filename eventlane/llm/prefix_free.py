@@ -25,21 +25,17 @@ BYTES = Windows(size=50, anchor=20, words=False)
 TRIGGER, EVERY = 6, 16  # bytes of a trigger, and mean bytes from one to the next
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys)
-    ordered = keys[order]
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]][: len(keys)])
-    return ranks
-
-
-def _suffix_ranks(ranks: np.ndarray, left: np.ndarray, reach: int, depth: int) -> np.ndarray:
-    """Refine ranks that tell suffixes apart by ``reach`` symbols until they do
-    by ``depth``; ``left`` is what remains of each suffix's own text."""
-    while reach < depth:
+def _sequence_ranks(ranks: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray:
+    """Ranks of a sequence's suffixes by ``depth`` elements at least, from the
+    elements' ranks; ``left`` elements remain in each suffix's own text."""
+    reach, ranks = 1, np.unique(ranks, return_inverse=True)[1]
+    while reach < depth and len(ranks) > reach:
         after = np.zeros(len(ranks), np.int64)
-        after[:-reach or None] = np.where(left[:-reach] > reach, ranks[reach:] + 1, 0) if len(ranks) > reach else 0
-        ranks, reach = _ranks(ranks * (len(ranks) + 2) + after), 2 * reach
+        after[:-reach] = np.where(left[:-reach] > reach, ranks[reach:] + 1, 0)
+        _, ranks = np.unique(ranks * (len(ranks) + 2) + after, return_inverse=True)
+        if ranks.max() == len(ranks) - 1:
+            break
+        reach *= 2
     return ranks
 
 
@@ -57,28 +53,22 @@ def corpus_order(texts: Texts, windows: np.ndarray, size: int) -> np.ndarray:
     final = np.r_[owner[1:] != owner[:-1], True]  # the last phrase of its text
     tails = np.where(final, offsets[owner + 1], np.r_[heads[1:], 0] + TRIGGER)
 
-    # dictionary: different phrases end to end, a zero after those that end a text
+    # dictionary: the different phrases' suffixes, sorted once; what is left of
+    # a text behind a window is never shorter than the window
     _, first, phrase = np.unique(span_hashes(sums, heads, tails) + final.astype(U64), return_index=True, return_inverse=True)
-    lengths = (tails - heads + final)[first]
-    starts = np.cumsum(lengths) - lengths
-    inside = np.arange(lengths.sum()) - np.repeat(starts, lengths)
-    left = np.repeat(lengths, lengths) - inside
-    at = np.minimum(np.repeat(heads[first], lengths) + inside, len(data) - 1)
-    symbols = np.where((left == 1) & np.repeat(final[first], lengths), 0, data[at].astype(np.int64) + 1)
-    keys = np.zeros(len(symbols), np.int64)
-    for k in range(7):
-        ahead = np.zeros(len(symbols), np.int64)
-        ahead[: len(symbols) - k] = np.where(left[: len(symbols) - k] > k, symbols[k:], 0)
-        keys = keys << 9 | ahead
-    dictionary = _suffix_ranks(_ranks(keys), left, 7, size)
+    own = np.searchsorted(heads, windows, side="right") - 1
+    longest = int((tails - heads).max(initial=0)) + 1
+    _, where, suffix = np.unique(phrase[own] * longest + windows - heads[own], return_index=True, return_inverse=True)
+    begins, ends = np.r_[heads[first], windows[where]], np.r_[tails[first], tails[own[where]]]
+    letters = np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(size, np.uint8)], size)[begins]
+    letters[np.arange(size, dtype=np.int32) >= np.minimum(ends - begins, size).astype(np.int32)[:, None]] = 0
+    _, rank = np.unique(letters.view(f"S{size}").ravel(), return_inverse=True)
 
     # parse: the texts as sequences of phrases, each at least one byte on
     until_end = np.searchsorted(heads, offsets[1:])[owner] - np.arange(len(heads))
-    parse = _suffix_ranks(_ranks(dictionary[starts[phrase]]), until_end, 1, size)
-
-    own = np.searchsorted(heads, windows, side="right") - 1
+    parse = _sequence_ranks(rank[: len(first)][phrase], until_end, size)
     following = np.where(final[own], 0, np.r_[parse[1:], 0][own] + 1)
-    return np.argsort(dictionary[starts[phrase[own]] + windows - heads[own]] * (len(parse) + 2) + following)
+    return np.argsort(rank[len(first) :][suffix] * (len(parse) + 2) + following)
 
 
 def earliest_by_order(texts: pa.Array, counts: np.ndarray, docs: np.ndarray) -> np.ndarray:

@@ -23,10 +23,14 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.llm.bytetext import U64, Texts, pieces, prefix_hashes, span_hashes
+from eventlane.llm.bytetext import U64, Texts, all_run_hashes, pieces, prefix_hashes, span_hashes
 from eventlane.llm.columns import ddl
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES, SHARD_BYTES = 4 << 20, 16 << 20
+#: Texts are hashed in pieces that fit into a processor's cache.
+PIECE_BYTES = 1 << 19
+#: A shard's stretches are indexed in so many parts, one after another.
+PARTS = 32
 LAST = 2**63 - 1
 
 
@@ -59,29 +63,26 @@ def stretches(texts: Texts, kind: Windows) -> Stretches:
         sums = prefix_hashes(span_hashes(sums, starts, ends))
     else:
         first = texts.offsets
-    n = len(sums) - 1
-    runs = np.arange(max(0, n - kind.anchor + 1))
-    low = span_hashes(sums, runs, runs + kind.anchor)
+    low = all_run_hashes(sums, kind.anchor)
     span, reach = kind.size - kind.anchor + 1, 1
     while reach < span and len(low):  # smallest of ever longer neighbourhoods
         step = min(reach, span - reach)
         low = np.minimum(low[:-step], low[step:]) if len(low) > step else low[:0]
         reach += step
-    counts = np.diff(first)
-    text = np.repeat(np.arange(len(counts)), counts)[: len(low)]
-    at = np.flatnonzero(np.arange(len(low)) + kind.size <= first[1:][text])
-    key, text = low[at], text[at]
-    new = np.ones(len(at), bool)
-    new[1:] = (at[1:] != at[:-1] + 1) | (key[1:] != key[:-1])
-    heads = np.flatnonzero(new)
-    count = np.diff(np.r_[heads, len(at)])
-    begin, text = at[heads], text[heads]
-    end = begin + count + kind.size - 1
+    # a stretch begins where the anchor changes or a text begins, and ends with
+    # the last window of its text at the latest
+    changes = np.flatnonzero(low[1:] != low[:-1]) + 1
+    begin = np.union1d(changes, first[:-1][np.diff(first) >= kind.size])
+    text = np.searchsorted(first, begin, side="right") - 1
+    count = np.minimum(np.r_[begin[1:], len(low)], first[text + 1] - kind.size + 1) - begin
+    some = count > 0
+    begin, text, count = begin[some], text[some], count[some]
+    end, anchor = begin + count + kind.size - 1, low[begin]
     name = span_hashes(sums, begin, end)
     place = begin - first[text]
     if kind.words:
-        begin, end = starts[begin], ends[end - 1] if len(end) else end
-    return Stretches(key[heads], name, text, place, count, begin - texts.offsets[text], end - texts.offsets[text])
+        begin, end = starts[begin], ends[end - 1]
+    return Stretches(anchor, name, text, place, count, begin - texts.offsets[text], end - texts.offsets[text])
 
 
 class Batch:
@@ -93,7 +94,7 @@ class Batch:
         self.table, self.ids = table, table.column("doc_id")
         self.order = self.ids.fill_null(LAST).to_numpy()
         self.texts, found, base = [], [], 0
-        for part, texts in pieces(table.combine_chunks().to_batches()):
+        for part, texts in pieces(table.combine_chunks().to_batches(), limit=PIECE_BYTES):
             own = stretches(texts, kind)
             own.text = own.text + base
             found.append(own)
@@ -102,10 +103,14 @@ class Batch:
         for name in Stretches.__dataclass_fields__:
             setattr(self, name, np.concatenate([getattr(s, name) for s in found]) if found else np.zeros(0, np.int64))
 
-    def bytes_of(self, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The texts of chosen stretches one after another, and their lengths."""
-        starts = np.concatenate([t.offsets[:-1] + base for base, t in zip(np.cumsum([0] + [len(t.data) for _, t in self.texts[:-1]]), (t for _, t in self.texts), strict=True)])
+    def whole(self) -> tuple[np.ndarray, np.ndarray]:
+        """The texts of the batch end to end, and where each begins."""
         data = np.concatenate([t.data for _, t in self.texts])
+        sizes = np.concatenate([np.diff(t.offsets) for _, t in self.texts])
+        return data, np.cumsum(sizes) - sizes
+
+    def bytes_of(self, chosen: np.ndarray, data: np.ndarray, starts: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The texts of chosen stretches one after another, and their lengths."""
         begin, sizes = starts[self.text[chosen]] + self.begin[chosen], self.end[chosen] - self.begin[chosen]
         at = np.arange(sizes.sum()) + np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
         return data[at].tobytes(), sizes
@@ -115,8 +120,8 @@ def _rows(columns: dict[str, list], kinds: dict[str, pa.DataType]) -> pa.Table:
     return pa.table({name: pa.array(values, kinds[name]) for name, values in columns.items()})
 
 
-_ASKED = {"batch": pa.int32(), "shard": pa.int32(), "keys": pa.binary(), "docs": pa.binary(), "sizes": pa.binary(), "text": pa.binary(), "length": pa.int64()}
-_ASKED_DDL = "batch int, shard int, keys binary, docs binary, sizes binary, text binary, length long"
+_ASKED = {"batch": pa.int32(), "shard": pa.int32(), "keys": pa.binary(), "docs": pa.binary(), "sizes": pa.binary(), "parts": pa.binary(), "text": pa.binary(), "length": pa.int64()}
+_ASKED_DDL = "batch int, shard int, keys binary, docs binary, sizes binary, parts binary, text binary, length long"
 
 
 def _shard_slices(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -134,6 +139,29 @@ def _anchors(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], docs[first] != docs[last]
 
 
+def _compare_stretches(names: list[np.ndarray], docs: np.ndarray, sizes: np.ndarray, counts: np.ndarray, text: np.ndarray, find: Callable) -> list[tuple]:
+    """For each batch's stretches: the names of those with windows that an
+    earlier document has, a bit for each of their windows, and the windows' number."""
+    everything = np.concatenate(names)
+    order = np.lexsort((docs, everything))
+    new = np.r_[True, everything[order][1:] != everything[order][:-1]]
+    distinct, which = order[new], np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    long, ends = sizes[distinct], np.cumsum(sizes)
+    at = np.arange(long.sum()) + np.repeat((ends - sizes)[distinct] - (np.cumsum(long) - long), long)
+    column = pa.LargeStringArray.from_buffers(len(distinct), pa.py_buffer(np.r_[0, np.cumsum(long)].astype(np.int64)), pa.py_buffer(text[at]))
+    least = find(column, counts[distinct], docs[distinct])
+    heads, out, base = np.cumsum(counts[distinct]) - counts[distinct], [], 0
+    for own in names:
+        rows = slice(base, base + len(own))
+        base += len(own)
+        n = counts[rows]
+        windows = least[np.arange(n.sum()) + np.repeat(heads[which[rows]] - (np.cumsum(n) - n), n)] < np.repeat(docs[rows], n)
+        some = np.add.reduceat(windows, np.cumsum(n) - n, dtype=np.int64) > 0 if len(n) else np.zeros(0, bool)
+        out.append((own[some], np.packbits(windows[np.repeat(some, n)]), n[some].astype(np.int32)))
+    return out
+
+
 def mark_repeats(docs: DataFrame, kind: Windows, find: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray],
                  finish: Callable[[Texts, np.ndarray, np.ndarray, np.ndarray], list], added: str) -> DataFrame:
     """The documents (doc_id, text, and any others) with their columns but the
@@ -145,7 +173,7 @@ def mark_repeats(docs: DataFrame, kind: Windows, find: Callable[[pa.Array, np.nd
     first window and number of windows, and returns the ``added`` columns.
     """
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = shards = max(1, -(-size // BATCH_BYTES))
+    batches, shards = (max(1, -(-size // most)) for most in (BATCH_BYTES, SHARD_BYTES))
     kept = [c for c in docs.columns if c != "text"]
     dealt = docs.select("text", *kept, F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("batch")).repartition(batches, "batch")
 
@@ -153,8 +181,9 @@ def mark_repeats(docs: DataFrame, kind: Windows, find: Callable[[pa.Array, np.nd
         number = table.column("batch")[0].as_py()
         keys, twice = _anchors(Batch(table, kind))
         cut = _shard_slices(keys, shards)
-        parts = [slice(a, b) for a, b in zip(cut[:-1], cut[1:], strict=True)]
-        return _rows({"batch": [number] * shards, "shard": list(range(shards)), "keys": [keys[p].tobytes() for p in parts], "twice": [np.packbits(twice[p]).tobytes() for p in parts]},
+        filled = np.flatnonzero(np.diff(cut)).tolist()
+        parts = [slice(cut[k], cut[k + 1]) for k in filled]
+        return _rows({"batch": [number] * len(filled), "shard": filled, "keys": [keys[p].tobytes() for p in parts], "twice": [np.packbits(twice[p]).tobytes() for p in parts]},
                      _ASKED | {"twice": pa.binary()})
 
     def compare(table: pa.Table) -> pa.Table:
@@ -182,42 +211,38 @@ def mark_repeats(docs: DataFrame, kind: Windows, find: Callable[[pa.Array, np.nd
         _, first = np.unique(batch.name[chosen], return_index=True)  # the first has the smallest doc_id
         chosen = chosen[first]
         chosen = chosen[np.argsort(batch.anchor[chosen], kind="stable")]
-        cut = _shard_slices(batch.anchor[chosen], shards)
+        cut = _shard_slices(batch.anchor[chosen], shards * PARTS)
+        whole = batch.whole()
         out: dict[str, list] = {name: [] for name in _ASKED}
         for shard in range(shards):
-            own = chosen[cut[shard] : cut[shard + 1]]
+            inside = cut[shard * PARTS : (shard + 1) * PARTS + 1]
+            own = chosen[inside[0] : inside[-1]]
             if len(own):
-                text, sizes = batch.bytes_of(own)
-                for name, value in zip(_ASKED, (number, shard, batch.name[own].tobytes(), batch.order[batch.text[own]].tobytes(), np.stack([sizes, batch.count[own]]).astype(np.int32).tobytes(), pa.compress(text, "zstd", asbytes=True), len(text)), strict=True):
+                text, sizes = batch.bytes_of(own, *whole)
+                for name, value in zip(_ASKED, (number, shard, batch.name[own].tobytes(), batch.order[batch.text[own]].tobytes(), np.stack([sizes, batch.count[own]]).astype(np.int32).tobytes(), np.diff(inside).astype(np.int32).tobytes(), pa.compress(text, "zstd", asbytes=True), len(text)), strict=True):
                     out[name].append(value)
         return _rows(out, _ASKED)
 
     def search(table: pa.Table) -> pa.Table:
-        names = [np.frombuffer(k, U64) for k in table.column("keys").to_pylist()]
-        docs = np.concatenate([np.frombuffer(k, np.int64) for k in table.column("docs").to_pylist()])
-        sizes, counts = np.concatenate([np.frombuffer(k, np.int32).reshape(2, -1) for k in table.column("sizes").to_pylist()], 1).astype(np.int64)
-        text = b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(table.column("text").to_pylist(), table.column("length").to_pylist(), strict=True))
-        everything = np.concatenate(names)
-        order = np.lexsort((docs, everything))
-        new = np.r_[True, everything[order][1:] != everything[order][:-1]]
-        distinct, which = order[new], np.empty(len(order), np.int64)
-        which[order] = np.cumsum(new) - 1
-        ends = np.cumsum(sizes)
-        at = np.arange(sizes[distinct].sum()) + np.repeat((ends - sizes)[distinct] - (np.cumsum(sizes[distinct]) - sizes[distinct]), sizes[distinct])
-        data = np.frombuffer(text, np.uint8)[at]
-        del text, at
-        offsets = np.r_[0, np.cumsum(sizes[distinct])].astype(np.int64)
-        pieces_ = pa.LargeStringArray.from_buffers(len(distinct), pa.py_buffer(offsets), pa.py_buffer(data))
-        least = find(pieces_, counts[distinct], docs[distinct])
-        heads, out, base = np.cumsum(counts[distinct]) - counts[distinct], {"batch": [], "keys": [], "bits": [], "counts": []}, 0
-        for number, own in zip(table.column("batch").to_pylist(), names, strict=True):
-            rows = np.arange(base, base + len(own))
-            base += len(own)
-            n = counts[rows]
-            windows = least[np.arange(n.sum()) + np.repeat(heads[which[rows]] - (np.cumsum(n) - n), n)] < np.repeat(docs[rows], n)
-            some = np.add.reduceat(windows, np.cumsum(n) - n) > 0 if len(n) else np.zeros(0, bool)
-            for name, value in zip(out, (number, own[some].tobytes(), np.packbits(windows[np.repeat(some, n)]).tobytes(), n[some].astype(np.int32).tobytes()), strict=True):
-                out[name].append(value)
+        held = {name: table.column(name).to_pylist() for name in ("keys", "docs", "sizes", "parts", "text", "length")}
+        names, docs = ([np.frombuffer(k, t) for k in held[name]] for name, t in (("keys", U64), ("docs", np.int64)))
+        sizes = [np.frombuffer(k, np.int32).reshape(2, -1).astype(np.int64) for k in held["sizes"]]
+        cuts = [np.r_[0, np.cumsum(np.frombuffer(k, np.int32))] for k in held["parts"]]
+        texts = [np.frombuffer(pa.decompress(t, n, "zstd", asbytes=True), np.uint8) for t, n in zip(held["text"], held["length"], strict=True)]
+        offsets = [np.r_[0, np.cumsum(s[0])] for s in sizes]
+        out: dict[str, list] = {"batch": [], "keys": [], "bits": [], "counts": []}
+        numbers = table.column("batch").to_pylist()
+        for part in range(PARTS):
+            cut = [slice(c[part], c[part + 1]) for c in cuts]
+            if sum(c.stop - c.start for c in cut) == 0:
+                continue
+            own = [n[c] for n, c in zip(names, cut, strict=True)]
+            text = np.concatenate([t[o[c.start] : o[c.stop]] for t, o, c in zip(texts, offsets, cut, strict=True)])
+            answers = _compare_stretches(own, np.concatenate([d[c] for d, c in zip(docs, cut, strict=True)]), *np.concatenate([s[:, c] for s, c in zip(sizes, cut, strict=True)], 1), text, find)
+            for number, answer in zip(numbers, answers, strict=True):
+                if len(answer[0]):
+                    for name, value in zip(out, (number, *(a.tobytes() for a in answer)), strict=True):
+                        out[name].append(value)
         return _rows(out, _ASKED | {"bits": pa.binary(), "counts": pa.binary()})
 
     def remove(key, table: pa.Table, answers: pa.Table) -> pa.Table:

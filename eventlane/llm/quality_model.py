@@ -35,7 +35,7 @@ def fit(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame, Data
     model, the scores of all documents, and each language's median and cut."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "lang", "text")
-    model = train(docs.join(trusted, "doc_id", "left_semi"))
+    model = train(docs.join(trusted.hint("merge"), "doc_id", "left_semi"))  # ids are as many as documents: never broadcast
     folder = new_scratch_dir(spark, "quality_model")
     with_log_perplexity(docs, model).withColumn("n_bytes", F.octet_length("text")).drop("text").write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")

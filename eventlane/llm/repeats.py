@@ -23,7 +23,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.llm.bytetext import U64, Texts, all_run_hashes, pieces, prefix_hashes, span_hashes
+from eventlane.llm.bytetext import U64, Texts, all_run_hashes, mix, pieces, prefix_hashes, span_hashes
 from eventlane.llm.columns import ddl
 
 BATCH_BYTES, SHARD_BYTES = 4 << 20, 16 << 20
@@ -77,7 +77,7 @@ def stretches(texts: Texts, kind: Windows) -> Stretches:
     count = np.minimum(np.r_[begin[1:], len(low)], first[text + 1] - kind.size + 1) - begin
     some = count > 0
     begin, text, count = begin[some], text[some], count[some]
-    end, anchor = begin + count + kind.size - 1, low[begin]
+    end, anchor = begin + count + kind.size - 1, mix(low[begin])  # smallest hashes are small; spread them over the shards
     name = span_hashes(sums, begin, end)
     place = begin - first[text]
     if kind.words:

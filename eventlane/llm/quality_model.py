@@ -35,11 +35,12 @@ def fit(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame, Data
     model, the scores of all documents, and each language's median and cut."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "lang", "text")
-    model = train(docs.join(trusted.hint("merge"), "doc_id", "left_semi"))  # ids are as many as documents: never broadcast
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0  # the model must not know the texts that the cuts come from
+    model = train(docs.join(trusted.filter(~apart).hint("merge"), "doc_id", "left_semi"))  # ids are as many as documents: never broadcast
     folder = new_scratch_dir(spark, "quality_model")
     with_log_perplexity(docs, model).withColumn("n_bytes", F.octet_length("text")).drop("text").write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
-    good = scores.join(trusted, "doc_id", "left_semi").filter("log_perplexity IS NOT NULL")
+    good = scores.join(trusted.filter(apart), "doc_id", "left_semi").filter("log_perplexity IS NOT NULL")
     middles = good.groupBy(F.col("lang").alias("cut_lang")).agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
     excess = _excess(F.col("log_perplexity"), F.col("middle"), None)
     cuts = good.join(middles, F.col("lang").eqNullSafe(F.col("cut_lang"))).groupBy("cut_lang", "middle").agg(

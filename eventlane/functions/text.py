@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed base-10 integer with no spaces (leading zeros allowed).
-SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 # A base-10 integer with an optional minus sign only.
-MINUS_INT_PATTERN = r"^-?[0-9]+$"
+MINUS_INT_PATTERN = r"\A-?[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -25,7 +25,7 @@ def split_spaces(line) -> Column:
     Tabs and every other character stay inside the tokens.
     """
     line = _col(line)
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.rtrim(line)
     return (F.when(line.isNull(), F.lit(None).cast("array<string>"))
             .when((F.length(line) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
@@ -33,7 +33,7 @@ def split_spaces(line) -> Column:
 
 def trim_control(text) -> Column:
     """Remove every character with code point U+0020 or below from both ends."""
-    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(text), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def parse_int(text, pattern: str = SIGNED_INT_PATTERN, type_name: str = "int") -> Column:

@@ -11,7 +11,7 @@ HOUR_US = 60 * MINUTE_US
 
 # Calendar text 'yyyy-MM-dd HH:mm:ss', the format the sensors and reports use.
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_DATETIME_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DATETIME_RE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c) -> Column:
@@ -29,16 +29,14 @@ def from_micros(us) -> Column:
 def floor_time(ts, width_us: int, offset_us: int = 0) -> Column:
     """Start of the epoch-aligned interval of ``width_us`` holding ``ts``."""
     us = micros(ts)
-    return from_micros(F.floor((us - offset_us) / F.lit(width_us)).cast("bigint") * width_us + offset_us)
-
-
-def shift(ts, delta_us: int) -> Column:
-    return from_micros(micros(ts) + F.lit(delta_us))
+    return from_micros(us - F.pmod(us - offset_us, F.lit(width_us)))
 
 
 def format_in_zone(ts, zone: str = "UTC", fmt: str = DATETIME_FORMAT) -> Column:
     """Wall-clock text of an instant in ``zone``, independent of the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    seconds = micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    utc = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return F.date_format(wall, fmt)
 
 

@@ -22,8 +22,8 @@ from eventlane.operators.windows import tumble_start
 from eventlane.sources.tables import read_table
 
 ARRIVAL = ["arrival_ts", "seq"]
-# Epoch milliseconds beyond this cannot be held as a timestamp in microseconds.
-_MAX_ABS_MS = 9_000_000_000_000_000 // 1000
+# The most epoch milliseconds that a timestamp in microseconds can hold.
+_MAX_ABS_MS = (2**63 - 1) // 1000
 
 
 def parse_timed_lines(lines: DataFrame) -> DataFrame:

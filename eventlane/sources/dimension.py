@@ -16,7 +16,7 @@ def parse_dimension_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     integer, no spaces); the name runs to the second colon or the end and must
     not be empty.
     """
-    text = F.regexp_replace(F.col(line), "\r$", "")
+    text = F.regexp_replace(F.col(line), r"\r\z", "")
     parts = F.split(text, ":", -1)
     city_id = parse_int(F.get(parts, 0), SIGNED_INT_PATTERN, "int")
     name = F.get(parts, 1)

@@ -18,18 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a replayable file stream.
 
-    ``<folder>/<name>.parquet`` may be one file (the stream then watches the
-    folder for files of that name) or a folder of part files (the stream
+    ``<folder>/<name>.parquet`` may be one file of that name or a folder of part files (the stream
     picks up every new part).  The schema comes from the batch reader, so no
     inference runs on the stream.
     """
-    import os
-
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # as a pattern, the path may stand for a file or a folder on any file system
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")

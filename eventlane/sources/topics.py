@@ -44,19 +44,19 @@ def _regex_literal(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in text)
 
 
-# Fields of a CSV value: a double-quoted field (quotes removed) or plain text.
-_CSV_FIELD = r'("([^"]|"")*"|[^,"]*)'
-_CSV_LINE = f"^{_CSV_FIELD}(,{_CSV_FIELD})*$"
+# A field of a CSV value: a double-quoted text with doubled quotes inside, or
+# plain text.  Nothing in it is tried twice, so long fields need no deep stack.
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def csv_fields(value) -> Column:
     """Split a CSV line into unquoted fields; null when the quoting is broken."""
     value = F.col(value) if isinstance(value, str) else value
-    # commas followed by an even number of quotes lie outside quoted fields
-    pieces = F.split(value, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    line = F.concat(F.lit(","), value)  # every field then begins with a comma
+    pieces = F.regexp_extract_all(line, F.lit(f",({_CSV_FIELD})"), 1)
     unquoted = F.transform(pieces, lambda p: F.when(
         p.startswith('"'), F.regexp_replace(F.substring(p, 2, F.length(p) - 2), '""', '"')).otherwise(p))
-    return F.when(value.rlike(_CSV_LINE), unquoted)
+    return F.when(line.rlike(rf"\A(?:,{_CSV_FIELD})++\z"), unquoted)
 
 
 def parse_behavior_values(df: DataFrame, value: str = "value") -> DataFrame:

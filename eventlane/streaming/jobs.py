@@ -29,15 +29,11 @@ from eventlane.streaming.runner import StreamPaths, run_available, use_rocksdb_s
 from eventlane.streaming.sinks import (BatchTable, FileKeyValueStore, FileSearchIndex, NewestTable,
                                       UpsertTable, write_documents, write_key_values)
 
-# How far behind the newest arrival a redelivered copy may still show up.
-REDELIVERY_HORIZON = "1 hour"
-
-
-def _dedup(stream: DataFrame, key: str, time_col: str, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop redelivered copies: copies repeat the id and the arrival time, so
-    the seen-id state can be evicted once the watermark on arrival time has
-    passed ``horizon``."""
-    return stream.withWatermark(time_col, horizon).dropDuplicates([key, time_col])
+def _dedup(stream: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered copies, however late they come.  Every id is remembered
+    in the state store, which keeps it on disk; no original is ever dropped."""
+    use_rocksdb_state(stream.sparkSession)
+    return stream.dropDuplicates([key])
 
 
 # ---------------------------------------------------------------- word counts
@@ -58,7 +54,7 @@ def checkpointed_word_count(spark: SparkSession, lines: DataFrame, paths: Stream
     total is upserted by word (update mode).  A line delivered again (same
     line_id) counts once.  Returns the table content."""
     table = UpsertTable(paths.table("word_counts"), ["word"])
-    once = _dedup(lines, "line_id", "arrival_ts")
+    once = _dedup(lines, "line_id")
     run_available(_word_totals_stream(once, stop_word).writeStream.outputMode("update")
                   .foreachBatch(table.write), paths.checkpoint)
     return table.read(spark, WORD_COUNT_SCHEMA)
@@ -164,7 +160,7 @@ def passage_redelivery_dedup(spark: SparkSession, passages: DataFrame, paths: St
     """One row per seq, appended to a clean table; seen ids live in
     checkpointed state, so copies arriving after a restart are dropped too."""
     table = BatchTable(paths.table("clean"))
-    clean = _dedup(passages, "seq", "arrival_ts")
+    clean = _dedup(passages, "seq")
     run_available(clean.writeStream.outputMode("append").foreachBatch(table.write), paths.checkpoint)
     return table.read(spark, passages.schema)
 
@@ -175,7 +171,7 @@ def passage_feed_ingest(spark: SparkSession, messages: DataFrame, paths: StreamP
     table, malformed messages (offset, raw value, reason) to a quarantine
     table.  Returns (clean, quarantine)."""
     clean, bad = BatchTable(paths.table("passages")), BatchTable(paths.table("quarantine"))
-    parsed = parse_passage_values(_dedup(messages, "msg_offset", "arrival_ts"), "value", delimiter)
+    parsed = parse_passage_values(_dedup(messages, "msg_offset"), "value", delimiter)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -195,7 +191,7 @@ def topic_lines_print(spark: SparkSession, messages: DataFrame, paths: StreamPat
                       label: str = "msg") -> DataFrame:
     """``label> value`` per message, written as text files by the executors
     (one folder per batch) and kept with its offset."""
-    lines = labelled_lines(_dedup(messages, "msg_offset", "arrival_ts"), label)
+    lines = labelled_lines(_dedup(messages, "msg_offset"), label)
     table = BatchTable(paths.table("lines"))
     text_root = paths.table("text")
 
@@ -217,7 +213,7 @@ def running_speed_total_stream(spark: SparkSession, passages: DataFrame, paths:
     """Per-car total speed and reading count kept in checkpointed aggregation
     state (partial sums are merged, so batching does not matter); the latest
     row per car is upserted."""
-    r = _dedup(passages, "seq", "arrival_ts").where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
+    r = _dedup(passages, "seq").where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
     totals = r.groupBy("car_id").agg(F.sum("speed").alias("total_speed"), F.count(F.lit(1)).alias("n_readings"))
     table = UpsertTable(paths.table("totals"), ["car_id"])
     run_available(totals.writeStream.outputMode("update").foreachBatch(table.write), paths.checkpoint)
@@ -269,7 +265,7 @@ def car_trajectory_stream(spark: SparkSession, passages: DataFrame, paths: Strea
     are upserted by (car, hour), and the published path of a car is its
     pieces in time order.  Copies of a reading are dropped before the state.
     """
-    r = _dedup(passages, "seq", "arrival_ts").where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
+    r = _dedup(passages, "seq").where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
     r = r.withColumn("bucket", F.floor(micros("event_ts") / F.lit(bucket_us)).cast("bigint"))
     lists = r.groupBy("car_id", "bucket").agg(
         F.collect_list(F.struct("event_ts", "arrival_ts", "seq", "channel_id")).alias("_readings"))
@@ -303,7 +299,7 @@ def window_speed_extremes_stream(spark: SparkSession, passages: DataFrame, paths
     """Slowest and fastest car per processing-time window, appended once when
     the watermark on arrival time closes the window.  When the input ends,
     the windows still open are closed and appended too."""
-    r = _dedup(passages, "seq", "arrival_ts").where(F.col("speed").isNotNull())
+    r = _dedup(passages.withWatermark("arrival_ts", "1 hour"), "seq").where(F.col("speed").isNotNull())
     order = F.struct("speed", "arrival_ts", "seq")
     windows = (r.groupBy(F.window("arrival_ts", size).alias("w"))
                 .agg(F.count(F.lit(1)).alias("n_readings"),

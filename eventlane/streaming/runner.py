@@ -40,7 +40,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 1800.0) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Run until everything available at start has been processed, then stop.
 
     Stopping between runs and starting again with the same checkpoint resumes
@@ -48,9 +48,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float =
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()

@@ -124,7 +124,7 @@ def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: S
         finally:
             batch.unpersist()
 
-    run_available(_dedup(passages, "seq", "arrival_ts").writeStream.foreachBatch(write), paths.checkpoint)
+    run_available(_dedup(passages, "seq").writeStream.foreachBatch(write), paths.checkpoint)
     return current_sliding_means(spark, paths, size_us)
 
 

@@ -9,6 +9,7 @@ structs; exploding, filtering and aggregating stay in Spark.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,6 +23,14 @@ PARSED_TYPE = T.StructType([T.StructField("valid", T.BooleanType()),
                             T.StructField("elements", T.ArrayType(T.ArrayType(PAIR_TYPE)))])
 
 
+# Half of a surrogate pair stands for no character and has no UTF-8 form.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _readable(text: str) -> str:
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
+
+
 class _Number(str):
     """A JSON number kept as the text it was written with."""
 
@@ -50,28 +59,25 @@ def _as_text(value):
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, str):
-        return str(value)
-    return _as_json(value)
+        return _readable(str(value))
+    return _readable(_as_json(value))
 
 
 def parse_array_text(text):
-    """(valid, elements) for one text; elements as in ``PARSED_TYPE``."""
+    """(valid, elements) for one text; elements as in ``PARSED_TYPE``.  Half of
+    a surrogate pair is read as U+FFFD.  Text that nests too deep to be parsed
+    (some thousand levels) counts as invalid."""
     if text is None:
         return False, None
     try:
         doc = json.loads(text, object_pairs_hook=_Object, parse_int=_Number,
                          parse_float=_Number, parse_constant=_reject_constant)
-    except ValueError:
-        return False, None
-    if not isinstance(doc, list) or isinstance(doc, _Object):
+        if not isinstance(doc, list) or isinstance(doc, _Object):
+            return False, None
+        return True, [[{"key": _readable(k), "value": _as_text(v)} for k, v in element]
+                      if isinstance(element, _Object) else None for element in doc]
+    except (ValueError, RecursionError):
         return False, None
-    elements = []
-    for element in doc:
-        if isinstance(element, _Object):
-            elements.append([{"key": k, "value": _as_text(v)} for k, v in element])
-        else:
-            elements.append(None)
-    return True, elements
 
 
 @F.pandas_udf(PARSED_TYPE)

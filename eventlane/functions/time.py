@@ -73,7 +73,3 @@ def parse_utc_datetime(text) -> Column:
     parts = [F.regexp_extract(text, _DATETIME_RE, i).cast("int") for i in range(1, 7)]
     ok = text.rlike(_DATETIME_RE) & (parts[3] < 24) & (parts[4] < 60) & (parts[5] < 60)
     return F.when(ok, F.try_make_timestamp(*parts, F.lit("UTC")))
-
-
-def from_epoch_millis(ms) -> Column:
-    return F.timestamp_millis(_col(ms))

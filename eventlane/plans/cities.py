@@ -7,9 +7,10 @@ arrival_ts, city_ref); ``city_updates`` a stream of ``key:name`` updates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventlane.config import new_scratch_dir
 from eventlane.functions.text import SIGNED_INT_PATTERN, parse_int
 from eventlane.functions.time import SECOND_US
 from eventlane.operators.enrich import asof_latest_update, lookup_latest_version, lookup_static
@@ -46,8 +47,13 @@ def malformed_lookups(lookups: DataFrame) -> DataFrame:
     return parsed_lookups(lookups).where(F.col("city_id").isNull()).select("seq", "arrival_ts", "city_ref")
 
 
-def city_lookup_static(lookups: DataFrame, files: DataFrame) -> DataFrame:
-    facts = parsed_lookups(lookups).where(F.col("city_id").isNotNull())
+def city_lookup_static(lookups: DataFrame, files: DataFrame, counts: Observation | str | None = None) -> DataFrame:
+    """City names from the earliest dimension file.  ``counts`` observes the
+    number of ``malformed`` lookups as the result is computed."""
+    facts = parsed_lookups(lookups).select("seq", "city_id")
+    if counts is not None:
+        facts = facts.observe(counts, F.count_if(F.col("city_id").isNull()).alias("malformed"))
+    facts = facts.where(F.col("city_id").isNotNull())
     out = lookup_static(facts, "city_id", earliest_dimension(files), "city_id", "city_name", "city_name", MISSING)
     return out.select("seq", "city_id", "city_name")
 
@@ -81,12 +87,17 @@ def city_lookup_stream(lookups: DataFrame, updates: DataFrame, bucket_us: int =
 
 # ---------------------------------------------------------------- jobs
 
-def dimension_file_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dimension_versions(read_table(spark, folder, "city_files"))
+def dimension_file_load_job(spark: SparkSession, folder: str, skipped: str | None = None) -> DataFrame:
+    """All versions of the dimension.  The number of lines skipped in each is
+    written to the folder ``skipped``, or to a new one of the job's own."""
+    files = read_table(spark, folder, "city_files")
+    dimension_skips(files).write.parquet(skipped or new_scratch_dir(spark, "dimension_skips"))
+    return dimension_versions(files)
 
 
-def city_lookup_static_job(spark: SparkSession, folder: str) -> DataFrame:
-    return city_lookup_static(read_table(spark, folder, "city_lookups"), read_table(spark, folder, "city_files"))
+def city_lookup_static_job(spark: SparkSession, folder: str,
+                           counts: Observation | str = "city_lookup_static") -> DataFrame:
+    return city_lookup_static(read_table(spark, folder, "city_lookups"), read_table(spark, folder, "city_files"), counts)
 
 
 def city_lookup_refreshing_job(spark: SparkSession, folder: str) -> DataFrame:

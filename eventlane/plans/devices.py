@@ -7,7 +7,7 @@ filtering and aggregating stay in Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -18,8 +18,10 @@ from eventlane.functions.text import DECIMAL_PATTERN
 from eventlane.sources.tables import read_table
 
 
-def _elements(messages: DataFrame) -> DataFrame:
+def _elements(messages: DataFrame, counts: Observation | str | None = None) -> DataFrame:
     p = messages.select("msg_id", "device", "time", parse_json_array("data").alias("_p"))
+    if counts is not None:
+        p = p.observe(counts, F.count_if(~F.col("_p.valid")).alias("invalid"))
     return p.where(F.col("_p.valid")).select(
         "msg_id", "device", "time", F.posexplode("_p.elements").alias("_pos", "_el"))
 
@@ -30,10 +32,11 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return p.where(~F.col("_p.valid")).select("msg_id", "data")
 
 
-def device_readings_flatten(messages: DataFrame) -> DataFrame:
+def device_readings_flatten(messages: DataFrame, counts: Observation | str | None = None) -> DataFrame:
     """One row per array element: the object's last key (document order) and
-    its value as text; empty objects and non-objects give nulls."""
-    e = _elements(messages)
+    its value as text; empty objects and non-objects give nulls.  ``counts``
+    observes the number of ``invalid`` messages as the result is computed."""
+    e = _elements(messages, counts)
     last = F.when(F.size("_el") > 0, F.element_at("_el", -1))
     return e.select("msg_id", (F.col("_pos") + 1).cast("int").alias("position"), "device", "time",
                     last["key"].alias("type"), last["value"].alias("value"))
@@ -83,8 +86,9 @@ def device_readings_udtf(spark: SparkSession, messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def device_readings_flatten_job(spark: SparkSession, folder: str) -> DataFrame:
-    return device_readings_flatten(read_table(spark, folder, "device_messages"))
+def device_readings_flatten_job(spark: SparkSession, folder: str,
+                                counts: Observation | str = "device_readings_flatten") -> DataFrame:
+    return device_readings_flatten(read_table(spark, folder, "device_messages"), counts)
 
 
 def device_readings_all_keys_job(spark: SparkSession, folder: str) -> DataFrame:

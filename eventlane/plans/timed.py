@@ -9,7 +9,7 @@ line malformed.  Watermarks move after every line (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.functions.text import MINUS_INT_PATTERN, split_spaces
@@ -44,8 +44,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "seq", "arrival_ts", "line", F.lit("head is not an integer").alias("reason"))
 
 
-def explode_timed_words(lines: DataFrame) -> DataFrame:
-    p = parse_timed_lines(lines).where(~F.col("malformed"))
+def explode_timed_words(lines: DataFrame, counts: Observation | str | None = None) -> DataFrame:
+    """One row per word of the valid lines.  ``counts`` observes the number of
+    ``malformed`` lines as the result is computed."""
+    p = parse_timed_lines(lines).select("seq", "ts", "words", "malformed")
+    if counts is not None:
+        p = p.observe(counts, F.count_if("malformed").alias("malformed"))
+    p = p.where(~F.col("malformed"))
     return p.select("seq", F.posexplode("words").alias("_pos", "word"), "ts") \
             .select("seq", (F.col("_pos") + 1).cast("int").alias("position"), "ts", "word")
 
@@ -176,8 +181,9 @@ def _lines(spark, folder):
     return read_table(spark, folder, "timed_lines")
 
 
-def explode_timed_words_job(spark: SparkSession, folder: str) -> DataFrame:
-    return explode_timed_words(_lines(spark, folder))
+def explode_timed_words_job(spark: SparkSession, folder: str,
+                            counts: Observation | str = "explode_timed_words") -> DataFrame:
+    return explode_timed_words(_lines(spark, folder), counts)
 
 
 def event_window_word_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlane.config import new_scratch_dir
 from eventlane.functions.time import MINUTE_US, from_micros, micros
 from eventlane.operators.dedup import one_row_per
 from eventlane.operators.windows import tumble_start
@@ -40,15 +41,14 @@ def passage_feed(messages: DataFrame, delimiter: str = ",") -> DataFrame:
     return clean_passages(parsed_passages(messages, delimiter))
 
 
-def labelled_lines(messages: DataFrame, label: str = "msg") -> DataFrame:
-    """``label> value`` per message offset."""
-    m = one_row_per(messages, "msg_offset")
-    return m.select("msg_offset", F.concat(F.lit(label + "> "), F.col("value")).alias("line"))
+def labelled(messages: DataFrame, label: str = "msg") -> DataFrame:
+    """``label> value`` of every row, with its offset."""
+    return messages.select("msg_offset", F.concat(F.lit(label + "> "), F.col("value")).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Text files written by the executors, one line per row."""
-    lines.select("line").write.option("lineSep", "\n").mode("errorifexists").text(path)
+def labelled_lines(messages: DataFrame, label: str = "msg") -> DataFrame:
+    """``label> value`` per message offset."""
+    return labelled(one_row_per(messages, "msg_offset"), label)
 
 
 def parsed_behavior(messages: DataFrame) -> DataFrame:
@@ -89,8 +89,13 @@ def labelled_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_lines(read_table(spark, folder, "passage_messages"))
 
 
-def behavior_topic_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    return behavior_table(spark, read_table(spark, folder, "behavior_messages"))
+def behavior_topic_table_job(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """The typed topic.  Malformed messages (log_offset, value, reason) are
+    written to the folder ``quarantine``, or to a new one of the job's own."""
+    messages = read_table(spark, folder, "behavior_messages")
+    bad = quarantined(parse_behavior_values(messages.select("log_offset", "value"), "value"), "log_offset")
+    one_row_per(bad, "log_offset").write.parquet(quarantine or new_scratch_dir(spark, "behavior_quarantine"))
+    return behavior_table(spark, messages)
 
 
 def behavior_window_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,14 +20,16 @@ from pyspark.sql import types as T
 
 from eventlane.functions.time import SECOND_US, format_utc, from_micros, micros
 from eventlane.operators.windows import tumble_start
-from eventlane.plans.topics import labelled_lines, parse_passage_values, PASSAGE_COLUMNS
+from eventlane.plans.topics import labelled, parse_passage_values, PASSAGE_COLUMNS
 from eventlane.plans.traffic import window_speed_extremes
 from eventlane.plans.words import STOP_WORD, tokens
 from eventlane.sources.tables import stream_table
 from eventlane.streaming.processors import ALERT_OUTPUT, AccelerationAlerts
 from eventlane.streaming.runner import StreamPaths, run_available, use_rocksdb_state
 from eventlane.streaming.sinks import (BatchTable, FileKeyValueStore, FileSearchIndex, NewestTable,
-                                      UpsertTable, write_documents, write_key_values)
+                                      UpsertTable, jdbc_upsert, shared_uri, stored_batches, write_documents,
+                                      write_key_values)
+
 
 def _dedup(stream: DataFrame, key: str) -> DataFrame:
     """Drop redelivered copies, however late they come.  Every id is remembered
@@ -79,9 +81,8 @@ def word_count_to_database(spark: SparkSession, lines: DataFrame, paths: StreamP
     With ``jdbc`` (url, table, staging, properties) each batch is merged into
     a relational table; without it the table is kept as files below
     ``paths``.  Totals, not deltas, are written, so replays change nothing.
+    Returns the content of the table that was written.
     """
-    from eventlane.streaming.sinks import jdbc_upsert
-
     table = UpsertTable(paths.table("wc"), ["word"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -92,15 +93,19 @@ def word_count_to_database(spark: SparkSession, lines: DataFrame, paths: StreamP
 
     run_available(_word_totals_stream(lines, None).writeStream.outputMode("update").foreachBatch(write),
                   paths.checkpoint)
+    if jdbc:
+        return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=jdbc.get("properties", {}))
     return table.read(spark, WORD_COUNT_SCHEMA)
 
 
 def word_count_to_key_value(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
-                            client_factory=None) -> DataFrame:
+                            client_factory=None) -> DataFrame | None:
     """Running totals stored as decimal text under each word's key, and the
     same totals printed as ``(word,count)`` lines to a second sink.  Returns
-    the store's content (key, value)."""
-    store_root = paths.table("key_value")
+    the content (key, value) of the store below ``paths``; a client of the
+    caller's own fills a store that only the caller can read, so nothing is
+    returned then."""
+    store_root = shared_uri(spark, paths.table("key_value"))
     printed = BatchTable(paths.table("printed"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -117,14 +122,15 @@ def word_count_to_key_value(spark: SparkSession, lines: DataFrame, paths: Stream
 
     run_available(_word_totals_stream(lines, None).writeStream.outputMode("update").foreachBatch(write),
                   paths.checkpoint)
-    return FileKeyValueStore.read(spark, store_root).select("key", "value")
+    return None if client_factory else FileKeyValueStore.read(spark, store_root).select("key", "value")
 
 
 def line_index_documents(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
-                         client_factory=None, bulk_size: int = 500) -> DataFrame:
+                         client_factory=None, bulk_size: int = 500) -> DataFrame | None:
     """Every line as a search document {message, ingest_ts} under the id
-    ``line_id``; a replayed batch overwrites the same documents."""
-    root = paths.table("index")
+    ``line_id``; a replayed batch overwrites the same documents.  Returns the
+    index below ``paths``, or nothing when the caller's own client is used."""
+    root = shared_uri(spark, paths.table("index"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         factory = client_factory or (lambda: FileSearchIndex(root, batch_id))
@@ -133,6 +139,8 @@ def line_index_documents(spark: SparkSession, lines: DataFrame, paths: StreamPat
         write_documents(docs, "doc_id", factory, bulk_size)
 
     run_available(lines.writeStream.foreachBatch(write), paths.checkpoint)
+    if client_factory:
+        return None
     docs = FileSearchIndex.read(spark, root)
     body = F.from_json("source", "message string, ingest_us bigint")
     return docs.select("doc_id", body["message"].alias("message"), from_micros(body["ingest_us"]).alias("ingest_ts"))
@@ -140,18 +148,25 @@ def line_index_documents(spark: SparkSession, lines: DataFrame, paths: StreamPat
 
 def word_index_insert(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> DataFrame:
     """Declare an index table (ts string, word string, plus line_id and
-    position to identify rows) and insert one row per token by position."""
-    name = f"word_index_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE TABLE {name} (ts STRING, word STRING, line_id BIGINT, position INT) "
-              f"USING parquet LOCATION '{paths.table('word_index')}'")
+    position to identify rows) and insert one row per token by position.  A
+    micro-batch fills its own partition, so a replay replaces its rows.  The
+    rows stay below ``paths``; the catalog keeps the table only for the run."""
+    name, table = f"word_index_{uuid.uuid4().hex[:8]}", BatchTable(paths.table("word_index"))
+    spark.sql(f"CREATE TABLE {name} (ts STRING, word STRING, line_id BIGINT, position INT, batch_id BIGINT) "
+              f"USING parquet PARTITIONED BY (batch_id) LOCATION '{table.path}'")
     rows = tokens(lines).select(format_utc(F.current_timestamp()).alias("ts"), "word", "line_id",
                                 F.col("position").cast("int"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.insertInto(name)
+        batch.createOrReplaceTempView(f"{name}_rows")
+        batch.sparkSession.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (batch_id = {batch_id}) "
+                               f"SELECT * FROM {name}_rows")
 
-    run_available(rows.writeStream.foreachBatch(write), paths.checkpoint)
-    return spark.table(name).select("line_id", "position", "ts", "word")
+    try:
+        run_available(rows.writeStream.foreachBatch(write), paths.checkpoint)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    return table.read(spark, rows.schema).select("line_id", "position", "ts", "word")
 
 
 # ---------------------------------------------------------------- message logs
@@ -191,7 +206,7 @@ def topic_lines_print(spark: SparkSession, messages: DataFrame, paths: StreamPat
                       label: str = "msg") -> DataFrame:
     """``label> value`` per message, written as text files by the executors
     (one folder per batch) and kept with its offset."""
-    lines = labelled_lines(_dedup(messages, "msg_offset"), label)
+    lines = labelled(_dedup(messages, "msg_offset"), label)
     table = BatchTable(paths.table("lines"))
     text_root = paths.table("text")
 
@@ -488,9 +503,8 @@ def city_lookup_refreshing_stream(spark: SparkSession, lookups: DataFrame, read_
     clock = {"loaded": None}
 
     def stored_before(batch_id: int):
-        try:
-            rows = spark.read.parquet(merged)
-        except Exception:  # nothing stored yet
+        rows = stored_batches(spark, merged)
+        if rows is None:
             return None
         latest = rows.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         return None if latest is None else rows.where(F.col("batch_id") == latest).drop("batch_id")

@@ -11,14 +11,35 @@ through clients whose connection settings come from the caller.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
+# Rows that a task holds before it writes them to its file.
+ROW_GROUP = 20_000
+
+
+def stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """What the micro-batches so far have written, or None before the first.
+    Any other failure to read is an error, never an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """The path together with the file system that Spark finds it on, so that a
+    task that opens it by other means writes to the same place."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 @dataclass(frozen=True)
@@ -31,12 +52,8 @@ class BatchTable:
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        try:
-            return spark.read.parquet(self.path).drop(BATCH)
-        except Exception as error:  # no batch written yet
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return spark.createDataFrame([], schema)
-            raise
+        rows = stored_batches(spark, self.path)
+        return spark.createDataFrame([], schema) if rows is None else rows.drop(BATCH)
 
 
 @dataclass(frozen=True)
@@ -56,12 +73,9 @@ class UpsertTable:
         BatchTable(self.path).write(batch, batch_id)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        try:
-            rows = spark.read.parquet(self.path)
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return spark.createDataFrame([], schema)
-            raise
+        rows = stored_batches(spark, self.path)
+        if rows is None:
+            return spark.createDataFrame([], schema)
         cols = [c for c in rows.columns if c != BATCH]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
         return latest.select("_row.*")
@@ -112,82 +126,93 @@ class SearchIndexClient:
         pass
 
 
-@dataclass
-class FileKeyValueStore(KeyValueClient):
-    """Key-value store kept as Parquet files on a shared file system.
+class TaskFile:
+    """One task's rows of text, written to a Parquet file as they come.
 
-    Each task writes one file named by batch and partition, so a replayed
-    batch overwrites its own files; readers take the newest value per key.
+    The file is named by batch and partition, so a replayed batch overwrites
+    it.  ``root`` names its file system (see ``shared_uri``).
     """
 
-    root: str
-    batch_id: int = 0
-    _pairs: list = field(default_factory=list)
+    def __init__(self, root: str, batch_id: int, columns: Sequence[str]):
+        self.root, self.batch_id, self.columns = root, batch_id, columns
+        self.held: list[tuple] = []
+        self.writer = None
+
+    def add(self, rows: Iterable[tuple]) -> None:
+        self.held.extend(rows)
+        if len(self.held) >= ROW_GROUP:
+            self._write()
+
+    def _write(self) -> None:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+        from pyspark import TaskContext
+
+        context = TaskContext.get()
+        part = context.partitionId() if context is not None else 0
+        schema = pa.schema([*((name, pa.string()) for name in self.columns), ("_part", pa.int32())])
+        if self.writer is None:
+            root = self.root.replace("s3a://", "s3://", 1)
+            if root.startswith("file:"):
+                root = "/" + root[len("file:"):].lstrip("/")
+            filesystem, base = fs.FileSystem.from_uri(root)
+            folder = f"{base}/{BATCH}={self.batch_id}"
+            filesystem.create_dir(folder, recursive=True)
+            self.writer = pq.ParquetWriter(f"{folder}/part-{part:05d}.parquet", schema, filesystem=filesystem)
+        columns = list(zip(*self.held, strict=True))
+        self.writer.write_table(pa.table([*columns, [part] * len(self.held)], schema=schema))
+        self.held = []
+
+    def close(self) -> None:
+        if self.held:
+            self._write()
+        if self.writer is not None:
+            self.writer.close()
+            self.writer = None
+
+
+class FileKeyValueStore(KeyValueClient):
+    """Key-value store kept as Parquet files on a shared file system; readers
+    take the newest value per key."""
+
+    def __init__(self, root: str, batch_id: int = 0):
+        self.file = TaskFile(root, batch_id, ["key", "value"])
 
     def set_many(self, pairs):
-        self._pairs.extend(pairs)
+        self.file.add(pairs)
 
     def close(self):
-        if self._pairs:
-            _write_task_file(self.root, self.batch_id, {"key": [k for k, _ in self._pairs],
-                                                        "value": [v for _, v in self._pairs]})
-        self._pairs = []
+        self.file.close()
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
-        try:
-            rows = spark.read.parquet(root)
-        except Exception:  # nothing stored yet
+        rows = stored_batches(spark, root)
+        if rows is None:
             return spark.createDataFrame([], "key string, value string")
         return newest_per_key(rows, ["key"], [BATCH, "_part"]).drop("_part")
 
 
-@dataclass
 class FileSearchIndex(SearchIndexClient):
     """Search index kept as Parquet files; documents are JSON text by id."""
 
-    root: str
-    batch_id: int = 0
-    _docs: list = field(default_factory=list)
+    def __init__(self, root: str, batch_id: int = 0):
+        self.file = TaskFile(root, batch_id, ["doc_id", "source"])
 
     def index_many(self, docs):
-        self._docs.extend(docs)
+        self.file.add((i, json.dumps(d, ensure_ascii=False, default=str)) for i, d in docs)
 
     def close(self):
-        if self._docs:
-            _write_task_file(self.root, self.batch_id, {"doc_id": [i for i, _ in self._docs],
-                                                        "source": [json.dumps(d, ensure_ascii=False, default=str)
-                                                                   for _, d in self._docs]})
-        self._docs = []
+        self.file.close()
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
-        try:
-            rows = spark.read.parquet(root)
-        except Exception:  # nothing indexed yet
+        rows = stored_batches(spark, root)
+        if rows is None:
             return spark.createDataFrame([], "doc_id string, source string")
         return newest_per_key(rows, ["doc_id"], [BATCH, "_part"]).drop("_part")
 
 
-def _write_task_file(root: str, batch_id: int, columns: dict) -> None:
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-    from pyarrow import fs
-    from pyspark import TaskContext
-
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx is not None else 0
-    n = len(next(iter(columns.values())))
-    table = pa.table({**{name: pa.array(values, type=pa.string()) for name, values in columns.items()},
-                      "_part": pa.array([part] * n, type=pa.int32())})
-    if root.startswith("file:"):
-        root = "/" + root[len("file:"):].lstrip("/")
-    filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
-    folder = f"{base}/{BATCH}={batch_id}"
-    filesystem.create_dir(folder, recursive=True)
-    pq.write_table(table, f"{folder}/part-{part:05d}.parquet", filesystem=filesystem)
-
-
 def write_key_values(batch: DataFrame, key: str, value: str,
                      client_factory: Callable[[], KeyValueClient], chunk: int = 1000) -> None:
     """SET key value for every row, one client per partition, in chunks.
@@ -237,21 +262,32 @@ def write_documents(batch: DataFrame, doc_id: str, client_factory: Callable[[],
 
 # ---------------------------------------------------------------- relational database and topics
 
+def upsert_statement(url: str, table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """SQL that moves staged rows into a table with a unique key, in the words
+    of the database that the JDBC URL names.  At least one column is no key."""
+    names, others = ", ".join(columns), [c for c in columns if c not in keys]
+    staged = f"SELECT {', '.join('s.' + c for c in columns)} FROM {staging} s"
+    kind = url.split(":")[1]
+    if kind in ("mysql", "mariadb"):
+        return (f"INSERT INTO {table} ({names}) {staged} "
+                f"ON DUPLICATE KEY UPDATE {', '.join(f'{c} = s.{c}' for c in others)}")
+    if kind == "postgresql":
+        return (f"INSERT INTO {table} ({names}) {staged} "
+                f"ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {', '.join(f'{c} = EXCLUDED.{c}' for c in others)}")
+    return (f"MERGE INTO {table} t USING {staging} s ON ({' AND '.join(f't.{k} = s.{k}' for k in keys)}) "
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in others)} "
+            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({', '.join('s.' + c for c in columns)})")
+
+
 def jdbc_upsert(batch: DataFrame, url: str, table: str, keys: Sequence[str], staging: str,
                 properties: dict) -> None:
     """Upsert a micro-batch into a relational table over JDBC.
 
     The batch (one row per key, full values) is written to a staging table by
-    the executors, then one ``MERGE`` statement updates matching rows and
-    inserts the rest.  Replays are harmless because values are totals.
+    the executors, then one statement updates matching rows and inserts the
+    rest.  Replays are harmless because values are totals.
     """
     batch.write.mode("overwrite").jdbc(url, staging, properties=properties)
-    cols = batch.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    merge = (f"MERGE INTO {table} t USING {staging} s ON ({on}) "
-             f"WHEN MATCHED THEN UPDATE SET {updates} "
-             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
     jvm = batch.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -259,7 +295,7 @@ def jdbc_upsert(batch: DataFrame, url: str, table: str, keys: Sequence[str], sta
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge)
+        stmt.executeUpdate(upsert_statement(url, table, staging, batch.columns, keys))
         stmt.close()
     finally:
         conn.close()

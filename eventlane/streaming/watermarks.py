@@ -22,7 +22,7 @@ from eventlane.operators.lateness import ON_TIME, REFIRE, SIDE, ascending_keep,
 from eventlane.operators.scan import Prefix, keyed_prefix
 from eventlane.plans.timed import parse_timed_lines
 from eventlane.streaming.runner import StreamPaths, run_available
-from eventlane.streaming.sinks import BATCH, BatchTable
+from eventlane.streaming.sinks import BATCH, BatchTable, stored_batches
 
 ARRIVAL = ["arrival_ts", "seq"]
 _MAX_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
@@ -36,11 +36,8 @@ class CarriedMax:
 
     def before(self, spark: SparkSession, batch_id: int) -> int | None:
         """The carried maximum after all batches before ``batch_id`` (a scalar)."""
-        try:
-            rows = spark.read.parquet(self.path)
-        except Exception:  # no batch has finished yet
-            return None
-        return rows.where(F.col(BATCH) < batch_id).agg(F.max("max_us")).first()[0]
+        rows = stored_batches(spark, self.path)
+        return None if rows is None else rows.where(F.col(BATCH) < batch_id).agg(F.max("max_us")).first()[0]
 
     def save(self, spark: SparkSession, batch_id: int, value: int | None) -> None:
         spark.createDataFrame([(value,)], _MAX_SCHEMA).coalesce(1).write.mode("overwrite") \
@@ -48,10 +45,10 @@ class CarriedMax:
 
 
 def _read_batches(spark: SparkSession, table: BatchTable, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(table.path)
-    except Exception:
+    rows = stored_batches(spark, table.path)
+    if rows is None:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(BATCH, T.IntegerType())]))
+    return rows
 
 
 def _with_carried_max(rows: DataFrame, ts: str, prev: int | None, bucket_us: int) -> DataFrame:

@@ -69,10 +69,14 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, the name of its set of shingles, MinHash bytes and band keys."""
+    """doc_id, the name of its set of shingles, MinHash bytes and band keys; the
+    doc_id alone for texts without words."""
     for part, texts in pieces(batches):
         grams, first = shingle_sets(texts)
-        own = np.flatnonzero(np.diff(first))
+        own, empty = np.flatnonzero(np.diff(first)), np.flatnonzero(np.diff(first) == 0)
+        if len(empty):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(empty)), pa.nulls(len(empty), pa.binary()), pa.nulls(len(empty), pa.binary()),
+                                              pa.nulls(len(empty), pa.list_(pa.int64()))], ["doc_id", "name", "values", "bands"])
         if not len(own):
             continue
         at = first[own]
@@ -187,18 +191,19 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document (doc_id, text) with a word.
+    """One row per document (doc_id, text).
 
     class_id is the smallest doc_id that a chain of similar documents leads to,
     text_id the smallest with the same shingles, and n_links the number of
     other documents that are similar to this one, copies included.  doc_id must
-    be a whole number; documents that are null or without words are left out.
+    be a whole number.  A text that is null or without words is like no other:
+    its document is a class of its own.
     """
     spark, folder = docs.sparkSession, new_scratch_dir(docs.sparkSession, "near_duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs.mapInArrow(_describe, "doc_id long, name binary, values binary, bands array<long>").write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
-    described.groupBy("name").agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies"), F.first("values").alias("values"), F.first("bands").alias("bands")).write.parquet(f"{folder}/classes")
+    described.filter("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies"), F.first("values").alias("values"), F.first("bands").alias("bands")).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
     buckets = classes.select("member", F.explode("bands").alias("group"))
@@ -213,8 +218,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     classes = classes.join(components(links.filter("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "member"), "member", "left").join(
         links.filter("b IS NULL").groupBy(F.col("a").alias("member")).agg(F.sum("n").alias("n")), "member", "left")
+    alone = described.filter("name IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("text_id"), F.lit(0).cast("long").alias("n_links"))
     return described.select("doc_id", "name").join(classes.select("name", "member", "component", "copies", "n"), "name").select(
-        "doc_id", F.coalesce("component", "member").alias("class_id"), F.col("member").alias("text_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "doc_id", F.coalesce("component", "member").alias("class_id"), F.col("member").alias("text_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")).unionAll(alone)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def test_near_duplicates(docs):
     sets = {k: {tuple(w[s : s + 5]) for s in range(max(1, len(w) - 4))} for k, t in enumerate(made_up_texts()) if (w := SPACED.findall(t or ""))}
     links = {k: {j for j in sets if j != k and 5 * len(sets[k] & sets[j]) >= 4 * len(sets[k] | sets[j])} for k in sets}
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
-    assert {k: r.n_links for k, r in got.items()} == {k: len(v) for k, v in links.items()}
+    assert {k: r.n_links for k, r in got.items()} == {k: len(links.get(k, ())) for k in range(docs.count())}
+    assert all(r.class_id == k for k, r in got.items() if k not in sets)
     assert got[9].class_id == got[10].class_id == 8 and got[7].class_id == 6
     kept = near_duplicates.keep_one_of_each(docs.unionAll(docs))
     assert sorted(r.doc_id for r in kept.collect()) == [k for k in range(docs.count()) if k not in got or got[k].class_id == k]

@@ -368,21 +368,18 @@ def channel_data_quality(raw_passages: DataFrame, glitch_kmh: int = 250, late_af
     than n_messages and n_copies are over distinct readings.
     """
     hour = floor_time("arrival_ts", HOUR_US)
-    per_msg = raw_passages.withColumn("hour_start", hour)
-    copies = per_msg.groupBy("channel_id", "hour_start").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.countDistinct("seq").alias("_distinct"))
-    r = distinct_readings(raw_passages).withColumn("hour_start", hour)
+    # one shuffle of the rows: copies meet by seq inside their channel and hour
+    r = raw_passages.groupBy("channel_id", hour.alias("hour_start"), "seq").agg(
+        F.count(F.lit(1)).alias("_n"), *(F.first(c).alias(c) for c in ("car_id", "event_ts", "speed", "arrival_ts")))
     late = micros("arrival_ts") - micros("event_ts") > late_after_s * SECOND_US
-    quality = r.groupBy("channel_id", "hour_start").agg(
+    return r.groupBy("channel_id", "hour_start").agg(
+        F.sum("_n").alias("n_messages"), (F.sum("_n") - F.count(F.lit(1))).alias("n_copies"),
         F.count(F.when(F.col("car_id").isNull(), 1)).alias("n_no_car"),
         F.count(F.when(F.col("event_ts").isNull(), 1)).alias("n_no_event_time"),
         F.count(F.when(F.col("speed").isNull(), 1)).alias("n_no_speed"),
         F.count(F.when(F.col("speed") == -1, 1)).alias("n_faults"),
         F.count(F.when(F.col("speed") > glitch_kmh, 1)).alias("n_glitches"),
         F.count(F.when(late, 1)).alias("n_late"))
-    return copies.join(quality, ["channel_id", "hour_start"]).select(
-        "channel_id", "hour_start", "n_messages", (F.col("n_messages") - F.col("_distinct")).alias("n_copies"),
-        "n_no_car", "n_no_event_time", "n_no_speed", "n_faults", "n_glitches", "n_late")
 
 
 # ---------------------------------------------------------------- redistribution

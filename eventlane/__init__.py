@@ -13,7 +13,7 @@ import sys as _sys
 
 from pyspark import cloudpickle as _cloudpickle
 
-# Python steps of the jobs (pandas UDFs, grouped-map and stateful processors)
+# Python steps of the jobs (pandas UDFs and grouped maps)
 # are shipped to executors by value, so executors need no installed copy of
 # this package.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])

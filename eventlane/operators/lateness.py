@@ -21,11 +21,13 @@ ON_TIME = "on_time"
 REFIRE = "refire"
 SIDE = "side"
 
+# One task sorts the rows of all keys that arrive in this time.
+ARRIVAL_BUCKET_US = 100_000
 
-def with_max_before(df: DataFrame, order: Sequence[str], ts: str, out: str,
-                    bucket_us: int = 10 * 1_000_000) -> DataFrame:
+
+def with_max_before(df: DataFrame, order: Sequence[str], ts: str, out: str) -> DataFrame:
     """Add ``out``: the largest non-null ``ts`` among rows strictly earlier in ``order``."""
-    return keyed_prefix(df, [], order, [Prefix(out, "max", ts, inclusive=False)], bucket_us=bucket_us)
+    return keyed_prefix(df, [], order, [Prefix(out, "max", ts, inclusive=False)], bucket_us=ARRIVAL_BUCKET_US)
 
 
 def lateness_status(max_before: Column, window_end: Column, delay_ms: int, lateness_ms: int) -> Column:

@@ -14,7 +14,9 @@ column is cut into fixed-width buckets:
    shuffled and sorted rows, so the rows cross the network once.
 
 The largest task holds one bucket of one key (its rate times the width), and
-the summary table grows with the time span, not with the data volume.
+the summary table grows with the time span, not with the data volume.  A scan
+without a key has a single summary for all rows; it is itself scanned in groups
+of buckets, so that its buckets can be narrow.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from eventlane.functions.time import micros
 
 BUCKET = "_scan_bucket"
 DEFAULT_BUCKET_US = 10 * 1_000_000
+# Buckets whose summaries are scanned together where there is no key.
+BUCKETS_PER_GROUP = 1000
 
 
 @dataclass(frozen=True)
@@ -93,6 +97,31 @@ def _bucketed(df: DataFrame, keys: list[str], time_col: str, bucket_us: int,
     return d
 
 
+def _before_buckets(totals: DataFrame, keys: list[str], prefixes: Sequence[Prefix]) -> DataFrame:
+    """Per (key, bucket), what the key's earlier buckets contribute: the scan
+    over the buckets' totals ``_b_*``, as ``_pre_*``."""
+    def scan(p: Prefix, column: str, frame) -> Column:
+        return _window_agg("sum" if p.kind == "count" else p.kind, F.col(column), frame)
+
+    if keys:
+        earlier = (Window.partitionBy(*_cols(keys)).orderBy(BUCKET)
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        return totals.select(*keys, BUCKET, *[scan(p, f"_b_{p.out}", earlier).alias(f"_pre_{p.out}") for p in prefixes])
+    group = F.floor(F.col(BUCKET) / F.lit(BUCKETS_PER_GROUP)).alias("_group")
+    inside = Window.partitionBy("_group").orderBy(BUCKET)
+    up_to = [inside.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0)]
+    totals = totals.select(BUCKET, group, *[F.col(f"_b_{p.out}") for p in prefixes]).select(
+        BUCKET, "_group", F.lead(F.lit(1)).over(inside).isNull().alias("_last_in_group"),
+        *[scan(p, f"_b_{p.out}", up_to[0]).alias(f"_in_{p.out}") for p in prefixes],
+        *[scan(p, f"_b_{p.out}", up_to[1]).alias(f"_g_{p.out}") for p in prefixes])
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = totals.where("_last_in_group").select(
+        "_group", *[scan(p, f"_g_{p.out}", earlier).alias(f"_pre_{p.out}") for p in prefixes])
+    return totals.join(groups, "_group").select(
+        BUCKET, *[_combine(p.kind, F.col(f"_pre_{p.out}"), F.col(f"_in_{p.out}")).alias(f"_pre_{p.out}")
+                  for p in prefixes])
+
+
 def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  prefixes: Sequence[Prefix], bucket_us: int = DEFAULT_BUCKET_US,
                  ties: str = "rows", distinct_on: str | None = None) -> DataFrame:
@@ -121,13 +150,7 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d = d.withColumn("_last_in_bucket", F.lead(F.lit(1)).over(inner).isNull())
     # 2. one summary row per bucket (its last row, read from the same sorted
     #    partitions) and the exclusive scan over the key's earlier buckets
-    summary = d.where("_last_in_bucket")
-    outer = (Window.partitionBy(*_cols(keys)).orderBy(F.col(BUCKET))
-             .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(
-        *keys, BUCKET,
-        *[_window_agg("sum" if p.kind == "count" else p.kind, F.col(f"_b_{p.out}"), outer)
-          .alias(f"_pre_{p.out}") for p in prefixes])
+    summary = _before_buckets(d.where("_last_in_bucket"), keys, prefixes)
     # 3. combine
     out = d.join(summary, [*keys, BUCKET], "left")
     for p in prefixes:

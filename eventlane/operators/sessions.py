@@ -75,6 +75,27 @@ def with_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
                   .drop(_B, _SUB, "_sess_us", "_sess_new", "_bounds"))
 
 
+def with_global_sessions(df: DataFrame, ts: str, gap_us: int, cell_us: int = 1_000_000) -> DataFrame:
+    """``with_sessions`` for rows that have no key.
+
+    Time is cut into cells no wider than the gap.  The rows of a cell then
+    belong to one session, so its first and last time are all that matters:
+    no task sorts rows, and the scan over cells grows with the time span only.
+    """
+    if cell_us > gap_us:
+        raise ValueError("a cell must not be wider than the gap")
+    rows = df.where(F.col(ts).isNotNull()).withColumn(_B, F.floor(micros(ts) / F.lit(cell_us)).cast("bigint"))
+    cells = rows.groupBy(_B).agg(F.min(micros(ts)).alias("_first"), F.max(micros(ts)).alias("_last"))
+    onwards, back = Window.orderBy(_B), Window.orderBy(F.col(_B).desc())
+    joined_before = F.col("_first") - F.lag("_last").over(onwards) <= gap_us
+    joined_after = F.lead("_first").over(onwards) - F.col("_last") <= gap_us
+    cells = cells.select(_B, F.when(~F.coalesce(joined_before, F.lit(False)), F.col("_first")).alias("_start"),
+                         F.when(~F.coalesce(joined_after, F.lit(False)), F.col("_last")).alias("_end"))
+    cells = cells.select(_B, from_micros(F.last("_start", ignorenulls=True).over(onwards)).alias("session_start"),
+                         from_micros(F.last("_end", ignorenulls=True).over(back) + gap_us).alias("session_end"))
+    return rows.join(cells, _B).drop(_B)
+
+
 def session_totals(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
                    bucket_us: int = 60 * 1_000_000) -> DataFrame:
     """One row per key and session: session_start, session_end, rowtime

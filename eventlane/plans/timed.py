@@ -17,7 +17,7 @@ from eventlane.functions.time import SECOND_US, from_micros, micros
 from eventlane.operators.lateness import (REFIRE, SIDE, ON_TIME, ascending_keep, lateness_status,
                                           with_max_before)
 from eventlane.operators.scan import Prefix, keyed_prefix
-from eventlane.operators.sessions import session_totals, with_sessions
+from eventlane.operators.sessions import session_totals, with_global_sessions, with_sessions
 from eventlane.operators.windows import tumble_start
 from eventlane.sources.tables import read_table
 
@@ -55,20 +55,19 @@ def explode_timed_words(lines: DataFrame, counts: Observation | str | None = Non
             .select("seq", (F.col("_pos") + 1).cast("int").alias("position"), "ts", "word")
 
 
-def _valid_with_max_before(lines: DataFrame, bucket_us: int) -> DataFrame:
+def _valid_with_max_before(lines: DataFrame) -> DataFrame:
     p = parse_timed_lines(lines).where(~F.col("malformed")).select("seq", "arrival_ts", "ts", "words")
-    return with_max_before(p, ARRIVAL, "ts", "_m", bucket_us=bucket_us)
+    return with_max_before(p, ARRIVAL, "ts", "_m")
 
 
 def _window_end(start: Column, size_us: int) -> Column:
     return from_micros(micros(start) + size_us)
 
 
-def event_window_word_count(lines: DataFrame, size_us: int = 3 * SECOND_US,
-                            bucket_us: int = 10 * SECOND_US) -> DataFrame:
+def event_window_word_count(lines: DataFrame, size_us: int = 3 * SECOND_US) -> DataFrame:
     """Tumbling event-time counts under an ascending watermark: a line's words
     are dropped once an earlier line reached the end of their window."""
-    p = _valid_with_max_before(lines, bucket_us)
+    p = _valid_with_max_before(lines)
     p = p.withColumn("window_start", tumble_start("ts", size_us)) \
          .withColumn("window_end", _window_end(F.col("window_start"), size_us))
     p = p.where(ascending_keep(F.col("_m"), F.col("window_end")))
@@ -76,11 +75,11 @@ def event_window_word_count(lines: DataFrame, size_us: int = 3 * SECOND_US,
              .groupBy("word", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n")))
 
 
-def custom_watermark_word_count(lines: DataFrame, size_us: int = 10 * SECOND_US, delay_ms: int = 3000,
-                                bucket_us: int = 10 * SECOND_US) -> DataFrame:
+def custom_watermark_word_count(lines: DataFrame, size_us: int = 10 * SECOND_US,
+                                delay_ms: int = 3000) -> DataFrame:
     """Tumbling counts under a hand-written watermark ``max(0, largest ts) -
     delay`` that starts from zero; words whose window already fired are dropped."""
-    p = _valid_with_max_before(lines, bucket_us)
+    p = _valid_with_max_before(lines)
     m_ms = F.greatest(F.coalesce(F.floor(micros("_m") / 1000), F.lit(0)), F.lit(0))
     wm_ms = m_ms - delay_ms
     p = p.withColumn("window_start", tumble_start("ts", size_us)) \
@@ -91,9 +90,9 @@ def custom_watermark_word_count(lines: DataFrame, size_us: int = 10 * SECOND_US,
 
 
 def classified_words(lines: DataFrame, size_us: int = 10 * SECOND_US, delay_ms: int = 3000,
-                     lateness_ms: int = 3000, bucket_us: int = 10 * SECOND_US) -> DataFrame:
+                     lateness_ms: int = 3000) -> DataFrame:
     """Every word of a valid line with its window and lateness status."""
-    p = _valid_with_max_before(lines, bucket_us)
+    p = _valid_with_max_before(lines)
     p = p.withColumn("window_start", tumble_start("ts", size_us)) \
          .withColumn("window_end", _window_end(F.col("window_start"), size_us))
     p = p.withColumn("status", lateness_status(F.col("_m"), F.col("window_end"), delay_ms, lateness_ms))
@@ -105,7 +104,7 @@ def classified_words(lines: DataFrame, size_us: int = 10 * SECOND_US, delay_ms:
 def late_refire_word_count(lines: DataFrame, bucket_us: int = 10 * SECOND_US, **window) -> DataFrame:
     """First firing (emission 0, on-time words) and one corrected count per
     refiring late word (emission k), per word and window."""
-    c = classified_words(lines, bucket_us=bucket_us, **window)
+    c = classified_words(lines, **window)
     keys = ["word", "window_start", "window_end"]
     on_time = c.where(F.col("status") == ON_TIME).groupBy(*keys).agg(F.count(F.lit(1)).alias("_on"))
     refires = c.where(F.col("status") == REFIRE).select(*keys, "arrival_ts", "seq", "position")
@@ -119,9 +118,9 @@ def late_refire_word_count(lines: DataFrame, bucket_us: int = 10 * SECOND_US, **
                                            F.col("count").cast("bigint").alias("count"))
 
 
-def late_side_output(lines: DataFrame, bucket_us: int = 10 * SECOND_US, **window) -> DataFrame:
+def late_side_output(lines: DataFrame, **window) -> DataFrame:
     """Words too late even for the allowed lateness, as their own output."""
-    c = classified_words(lines, bucket_us=bucket_us, **window)
+    c = classified_words(lines, **window)
     return c.where(F.col("status") == SIDE).select("seq", "position", "word", "ts", "window_start")
 
 
@@ -169,9 +168,9 @@ def session_word_rows_event(lines: DataFrame, gap_us: int = 10 * SECOND_US,
 
 
 def session_global_rows(lines: DataFrame, gap_us: int = 10 * SECOND_US,
-                        bucket_us: int = 60 * SECOND_US) -> DataFrame:
+                        bucket_us: int = SECOND_US) -> DataFrame:
     """Every line with the bounds of its global arrival-time session."""
-    s = with_sessions(lines.select("seq", "line", "arrival_ts"), [], "arrival_ts", gap_us, bucket_us)
+    s = with_global_sessions(lines.select("seq", "line", "arrival_ts"), "arrival_ts", gap_us, bucket_us)
     return s.select("seq", "line", "session_start", "session_end")
 
 

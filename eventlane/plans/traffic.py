@@ -57,6 +57,11 @@ def _alerts_with_channel(passages: DataFrame, threshold: int, bucket_us: int) ->
     r = _not_null(passages, "car_id", "speed").select("seq", "car_id", "arrival_ts", "speed", "channel_id")
     r = keyed_prefix(r, ["car_id"], ARRIVAL, [Prefix("previous_speed", "last", "speed", inclusive=False)],
                      bucket_us=bucket_us, distinct_on="seq")
+    return with_alerts(r, threshold)
+
+
+def with_alerts(r: DataFrame, threshold: int) -> DataFrame:
+    """Add ``alert`` and ``message`` to readings that carry their previous speed."""
     alert = (F.col("previous_speed").isNotNull() & (F.col("previous_speed") != 0)
              & (F.col("speed") - F.col("previous_speed") > threshold))
     message = F.when(alert, F.concat(F.lit("over speed: CarInfo("), F.col("car_id"), F.lit(","),
@@ -249,8 +254,7 @@ def distinct_cars_per_channel_approx(passages: DataFrame, rsd: float = 0.015) ->
     with the exact number of readings.
 
     ``rsd=0.015`` selects 2^13 registers (standard error about 1.15%), so a 5%
-    error is over four standard errors away; small counts are nearly exact
-    through the sketch's sparse mode.  The sketch is a fixed-size partial
+    error is over four standard errors away.  The sketch is a fixed-size partial
     aggregate, so a busy channel costs no more memory than a quiet one.
     """
     r = _not_null(passages, "event_ts", "car_id").withColumn("hour_start", floor_time("event_ts", HOUR_US))
@@ -323,11 +327,11 @@ def passage_messages_text(passages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- lateness
 
 def late_passage_classification(passages: DataFrame, size_us: int = 10 * SECOND_US, delay_ms: int = 3000,
-                                lateness_ms: int = 3000, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
+                                lateness_ms: int = 3000) -> DataFrame:
     """on_time / refire / side per reading for tumbling event-time windows,
     with a watermark that advances after every reading in arrival order."""
     r = _not_null(passages, "event_ts").select("seq", "car_id", "arrival_ts", "event_ts")
-    r = with_max_before(r, ARRIVAL, "event_ts", "_m", bucket_us=bucket_us)
+    r = with_max_before(r, ARRIVAL, "event_ts", "_m")
     r = r.withColumn("window_start", tumble_start("event_ts", size_us))
     end = from_micros(micros("window_start") + size_us)
     return r.select("seq", "car_id", "event_ts", "window_start",
@@ -335,13 +339,13 @@ def late_passage_classification(passages: DataFrame, size_us: int = 10 * SECOND_
 
 
 def sliding_mean_speed_watermarked(passages: DataFrame, size_us: int = 10 * SECOND_US,
-                                   slide_us: int = 5 * SECOND_US, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
+                                   slide_us: int = 5 * SECOND_US) -> DataFrame:
     """The sliding integer mean under an ascending watermark: a reading counts
     in a window only while no earlier-arriving reading (of any car) has
     reached that window's end.  This is the exact, batch-independent result of
     running the job on the passage stream."""
     timed = _not_null(passages, "event_ts").select("seq", "car_id", "arrival_ts", "event_ts", "speed")
-    timed = with_max_before(timed, ARRIVAL, "event_ts", "_m", bucket_us=bucket_us)
+    timed = with_max_before(timed, ARRIVAL, "event_ts", "_m")
     r = _not_null(timed, "car_id", "speed")
     per_window = size_us // slide_us
     last_start = F.floor(micros("event_ts") / F.lit(slide_us)).cast("bigint") * slide_us

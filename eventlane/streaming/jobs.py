@@ -18,16 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlane.functions.time import SECOND_US, format_utc, from_micros, micros
-from eventlane.operators.windows import tumble_start
+from eventlane.functions.time import MINUTE_US, format_utc, from_micros, micros
+from eventlane.operators.scan import Prefix, keyed_prefix
 from eventlane.plans.topics import labelled, parse_passage_values, PASSAGE_COLUMNS
-from eventlane.plans.traffic import window_speed_extremes
+from eventlane.plans.traffic import ARRIVAL, with_alerts
 from eventlane.plans.words import STOP_WORD, tokens
 from eventlane.sources.tables import stream_table
-from eventlane.streaming.processors import ALERT_OUTPUT, AccelerationAlerts
 from eventlane.streaming.runner import StreamPaths, run_available, use_rocksdb_state
 from eventlane.streaming.sinks import (BatchTable, FileKeyValueStore, FileSearchIndex, NewestTable,
-                                      UpsertTable, jdbc_upsert, shared_uri, stored_batches, write_documents,
+                                      UpsertTable, jdbc_upsert, newest_per_key, shared_uri, stored_batches, write_documents,
                                       write_key_values)
 
 
@@ -257,88 +256,75 @@ def car_latest_position_upsert(spark: SparkSession, passages: DataFrame, paths:
     return table.read(spark, r.schema).select("car_id", "seq", "channel_id", "event_ts", "speed")
 
 
+ALERTS = "seq bigint, car_id string, speed bigint, previous_speed bigint, message string"
+
+
 def acceleration_alerts_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths,
                                threshold: int = 30) -> DataFrame:
-    """Alerts from per-car value state (the last reading), appended to an
-    append-only table; the state survives stop and restart."""
-    use_rocksdb_state(spark)
-    r = passages.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull()) \
-                .select("car_id", F.unix_micros("arrival_ts").alias("arrival_us"), "seq", "speed")
-    alerts = r.groupBy("car_id").transformWithStateInPandas(
-        AccelerationAlerts(threshold), outputStructType=ALERT_OUTPUT, outputMode="Append", timeMode="None")
+    """Alerts against each car's previous reading, which may have come in an
+    earlier batch or run.
+
+    Each car's last reading is a row of a keyed table below ``paths``.  Inside
+    a batch the bucketed scan finds the previous reading, so a busy car is
+    spread over many tasks.  A reading that isn't newer than its car's last
+    one is a redelivered copy.
+    """
+    last = NewestTable(paths.table("last_readings"), ["car_id"], ARRIVAL)
     table = BatchTable(paths.table("alerts"))
-    run_available(alerts.writeStream.outputMode("append").foreachBatch(table.write), paths.checkpoint)
-    return table.read(spark, ALERT_OUTPUT)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull()).select("car_id", *ARRIVAL, "speed")
+        known = last.read(spark, rows.schema, before=batch_id).select(
+            "car_id", F.struct(*ARRIVAL).alias("_last"), F.col("speed").alias("_last_speed"))
+        new = rows.join(known, "car_id", "left").where(
+            F.col("_last").isNull() | (F.struct(*ARRIVAL) > F.col("_last"))).drop("_last").persist()
+        try:
+            r = keyed_prefix(new, ["car_id"], ARRIVAL, [Prefix("previous_speed", "last", "speed", inclusive=False)],
+                             distinct_on="seq")
+            r = with_alerts(r.withColumn("previous_speed", F.coalesce("previous_speed", "_last_speed")), threshold)
+            table.write(r.where("alert").select("seq", "car_id", "speed", "previous_speed", "message"), batch_id)
+            last.write(newest_per_key(new.select(*rows.columns), ["car_id"], ARRIVAL), batch_id)
+        finally:
+            new.unpersist()
+
+    run_available(passages.writeStream.foreachBatch(write), paths.checkpoint)
+    return table.read(spark, ALERTS)
 
 
 def car_trajectory_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths,
-                          bucket_us: int = 3600 * SECOND_US) -> DataFrame:
-    """Each car's readings kept as list state in checkpointed aggregation
-    state, split by event-time hour so no single list holds a whole busy car.
+                          bucket_us: int = 10 * MINUTE_US) -> DataFrame:
+    """The path of each car, published to a table keyed by car when a run ends.
 
-    Every batch re-emits the path piece of each (car, hour) it touched; pieces
-    are upserted by (car, hour), and the published path of a car is its
-    pieces in time order.  Copies of a reading are dropped before the state.
+    Every batch appends one piece per car and ``bucket_us`` of event time, so
+    no list grows with a car's history and nothing stored is written again;
+    pieces are put in order when the paths are published.  Ids of seen
+    readings live in checkpointed state.
     """
     r = _dedup(passages, "seq").where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
-    r = r.withColumn("bucket", F.floor(micros("event_ts") / F.lit(bucket_us)).cast("bigint"))
-    lists = r.groupBy("car_id", "bucket").agg(
-        F.collect_list(F.struct("event_ts", "arrival_ts", "seq", "channel_id")).alias("_readings"))
-    table = UpsertTable(paths.table("pieces"), ["car_id", "bucket"])
+    pieces, published = BatchTable(paths.table("pieces")), UpsertTable(paths.table("paths"), ["car_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ordered = F.array_sort("_readings")
-        table.write(batch.select(
-            "car_id", "bucket",
-            F.array_join(F.transform(ordered, lambda x: F.concat(x["channel_id"], F.lit("\t"))), "").alias("piece"),
-            F.size("_readings").cast("bigint").alias("n_readings")), batch_id)
+        bucket = F.floor(micros("event_ts") / F.lit(bucket_us)).cast("bigint").alias("bucket")
+        pieces.write(batch.groupBy("car_id", bucket).agg(
+            F.collect_list(F.struct("event_ts", "arrival_ts", "seq", "channel_id")).alias("readings")), batch_id)
 
-    run_available(lists.writeStream.outputMode("update").foreachBatch(write), paths.checkpoint)
-    schema = T.StructType([T.StructField("car_id", T.StringType()), T.StructField("bucket", T.LongType()),
-                           T.StructField("piece", T.StringType()), T.StructField("n_readings", T.LongType())])
-    return published_paths(table.read(spark, schema))
+    run_available(r.writeStream.foreachBatch(write), paths.checkpoint)
+    stored = stored_batches(spark, pieces.path)
+    latest = None if stored is None else stored.agg(F.max("batch_id")).first()[0]
+    if latest is not None:
+        published.write(published_paths(stored), latest)
+    return published.read(spark, "car_id string, path string, n_readings bigint")
 
 
 def published_paths(pieces: DataFrame) -> DataFrame:
     """The current path per car from its stored pieces, in time order."""
-    return pieces.groupBy("car_id").agg(
+    parts = pieces.groupBy("car_id", "bucket").agg(F.array_sort(F.flatten(F.collect_list("readings"))).alias("_r")).select(
+        "car_id", "bucket", F.size("_r").alias("_n"),
+        F.array_join(F.transform("_r", lambda x: F.concat(x["channel_id"], F.lit("\t"))), "").alias("piece"))
+    return parts.groupBy("car_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "piece"))), lambda x: x["piece"]),
                      "").alias("path"),
-        F.sum("n_readings").cast("bigint").alias("n_readings"))
-
-
-# ---------------------------------------------------------------- windows on processing time
-
-def window_speed_extremes_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths,
-                                 size: str = "10 seconds") -> DataFrame:
-    """Slowest and fastest car per processing-time window, appended once when
-    the watermark on arrival time closes the window.  When the input ends,
-    the windows still open are closed and appended too."""
-    r = _dedup(passages.withWatermark("arrival_ts", "1 hour"), "seq").where(F.col("speed").isNotNull())
-    order = F.struct("speed", "arrival_ts", "seq")
-    windows = (r.groupBy(F.window("arrival_ts", size).alias("w"))
-                .agg(F.count(F.lit(1)).alias("n_readings"),
-                     F.min_by("car_id", order).alias("slowest_car"), F.min("speed").alias("slowest_speed"),
-                     F.max_by("car_id", order).alias("fastest_car"), F.max("speed").alias("fastest_speed"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "n_readings", "slowest_car", "slowest_speed", "fastest_car", "fastest_speed"))
-    table = BatchTable(paths.table("windows"))
-    run_available(windows.writeStream.outputMode("append").foreachBatch(table.write), paths.checkpoint)
-    return table.read(spark, windows.schema)
-
-
-def close_open_windows(emitted: DataFrame, source: DataFrame, size_us: int = 10 * SECOND_US) -> DataFrame:
-    """End of input: compute the windows the stream has not closed yet from the
-    rows of those windows only, and add them to what was emitted.
-
-    Windows close in time order, so every open window starts at or after the
-    end of the last closed one; the source is cut there by a pushed-down
-    filter before the remaining windows are computed."""
-    last_end = emitted.agg(F.max("window_end")).first()[0]
-    rows = source if last_end is None else source.where(F.col("arrival_ts") >= F.lit(last_end))
-    done = emitted.select(F.col("window_start").alias("_ws"))
-    rows = rows.withColumn("_ws", tumble_start("arrival_ts", size_us)).join(done, "_ws", "left_anti").drop("_ws")
-    return emitted.unionByName(window_speed_extremes(rows, size_us))
+        F.sum("_n").cast("bigint").alias("n_readings"))
 
 
 # ---------------------------------------------------------------- one pass over a folder of tables
@@ -413,11 +399,10 @@ def car_trajectory_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_speed_extremes_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    from eventlane.plans.traffic import readings
+    from eventlane.streaming.watermarks import window_speed_extremes_stream
 
     passages, paths = _run(spark, folder, "car_passages", "window_speed_extremes_stream")
-    emitted = window_speed_extremes_stream(spark, passages, paths)
-    return close_open_windows(emitted, readings(spark, folder).where(F.col("speed").isNotNull()))
+    return window_speed_extremes_stream(spark, passages, paths)
 
 
 # ---------------------------------------------------------------- publishing to a topic

@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
+# An id that no batch reaches.
+NEVER = 2**62
 # Rows that a task holds before it writes them to its file.
 ROW_GROUP = 20_000
+# Batches after which a keyed table's whole content is stored again.
+SNAPSHOT_EVERY = 20
 
 
 def stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
@@ -57,44 +61,57 @@ class BatchTable:
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A keyed table: each micro-batch upserts rows by ``keys``.
+class NewestTable:
+    """A keyed table where a row replaces the stored one only when it is newer
+    by ``order``; an older or replayed row never wins.
 
-    A batch holds at most one row per key and stores full values (totals, not
-    deltas), so replaying a batch leaves the content unchanged.  The content
-    is the row of the latest batch per key; keys absent from later batches
-    keep their earlier row.
+    Every SNAPSHOT_EVERY batches the content is stored as a whole; a reader
+    takes the latest such snapshot and the batches after it, so that reading
+    doesn't slow down with the number of past batches.
     """
 
     path: str
     keys: Sequence[str]
+    order: Sequence[str]
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         BatchTable(self.path).write(batch, batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            content = self._content(batch.sparkSession, batch_id, batch_id - 1)
+            BatchTable(self._snapshots).write(content, batch_id)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        rows = stored_batches(spark, self.path)
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _content(self, spark: SparkSession, last_batch: int, last_snapshot: int) -> DataFrame | None:
+        rows, snapshots = stored_batches(spark, self.path), stored_batches(spark, self._snapshots)
         if rows is None:
-            return spark.createDataFrame([], schema)
-        cols = [c for c in rows.columns if c != BATCH]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
-        return latest.select("_row.*")
+            return None
+        rows = rows.where(F.col(BATCH) <= last_batch)
+        if snapshots is not None:
+            latest = snapshots.where(F.col(BATCH) <= last_snapshot).agg(F.max(BATCH)).first()[0]
+            if latest is not None:
+                rows = rows.where(F.col(BATCH) > latest).unionByName(snapshots.where(F.col(BATCH) == latest))
+        return newest_per_key(rows, self.keys, self.order)
 
+    def read(self, spark: SparkSession, schema: StructType, before: int = NEVER) -> DataFrame:
+        """The content, or what it was ``before`` a batch."""
+        content = self._content(spark, before - 1, before - 1)
+        return spark.createDataFrame([], schema) if content is None else content
 
-@dataclass(frozen=True)
-class NewestTable:
-    """A keyed table where a row replaces the stored one only when it is newer
-    by ``order``; an older or replayed row never wins."""
 
-    path: str
-    keys: Sequence[str]
-    order: Sequence[str]
+class UpsertTable(NewestTable):
+    """A keyed table: each micro-batch upserts rows by ``keys``.
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        BatchTable(self.path).write(batch, batch_id)
+    A batch holds at most one row per key and stores full values (totals, not
+    deltas), so replaying a batch leaves the content unchanged.  The content
+    is the row of the latest batch per key; keys absent from later batches
+    keep their earlier row.
+    """
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return newest_per_key(BatchTable(self.path).read(spark, schema), self.keys, self.order)
+    def __init__(self, path: str, keys: Sequence[str]):
+        super().__init__(path, keys, [BATCH])
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

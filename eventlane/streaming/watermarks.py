@@ -22,7 +22,7 @@ from eventlane.operators.lateness import ON_TIME, REFIRE, SIDE, ascending_keep,
 from eventlane.operators.scan import Prefix, keyed_prefix
 from eventlane.plans.timed import parse_timed_lines
 from eventlane.streaming.runner import StreamPaths, run_available
-from eventlane.streaming.sinks import BATCH, BatchTable, stored_batches
+from eventlane.streaming.sinks import BATCH, NEVER, BatchTable, UpsertTable, stored_batches
 
 ARRIVAL = ["arrival_ts", "seq"]
 _MAX_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
@@ -34,7 +34,7 @@ class CarriedMax:
 
     path: str
 
-    def before(self, spark: SparkSession, batch_id: int) -> int | None:
+    def before(self, spark: SparkSession, batch_id: int = NEVER) -> int | None:
         """The carried maximum after all batches before ``batch_id`` (a scalar)."""
         rows = stored_batches(spark, self.path)
         return None if rows is None else rows.where(F.col(BATCH) < batch_id).agg(F.max("max_us")).first()[0]
@@ -51,8 +51,8 @@ def _read_batches(spark: SparkSession, table: BatchTable, schema: T.StructType)
     return rows
 
 
-def _with_carried_max(rows: DataFrame, ts: str, prev: int | None, bucket_us: int) -> DataFrame:
-    rows = with_max_before(rows, ARRIVAL, ts, "_m", bucket_us=bucket_us)
+def _with_carried_max(rows: DataFrame, ts: str, prev: int | None) -> DataFrame:
+    rows = with_max_before(rows, ARRIVAL, ts, "_m")
     if prev is not None:
         rows = rows.withColumn("_m", F.greatest(F.col("_m"), from_micros(F.lit(prev))))
     return rows
@@ -79,8 +79,7 @@ def _means(partials: DataFrame, size_us: int) -> DataFrame:
 
 
 def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths,
-                              size_us: int = 10 * SECOND_US, slide_us: int = 5 * SECOND_US,
-                              bucket_us: int = 10 * SECOND_US) -> DataFrame:
+                              size_us: int = 10 * SECOND_US, slide_us: int = 5 * SECOND_US) -> DataFrame:
     """Sliding integer mean per car under an ascending event-time watermark.
 
     A reading counts in a window while no earlier-arriving reading has
@@ -100,7 +99,7 @@ def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: S
         try:
             prev = carried.before(spark, batch_id)
             timed = batch.where(F.col("event_ts").isNotNull()).select("seq", "car_id", "arrival_ts", "event_ts", "speed")
-            r = _with_carried_max(timed, "event_ts", prev, bucket_us)
+            r = _with_carried_max(timed, "event_ts", prev)
             r = r.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
             last_start = F.floor(micros("event_ts") / F.lit(slide_us)).cast("bigint") * slide_us
             r = (r.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))))
@@ -130,9 +129,70 @@ def current_sliding_means(spark: SparkSession, paths: StreamPaths, size_us: int
     schema = _means(spark.createDataFrame([], _PARTIAL_MEANS), size_us).schema
     emitted = BatchTable(paths.table("windows")).read(spark, schema)
     partials = _read_batches(spark, BatchTable(paths.table("partials")), _PARTIAL_MEANS).drop(BATCH)
-    pending = _means(partials, size_us).join(emitted.select("car_id", "window_start"),
-                                             ["car_id", "window_start"], "left_anti")
-    return emitted.unionByName(pending)
+    latest = CarriedMax(paths.table("max_event")).before(spark)
+    if latest is not None:
+        partials = partials.where(F.col("_ws") > latest - size_us)
+    return emitted.unionByName(_means(partials, size_us))
+
+
+# ---------------------------------------------------------------- extremes on processing time
+
+def _extremes(partials: DataFrame, size_us: int) -> DataFrame:
+    g = partials.groupBy("_ws").agg(F.sum("_n").alias("n_readings"), F.min("_slow").alias("_slow"),
+                                    F.max("_fast").alias("_fast"))
+    return g.select(from_micros(F.col("_ws")).alias("window_start"), from_micros(F.col("_ws") + size_us).alias("window_end"),
+                    "n_readings", F.col("_slow.car_id").alias("slowest_car"), F.col("_slow.speed").alias("slowest_speed"),
+                    F.col("_fast.car_id").alias("fastest_car"), F.col("_fast.speed").alias("fastest_speed"))
+
+
+def window_speed_extremes_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths,
+                                 size_us: int = 10 * SECOND_US) -> DataFrame:
+    """Slowest and fastest car per processing-time window.
+
+    A window is written once, in the batch whose arrivals pass its end.  A
+    reading that is read only after that (files out of order) isn't lost: its
+    window is written again and replaces the first result.  Returns the closed
+    windows and those that are open when the input ends.
+    """
+    from eventlane.streaming.jobs import _dedup
+
+    carried, partials = CarriedMax(paths.table("max_arrival")), BatchTable(paths.table("partials"))
+    closed = UpsertTable(paths.table("windows"), ["window_start"])
+    reading = F.struct("speed", "arrival_ts", "seq", "car_id")
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        start = F.floor(micros("arrival_ts") / F.lit(size_us)).cast("bigint") * size_us
+        return rows.where(F.col("speed").isNotNull()).groupBy(start.alias("_ws")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min(reading).alias("_slow"), F.max(reading).alias("_fast"),
+            F.max(micros("arrival_ts")).alias("_us"))
+
+    schema = per_window(passages).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partials.write(per_window(batch), batch_id)
+        stored = _read_batches(spark, partials, schema).where(F.col(BATCH) <= batch_id)
+        own = stored.where(F.col(BATCH) == batch_id)
+        first, latest = own.agg(F.min("_ws"), F.max("_us")).first()
+        prev = carried.before(spark, batch_id)
+        if latest is None:
+            carried.save(spark, batch_id, prev)
+            return
+        now = latest if prev is None else max(prev, latest)
+        carried.save(spark, batch_id, now)
+        due = stored.where(F.col("_ws").between(first if prev is None else min(first, prev - size_us), now - size_us))
+        if prev is not None and first + size_us <= prev:  # some closed windows have changed
+            changed = own.where(F.col("_ws") + size_us <= prev).select("_ws")
+            due = due.where(F.col("_ws") + size_us > prev).unionByName(due.join(changed, "_ws", "left_semi"))
+        elif prev is not None:
+            due = due.where(F.col("_ws") + size_us > prev)
+        closed.write(_extremes(due, size_us), batch_id)
+
+    run_available(_dedup(passages, "seq").writeStream.foreachBatch(write), paths.checkpoint)
+    still_open, latest = _read_batches(spark, partials, schema), carried.before(spark)
+    if latest is not None:
+        still_open = still_open.where(F.col("_ws") + size_us > latest)
+    still_open = _extremes(still_open, size_us)
+    return closed.read(spark, still_open.schema).unionByName(still_open)
 
 
 # ---------------------------------------------------------------- refiring word count
@@ -175,7 +235,7 @@ def late_refire_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths
         try:
             prev = carried.before(spark, batch_id)
             p = parse_timed_lines(batch).where(~F.col("malformed")).select("seq", "arrival_ts", "ts", "words")
-            p = _with_carried_max(p, "ts", prev, bucket_us)
+            p = _with_carried_max(p, "ts", prev)
             p = p.withColumn("_ws", F.floor(micros("ts") / F.lit(size_us)).cast("bigint") * size_us)
             p = p.withColumn("status", lateness_status(F.col("_m"), from_micros(F.col("_ws") + size_us),
                                                        delay_ms, lateness_ms))
@@ -228,17 +288,18 @@ def late_refire_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths
             batch.unpersist()
 
     run_available(lines.writeStream.foreachBatch(write), paths.checkpoint)
-    return current_refire_counts(spark, paths, size_us), side.read(spark, SIDE_ROWS)
+    return current_refire_counts(spark, paths, size_us, fire_after_us), side.read(spark, SIDE_ROWS)
 
 
-def current_refire_counts(spark: SparkSession, paths: StreamPaths, size_us: int = 10 * SECOND_US) -> DataFrame:
+def current_refire_counts(spark: SparkSession, paths: StreamPaths, size_us: int, fire_after_us: int) -> DataFrame:
     """Emitted counts plus emission 0 of windows that have not fired yet."""
     emitted = BatchTable(paths.table("emissions")).read(spark, EMISSIONS)
-    totals = (_read_batches(spark, BatchTable(paths.table("on_time")), _COUNTS).drop(BATCH)
-              .groupBy("word", "_ws").agg(F.sum("_n").alias("_on")))
-    pending = (totals.select("word", from_micros(F.col("_ws")).alias("window_start"),
+    counts = _read_batches(spark, BatchTable(paths.table("on_time")), _COUNTS)
+    latest = CarriedMax(paths.table("max_event")).before(spark)
+    if latest is not None:
+        counts = counts.where(F.col("_ws") > latest - size_us - fire_after_us)
+    totals = counts.groupBy("word", "_ws").agg(F.sum("_n").alias("_on"))
+    pending = totals.select("word", from_micros(F.col("_ws")).alias("window_start"),
                              from_micros(F.col("_ws") + size_us).alias("window_end"),
                              F.lit(0).alias("emission"), F.col("_on").cast("bigint").alias("count"))
-               .join(emitted.where(F.col("emission") == 0).select("word", "window_start"),
-                     ["word", "window_start"], "left_anti"))
     return emitted.unionByName(pending)

@@ -1,5 +1,9 @@
 """Physical plans: pruning, pushdown, no Python on native routes, one row shuffle per scan."""
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from eventlane.operators.lateness import with_max_before
 from eventlane.plans import timed, traffic, words
 
 
@@ -37,3 +41,17 @@ def test_row_windows_are_split_by_time_bucket(spark, small):
     row_windows = [line for line in plan.splitlines() if "Window [" in line and "arrival_ts" in line
                    and "seq" in line]
     assert row_windows and all("windowspecdefinition(_scan_bucket" in line for line in row_windows)
+
+
+def test_scan_without_a_key_spreads_one_second_over_tasks(spark):
+    rows = spark.range(5000).selectExpr("id AS seq", "timestamp_micros(1700000000000000 + id * 200) AS arrival_ts",
+                                        "timestamp_micros(1700000000000000 + id * 7919 % 10007) AS ts")
+    scanned = with_max_before(rows, ["arrival_ts", "seq"], "ts", "m")
+    before = Window.orderBy("arrival_ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    want = rows.select("seq", F.max("ts").over(before).alias("m"))
+    assert scanned.select("seq", "m").exceptAll(want).count() == want.exceptAll(scanned.select("seq", "m")).count() == 0
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert scanned.select(F.spark_partition_id().alias("task")).distinct().count() > 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -168,3 +168,29 @@ def test_refreshing_lookup_stream_matches_as_of_rule(spark, small, run_dir):
     out = jobs.city_lookup_refreshing_stream(spark, stream, files, paths, reload_every_s=0.0)
     every = spark.read.parquet(os.path.join(src, "city_lookups.parquet"))
     _same(out, cities.city_lookup_refreshing(every, files()))
+
+
+def test_speed_windows_close_once_and_take_readings_out_of_order(spark, small, run_dir):
+    from eventlane.streaming.watermarks import window_speed_extremes_stream
+    src, parts = _three_parts(spark, small, run_dir, "car_passages", ["arrival_ts", "seq"])
+    paths = StreamPaths(os.path.join(run_dir, "job"))
+    for i, part in enumerate([parts[0], parts[2], pa.concat_tables([parts[1], parts[0].slice(0, 10)])]):
+        _feed(src, "car_passages", part, i + 1)
+    out = window_speed_extremes_stream(spark, stream_table(spark, src, "car_passages", max_files_per_trigger=1), paths)
+    every = spark.read.parquet(os.path.join(src, "car_passages.parquet"))
+    _same(out, traffic.window_speed_extremes(traffic.distinct_readings(every)))
+    written = spark.read.parquet(paths.table("windows")).where("batch_id < 2").groupBy("window_start").count()
+    assert written.where("count > 1").count() == 0
+
+
+def test_keyed_table_reads_snapshots_and_later_batches_only(spark, run_dir, monkeypatch):
+    monkeypatch.setattr("eventlane.streaming.sinks.SNAPSHOT_EVERY", 2)
+    table = UpsertTable(os.path.join(run_dir, "totals"), ["k"])
+    batches = [spark.createDataFrame([(n % 3, n), (9, n)], "k int, v int") for n in range(5)]
+    for n, batch in enumerate(batches):
+        table.write(batch, n)
+    table.write(batches[3], 3)
+    content = table.read(spark, batches[0].schema)
+    assert sorted(map(tuple, content.collect())) == [(0, 3), (1, 4), (2, 2), (9, 4)]
+    assert {f.rsplit("/", 2)[1] for f in content.inputFiles() if "_snapshots" not in f} >= {"batch_id=4"}
+    assert sorted(map(tuple, table.read(spark, batches[0].schema, before=2).collect())) == [(0, 0), (1, 1), (9, 1)]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlane.config import new_scratch_dir
@@ -69,14 +69,15 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, the name of its set of shingles, MinHash bytes and band keys; the
-    doc_id alone for texts without words."""
+    """doc_id and row, the name of the text's set of shingles, MinHash bytes and
+    band keys; the first two alone for texts without words."""
     for part, texts in pieces(batches):
         grams, first = shingle_sets(texts)
         own, empty = np.flatnonzero(np.diff(first)), np.flatnonzero(np.diff(first) == 0)
+        ids = lambda chosen: [part.column(c).take(pa.array(chosen)) for c in ("doc_id", "row")]
         if len(empty):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(empty)), pa.nulls(len(empty), pa.binary()), pa.nulls(len(empty), pa.binary()),
-                                              pa.nulls(len(empty), pa.list_(pa.int64()))], ["doc_id", "name", "values", "bands"])
+            yield pa.RecordBatch.from_arrays([*ids(empty), pa.nulls(len(empty), pa.binary()), pa.nulls(len(empty), pa.binary()),
+                                              pa.nulls(len(empty), pa.list_(pa.int64()))], ["doc_id", "row", "name", "values", "bands"])
         if not len(own):
             continue
         at = first[own]
@@ -84,8 +85,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = [mix(run_hashes(low[:, b * ROWS : (b + 1) * ROWS].ravel(), ROWS)[::ROWS] + U64(b)) for b in range(HASHES // ROWS)]
         name = np.stack([np.add.reduceat(mix(grams + U64(1)), at), np.bitwise_xor.reduceat(mix(grams + U64(2)), at)], 1)
         yield pa.RecordBatch.from_arrays([
-            part.column("doc_id").take(pa.array(own)), pa.array([x.tobytes() for x in name], pa.binary()), pa.array([x.tobytes() for x in (low >> U64(56)).astype(np.uint8)], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * len(bands), pa.int32()), pa.array(np.stack(bands, 1).astype(np.int64).ravel()))], ["doc_id", "name", "values", "bands"])
+            *ids(own), pa.array([x.tobytes() for x in name], pa.binary()), pa.array([x.tobytes() for x in (low >> U64(56)).astype(np.uint8)], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * len(bands), pa.int32()), pa.array(np.stack(bands, 1).astype(np.int64).ravel()))], ["doc_id", "row", "name", "values", "bands"])
 
 
 def in_blocks(rows: DataFrame, group: str, member: str, size: str) -> DataFrame:
@@ -98,11 +99,16 @@ def in_blocks(rows: DataFrame, group: str, member: str, size: str) -> DataFrame:
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted rows in runs of complete groups, with the number of each row's group."""
+    """Sorted rows in runs of complete groups, with the number of each row's
+    group; a member that comes again is left out."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        keys = np.stack([table.column(c).to_numpy() for c in ("group", "low", "high")], 1)
+        keys = np.stack([table.column(c).to_numpy() for c in ("group", "low", "high", "member")], 1)
+        again = np.r_[False, (keys[1:] == keys[:-1]).all(1)] if len(keys) else np.zeros(0, bool)
+        if again.any():
+            table, keys = table.filter(pa.array(~again)), keys[~again]
+        keys = keys[:, :3]
         number = np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(1)]) if len(keys) else np.zeros(0, np.int64)
         last = int(np.searchsorted(number, number[-1])) if len(keys) else 0
         held = table.slice(last)
@@ -190,20 +196,20 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([0] * len(edges) + [int(c[1]) for c in counted], pa.int64())], ["a", "b", "n"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document (doc_id, text).
+def _row(docs: DataFrame) -> Column:
+    """What tells rows apart: doc_ids may repeat or be null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
-    class_id is the smallest doc_id that a chain of similar documents leads to,
-    text_id the smallest with the same shingles, and n_links the number of
-    other documents that are similar to this one, copies included.  doc_id must
-    be a whole number.  A text that is null or without words is like no other:
-    its document is a class of its own.
-    """
+
+def _with_classes(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, head, text_id, n_links) for each row of (doc_id, text);
+    ``head`` is the doc_id and row that stands for all similar ones."""
     spark, folder = docs.sparkSession, new_scratch_dir(docs.sparkSession, "near_duplicates")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    docs.mapInArrow(_describe, "doc_id long, name binary, values binary, bands array<long>").write.parquet(f"{folder}/described")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row(docs).alias("row"), "text")
+    docs.mapInArrow(_describe, "doc_id long, row long, name binary, values binary, bands array<long>").write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
-    described.filter("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies"), F.first("values").alias("values"), F.first("bands").alias("bands")).write.parquet(f"{folder}/classes")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    described.filter("name IS NOT NULL").groupBy("name").agg(F.min("row").alias("member"), F.min(own).alias("head"), F.count(F.lit(1)).alias("copies"), F.first("values").alias("values"), F.first("bands").alias("bands")).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
     buckets = classes.select("member", F.explode("bands").alias("group"))
@@ -212,26 +218,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     clusters = components(likely)
     sized = clusters.join(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select(F.col("component").alias("group"), F.col("node").alias("member"), "size")
     sized = sized.join(classes.select("member", "copies"), "member")
-    texts = docs.dropna().select(F.col("doc_id").alias("member"), "text")
+    texts = docs.filter("text IS NOT NULL").select(F.col("row").alias("member"), "text")
     in_blocks(sized.join(texts, "member"), "group", "member", "size").mapInArrow(_exact, "a long, b long, n long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
-    classes = classes.join(components(links.filter("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "member"), "member", "left").join(
+    similar = components(links.filter("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "member")
+    heads = similar.join(classes.select("member", "head"), "member").groupBy("component").agg(F.min("head").alias("first"))
+    classes = classes.join(similar.join(heads, "component"), "member", "left").join(
         links.filter("b IS NULL").groupBy(F.col("a").alias("member")).agg(F.sum("n").alias("n")), "member", "left")
-    alone = described.filter("name IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("text_id"), F.lit(0).cast("long").alias("n_links"))
-    return described.select("doc_id", "name").join(classes.select("name", "member", "component", "copies", "n"), "name").select(
-        "doc_id", F.coalesce("component", "member").alias("class_id"), F.col("member").alias("text_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")).unionAll(alone)
+    alone = described.filter("name IS NULL").select("row", "doc_id", own.alias("head"), F.col("doc_id").alias("text_id"), F.lit(0).cast("long").alias("n_links"))
+    return described.select("row", "doc_id", "name").join(classes.select("name", "head", "first", "copies", "n"), "name").select(
+        "row", "doc_id", F.coalesce("first", "head").alias("head"), F.col("head.doc_id").alias("text_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")).unionAll(alone)
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document (doc_id, text).
+
+    class_id is the smallest doc_id that a chain of similar documents leads to,
+    text_id the smallest with the same shingles, and n_links the number of
+    other documents that are similar to this one, copies included.  doc_id must
+    be a whole number; rows that repeat one are documents of their own, and a
+    null one counts as the largest.  A text that is null or without words is
+    like no other: its document is a class of its own.
+    """
+    return _with_classes(docs).select("doc_id", F.col("head.doc_id").alias("class_id"), "text_id", "n_links")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each class the one with the
-    smallest doc_id stays, with its own columns, and one row of a repeated
-    doc_id.  Texts without words stay."""
-    gone, turn = unused(docs, "gone"), unused(docs, "turn")
-    others = near_duplicates(docs).filter("doc_id <> class_id").select(F.col("doc_id").alias(gone)).distinct()
-    rows = docs.join(others, F.col("doc_id") == F.col(gone), "left_anti")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return rows.withColumn(turn, first).filter((F.col(turn) == 1) | F.col("doc_id").isNull()).drop(turn)
+    smallest doc_id stays, with its own columns.  Of rows with the same doc_id
+    and text one stays.  Texts without words stay."""
+    row, gone, turn = (unused(docs, name) for name in ("row", "gone", "turn"))
+    others = _with_classes(docs).filter("row <> head.row").select(F.col("row").alias(gone)).distinct()
+    rows = docs.withColumn(row, _row(docs)).join(others, F.col(row) == F.col(gone), "left_anti")
+    first = F.row_number().over(Window.partitionBy(row).orderBy(row))
+    return rows.withColumn(turn, first).filter(F.col(turn) == 1).drop(turn, row)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,17 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [k for k in range(docs.count()) if k not in got or got[k].class_id == k]
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    text = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
+    near = text(1) + " end"
+    rows = [(1, text(1)), (5, text(2)), (5, near), (5, text(3)), (None, text(2)), (None, text(4)), (7, text(4)), (7, text(4)), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.class_id or 0, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()))
+    assert got == sorted([(1, 1, 1), (5, 5, 1), (5, 1, 1), (5, 5, 0), (0, 5, 1), (0, 7, 2), (7, 7, 2), (7, 7, 2), (0, 0, 0), (8, 8, 0)])
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[3], rows[6], rows[8], rows[9]], key=str)
+
+
 def test_decontamination(spark, docs):
     texts = made_up_texts()
     items = spark.createDataFrame([("q1", re.sub("[a-z]", lambda m: m[0].upper(), texts[6])), ("q2", None), ("q3", "One!"), ("q4", "not there")], "item_id string, text string")

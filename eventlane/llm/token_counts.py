@@ -1,8 +1,7 @@
-"""Token counts of a unigram tokenizer, without the tokens.
+"""Token counts by a SentencePiece tokenizer, without the tokens.
 
-Words are split at white space and marked in front.  For each new word, an
-Aho-Corasick automaton lists all vocabulary pieces in it, and a Viterbi pass
-keeps the best score and its number of pieces at each place.
+The tokenizer itself encodes every whole text, white space included, so the
+counts hold for whatever the file describes: byte-pair merges or a unigram model.
 """
 
 from __future__ import annotations
@@ -11,93 +10,42 @@ import os
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlane.sources.tables import read_table
 
-MARK = "▁"
-#: What an unknown character scores below the worst piece.
-UNKNOWN_PENALTY = 10.0
-#: A task remembers the counts of so many words; then it starts anew.
-REMEMBERED = 400_000
 _SPLITTERS_OF_PYTHON_ONLY = re.compile("[\x1c-\x1f]")
 _WORD = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
 
 
-def read_pieces(path: str) -> dict[str, float]:
-    """Pieces and scores of a SentencePiece file, without its control and byte pieces."""
-    from sentencepiece import SentencePieceProcessor
+def read_model(path: str) -> bytes:
+    """A SentencePiece file, as the tasks get it."""
+    with open(path, "rb") as file:
+        return file.read()
 
-    model = SentencePieceProcessor(model_file=path)
-    return {model.id_to_piece(k): model.get_score(k) for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))}
 
-
-class WordCounts(dict):
-    """word -> number of tokens, computed at its first use.
-
-    Of the ways with the best total score, that counts whose last piece is the
-    longest, and so on towards the front.  A character that no piece covers
-    alone scores UNKNOWN_PENALTY below the worst piece and takes one token for
-    each of its UTF-8 bytes.
-    """
-
-    def __init__(self, pieces: dict[str, float]):
-        super().__init__()
-        self.automaton = ahocorasick.Automaton()
-        for piece, score in pieces.items():
-            self.automaton.add_word(piece, (len(piece), score))
-        self.automaton.make_automaton()
-        self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
-
-    def __missing__(self, word: str) -> int:
-        text = MARK + word
-        best, count = [0.0] + [None] * len(text), [0] * (len(text) + 1)
-        alone, done = False, 0
-        for last, (size, score) in self.automaton.iter(text):  # by end; longest first
-            while done < last:  # the places before this end are complete
-                self._cover(text, done, alone, best, count)
-                done, alone = done + 1, False
-            start = last + 1 - size
-            alone |= size == 1
-            value = best[start] + score
-            if best[last + 1] is None or value > best[last + 1]:
-                best[last + 1], count[last + 1] = value, count[start] + 1
-        while done < len(text):
-            self._cover(text, done, alone, best, count)
-            done, alone = done + 1, False
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = count[-1]
-        return count[-1]
-
-    def _cover(self, text: str, place: int, alone: bool, best: list, count: list) -> None:
-        if not alone:
-            value = best[place] + self.unknown
-            if best[place + 1] is None or value > best[place + 1]:
-                best[place + 1], count[place + 1] = value, count[place] + len(text[place].encode())
-
-
-def count_tokens(docs: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
+def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, n_words, n_tokens) of every whole text; a null text has none."""
-    held = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    held = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = WordCounts(held.value)
+        from sentencepiece import SentencePieceProcessor
+
+        tokenizer = SentencePieceProcessor(model_proto=held.value)
         for batch in batches:
             sizes, totals = [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 words = _WORD.findall(text) if _SPLITTERS_OF_PYTHON_ONLY.search(text) else text.split()
                 sizes.append(len(words))
-                totals.append(sum(map(counts.__getitem__, words)))
+                totals.append(len(tokenizer.encode_as_numpy(text)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(totals, pa.int64())], ["doc_id", "n_words", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_tokens long")
 
 
 def token_counts_job(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """Tokens of every document of ``documents``, by the pieces and scores of
-    ``model_file``, or of piece_bpe_32k.model in the folder TOKENIZER_DIR."""
-    return count_tokens(read_table(spark, folder, "documents"), read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    """Tokens of every document of ``documents``, by the tokenizer in
+    ``model_file``, or in piece_bpe_32k.model in the folder TOKENIZER_DIR."""
+    return count_tokens(read_table(spark, folder, "documents"), read_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))

@@ -108,16 +108,16 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixing.take(docs).columns == docs.columns
 
 
-def test_token_counts_match_the_tokenizer(docs):
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    vocabulary = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    lowest = min(vocabulary.values())
-    model = models.Unigram([("<unk>", 0.0), *((f"<0x{b:02X}>", lowest) for b in range(256)), *vocabulary.items()], unk_id=0, byte_fallback=True)
-    exact = Tokenizer(model)
-    exact.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
-    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, vocabulary).collect()}
-    assert got == {k: len(exact.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(made_up_texts())}
+def test_token_counts_match_the_tokenizer(spark, docs):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    exact, model = SentencePieceProcessor(model_file=path), token_counts.read_model(path)
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()}
+    assert got == {k: len(exact.encode(t or "")) for k, t in enumerate(made_up_texts())}
+    known = {"the": 1, "international": 1, "the international  text\n\tx": 7}
+    rows = spark.createDataFrame([(t, t) for t in known], "doc_id string, text string")
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(rows, model).collect()} == known
 
 
 def test_quality_and_language(spark):

@@ -16,8 +16,9 @@ from eventlane.sources.tables import read_table
 
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep what reads like the texts that people labelled as good."""
-    return quality_model.keep_good(docs, quality_model.trusted_ids(read_table(spark, folder, "labels")))
+    """Keep what reads like the texts that people labelled as good, and not like toxic ones."""
+    labels = read_table(spark, folder, "labels")
+    return quality_model.keep_good(docs, quality_model.trusted_ids(labels), quality_model.toxic_ids(labels))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

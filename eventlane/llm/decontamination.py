@@ -29,7 +29,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each lower-case word, and the place of each text's first word."""
     texts.data = _LOWER[texts.data]
     starts, ends, first = texts.words(_WORDS)
@@ -48,7 +48,7 @@ def item_windows(items: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in pieces(batches):
-            words, first = _word_hashes(texts)
+            words, first = word_hashes(texts)
             ids, out = part.column("item_id").to_pylist(), []
             for k, item in enumerate(ids):
                 own = words[first[k] : first[k + 1]].astype(np.int64).tolist()
@@ -65,7 +65,7 @@ def word_frequencies(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(held.value), np.int64)
         for _, texts in pieces(batches):
-            _, at = _find(held.value, _word_hashes(texts)[0])
+            _, at = _find(held.value, word_hashes(texts)[0])
             total += np.bincount(at, minlength=len(total))
         own = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total[own])], ["word", "n"])
@@ -134,7 +134,7 @@ def find_items(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:
 
         def join(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             for part, texts in pieces(batches):
-                words, first = _word_hashes(texts)
+                words, first = word_hashes(texts)
                 start, window = _matches(held.value, words, first)
                 change = np.zeros(len(words) + 1, np.int64)
                 np.add.at(change, start, 1)

@@ -134,6 +134,21 @@ def test_quality_and_language(spark):
     assert all(got[k] == ("ab" if k % 2 else "vw") for k in range(120)) and got[901] == got[902] == "und"
 
 
+def test_toxic_and_odd_texts_are_not_kept(spark):
+    draw = random.Random(2)
+    word = lambda letters: "".join(draw.choice(letters) for _ in range(3))
+    text = lambda odd: " ".join(word("vwxyz" if draw.random() < odd else "abcde") for _ in range(150))
+    # made up for the test: "grunk" and "blarf" stand for insults
+    insult = lambda k: f"{text(0)} {('Grunk!', 'blarf')[k % 2]} {text(0)}"
+    rows = [(k, text(0), "ab") for k in range(200)] + [(k, insult(k), "ab") for k in range(200, 260)] + [(k, text(0.12), "ab") for k in range(300, 320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    ids = docs.select("doc_id")
+    trusted, toxic = ids.filter("doc_id < 150"), ids.filter("doc_id BETWEEN 200 AND 239")
+    kept = {r.doc_id for r in quality_model.classify(docs, trusted, toxic).filter("kept").collect()}
+    assert len(kept & set(range(200))) >= 195 and not kept & set(range(200, 320))
+    assert {r.doc_id for r in quality_model.keep_good(docs, trusted, toxic).collect()} == kept
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     for result in (fm_index.remove_repeated_words(empty), prefix_free.remove_repeated_bytes(empty), near_duplicates.near_duplicates(empty), perplexity_rules.judge(empty),

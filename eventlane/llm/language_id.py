@@ -22,6 +22,8 @@ from eventlane.sources.tables import read_table
 
 #: Bytes of labelled text that each language is learned from, at most.
 SAMPLE_BYTES = 48_000
+#: Characters that one text gives to the sample, at most.
+SLICE = 2_000
 #: Different bytes that a table tells apart; all rarer ones count as one.
 SYMBOLS = 56
 #: Documents are parsed in stretches of so many bytes.
@@ -75,22 +77,28 @@ def letters(text: str) -> Column:
 
 
 def learn(labelled: DataFrame) -> dict:
-    """Tables by language from rows (lang, text).  Of each language a random
-    share of its texts is drawn, SAMPLE_BYTES at most, the same on every run."""
-    size = F.octet_length("text")
-    totals = {r.lang: r.total for r in labelled.groupBy("lang").agg(F.sum(size).alias("total")).collect() if r.total}
-    if not totals:
-        return {"codes": np.zeros(256, np.uint8), "width": 2, "tables": {}}
-    share = F.lit(0.0)
-    for lang, total in totals.items():
-        share = F.when(F.col("lang") == lang, min(1.0, 3 * SAMPLE_BYTES / total)).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    drawn = labelled.filter(draw < share * 1_000_003).select("lang", draw.alias("draw"), letters("text").alias("text"))
-    samples: dict[str, bytes] = {lang: b"" for lang in totals}
-    for row in drawn.orderBy("draw", "text").toLocalIterator():
+    """Tables by language from rows (lang, text).  Of each language, different
+    texts are taken in the order of their hashes until SAMPLE_BYTES are full, the
+    same on every run, and of a long text only SLICE characters: every language
+    with a letter has a sample, and neither long texts nor copies fill it alone."""
+    slices = labelled.select("lang", F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{SLICE - 1}}}", 0).alias("text")).filter("text <> ''")
+    slices = slices.withColumn("draw", F.xxhash64("text").bitwiseAND((1 << 63) - 1)).withColumn("level", F.floor(F.log2(F.col("draw") + F.lit(1.0))))
+    sizes = slices.groupBy("lang", "draw", "level").agg(F.max(F.octet_length(letters("text"))).alias("size"))
+    filled, levels = Counter(), {}  # each level holds about as many texts as all below it
+    for row in sizes.groupBy("lang", "level").agg(F.sum("size").alias("total")).orderBy("level").collect():
+        if filled[row.lang] < SAMPLE_BYTES:
+            filled[row.lang] += row.total
+            levels[row.lang] = row.level
+    samples, last = dict.fromkeys(levels, b""), F.lit(-1)
+    for lang, level in levels.items():
+        last = F.when(F.col("lang") == lang, level).otherwise(last)
+    drawn = slices.filter(F.col("level") <= last).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    for row in drawn.select("lang", "draw", letters("text").alias("text")).orderBy("draw", "lang").toLocalIterator():
         if len(samples[row.lang]) < SAMPLE_BYTES:
             samples[row.lang] += row.text.encode() + b" "
-    samples = {lang: text[:SAMPLE_BYTES] for lang, text in samples.items() if text}
+    if not samples:
+        return {"codes": np.zeros(256, np.uint8), "width": 2, "tables": {}}
+    samples = {lang: text[:SAMPLE_BYTES] for lang, text in samples.items()}
     common = [b for b, _ in Counter(b"".join(samples.values())).most_common(SYMBOLS)]
     codes = np.full(256, len(common), np.uint8)
     codes[common] = np.arange(len(common))

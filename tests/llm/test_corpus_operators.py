@@ -134,6 +134,18 @@ def test_quality_and_language(spark):
     assert all(got[k] == ("ab" if k % 2 else "vw") for k in range(120)) and got[901] == got[902] == "und"
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_BYTES", 1000)
+    draw = random.Random(4)
+    text = lambda letters, n: " ".join("".join(draw.choice(letters) for _ in range(4)) for _ in range(n))
+    groups = ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]
+    rows = [(g, text(g, 60_000 if k == 0 else 20)) for g in groups for k in range(20)] + [("fghij", "12 " * 3000 + "fghi")] * 50
+    model = language_id.learn(spark.createDataFrame(rows, "lang string, text string"))
+    assert sorted(model["tables"]) == groups
+    docs = spark.createDataFrame([(g, text(g, 30)) for g in groups], "doc_id string, text string")
+    assert all(r.doc_id == r.lang_pred for r in language_id.predict(docs, model).collect())
+
+
 def test_toxic_and_odd_texts_are_not_kept(spark):
     draw = random.Random(2)
     word = lambda letters: "".join(draw.choice(letters) for _ in range(3))

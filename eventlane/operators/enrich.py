@@ -9,22 +9,16 @@ from pyspark.sql import functions as F
 
 from eventlane.operators.scan import Prefix, keyed_prefix
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 5_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast after checking its row count; larger
-    dimensions are left to a shuffled join."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def lookup_static(facts: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, value: str,
                   out: str, default: str) -> DataFrame:
-    """Left lookup of ``value`` by key in a dimension loaded once, checked for
-    size and broadcast; ``default`` on a miss.  ``dim`` has one row per key."""
+    """Left lookup of ``value`` by key in a dimension loaded once; ``default`` on
+    a miss.  ``dim`` has one row per key.
+
+    Spark measures the dimension in bytes as the job runs: below
+    ``spark.sql.autoBroadcastJoinThreshold`` it is sent to every task, above it
+    both sides are shuffled and busy keys split."""
     d = dim.select(F.col(dim_key).alias("_dim_key"), F.col(value).alias("_dim_value"))
-    joined = facts.join(broadcast_if_small(d), F.col(fact_key) == F.col("_dim_key"), "left")
+    joined = facts.join(d, F.col(fact_key) == F.col("_dim_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_dim_value"), F.lit(default))).drop("_dim_key", "_dim_value")
 
 
@@ -36,13 +30,13 @@ def lookup_latest_version(facts: DataFrame, fact_key: str, fact_time: str,
 
     Versions are merged without deletes: a key missing from a later version
     keeps its earlier value.  The dimension is grouped to one row per key
-    carrying its history as a sorted array, checked for size and broadcast,
-    so the facts are never shuffled and a hot key costs nothing extra.
+    carrying its history as a sorted array, so a fact meets one row whatever the
+    number of versions.  How the two are joined is decided as in lookup_static().
     """
     history = versions.groupBy(F.col(dim_key).alias("_dim_key")).agg(
         F.array_sort(F.collect_list(F.struct(F.col(version_time).alias("t"), F.col(value).alias("v"))))
          .alias("_hist"))
-    joined = facts.join(broadcast_if_small(history), F.col(fact_key) == F.col("_dim_key"), "left")
+    joined = facts.join(history, F.col(fact_key) == F.col("_dim_key"), "left")
     seen = F.filter(F.coalesce(F.col("_hist"), F.array().cast(history.schema["_hist"].dataType)),
                     lambda h: h["t"] <= F.col(fact_time))
     found = F.when(F.size(seen) > 0, F.element_at(seen, -1)["v"])

@@ -192,3 +192,29 @@ def previous_two(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
                                  .when(F.col("_rn") == 2, F.col("_q1"))
                                  .otherwise(F.col("_q2"))))
     return out.drop(BUCKET, "_rn", "_lag1", "_lag2", "_q1", "_q2", "_last_in_bucket")
+
+
+def last_different(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach_us: int, out: str,
+                   bucket_us: int = 6 * DEFAULT_BUCKET_US, distinct_on: str | None = None) -> DataFrame:
+    """Add ``out``, the last earlier row of the key (a struct of all columns)
+    whose ``value`` differs, or null if it lies more than ``reach_us`` back.
+
+    No row looks back further than ``reach_us``, so each bucket also receives
+    the rows of that time before it and answers alone: the rows are shuffled
+    once, and no key is ever in one task as a whole.  ``value`` is never null.
+    """
+    keys, order, bucket_us = list(keys), list(order), max(bucket_us, reach_us)
+    columns, us = df.columns, micros(order[0])
+    own = F.floor(us / F.lit(bucket_us)).cast("bigint")
+    later = F.floor((us + reach_us) / F.lit(bucket_us)).cast("bigint")
+    d = df.withColumn("_own", own).withColumn(BUCKET, F.explode(F.array_distinct(F.array(own, later))))
+    d = d.repartition(*keys, BUCKET)
+    if distinct_on is not None:
+        d = d.dropDuplicates([*keys, BUCKET, distinct_on])
+    inner = Window.partitionBy(*_cols(keys), F.col(BUCKET)).orderBy(*_cols(order))
+    # where the value changes, the row before is the answer for the whole run of equal values
+    before, row = F.lag(value).over(inner), F.struct(*_cols(columns))
+    d = d.withColumn(out, F.when(before != F.col(value), F.lag(row).over(inner)))
+    d = d.withColumn(out, F.last(out, ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    near = us - micros(F.col(out)[order[0]]) <= reach_us
+    return d.where(F.col("_own") == F.col(BUCKET)).select(*columns, F.when(near, F.col(out)).alias(out))

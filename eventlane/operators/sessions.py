@@ -26,7 +26,7 @@ def _local_runs(df: DataFrame, keys: list[str], ts: str, gap_us: int, bucket_us:
         _B, F.floor(F.col("_sess_us") / F.lit(bucket_us)).cast("bigint"))
     inner = Window.partitionBy(*keys, _B).orderBy("_sess_us")
     starts = F.lag("_sess_us").over(inner)
-    d = d.withColumn("_sess_new", F.when(starts.isNull() | (F.col("_sess_us") - starts > gap_us), 1).otherwise(0))
+    d = d.withColumn("_sess_new", F.when(starts.isNull() | (F.col("_sess_us") > starts + gap_us), 1).otherwise(0))
     return d.withColumn(_SUB, F.sum("_sess_new").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
 
 
@@ -35,7 +35,7 @@ def _merge_runs(runs: DataFrame, keys: list[str], gap_us: int) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy("_first", _B, _SUB)
     prev_last = F.max("_last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     merged = runs.withColumn(
-        "_new", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), 1).otherwise(0))
+        "_new", F.when(prev_last.isNull() | (F.col("_first") > prev_last + gap_us), 1).otherwise(0))
     merged = merged.withColumn("_sess_no", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     whole = Window.partitionBy(*keys, "_sess_no")
     return (merged.withColumn("_start_us", F.min("_first").over(whole))

@@ -22,8 +22,9 @@ from eventlane.operators.windows import tumble_start
 from eventlane.sources.tables import read_table
 
 ARRIVAL = ["arrival_ts", "seq"]
-# The most epoch milliseconds that a timestamp in microseconds can hold.
-_MAX_ABS_MS = (2**63 - 1) // 1000
+# The most epoch milliseconds with which a timestamp in microseconds can also hold
+# the bounds of a window or session around it, if they are at most a day away.
+_MAX_MS = (2**63 - 1) // 1000 - 24 * 60 * 60 * 1000
 
 
 def parse_timed_lines(lines: DataFrame) -> DataFrame:
@@ -32,16 +33,16 @@ def parse_timed_lines(lines: DataFrame) -> DataFrame:
     pieces = split_spaces("line")
     head = F.substring_index(F.col("line"), " ", 1)
     ms = F.when(head.rlike(MINUS_INT_PATTERN), head.try_cast("bigint"))
-    ms = F.when(F.abs(ms) <= _MAX_ABS_MS, ms)
+    ms = F.when(ms.between(-_MAX_MS, _MAX_MS), ms)
     words = F.when(F.size(pieces) > 1, F.slice(pieces, 2, F.size(pieces))).otherwise(F.array().cast("array<string>"))
     return lines.select("*", F.timestamp_millis(ms).alias("ts"), words.alias("words"),
                         ms.isNull().alias("malformed"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Quarantine: lines whose head is not an integer, with the reason."""
+    """Quarantine: lines whose head is not an integer or names no time that can be kept."""
     return parse_timed_lines(lines).where("malformed").select(
-        "seq", "arrival_ts", "line", F.lit("head is not an integer").alias("reason"))
+        "seq", "arrival_ts", "line", F.lit("head is not a time in milliseconds").alias("reason"))
 
 
 def explode_timed_words(lines: DataFrame, counts: Observation | str | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ logs; a redelivered message repeats its offset and is read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlane.config import new_scratch_dir
-from eventlane.functions.time import MINUTE_US, from_micros, micros
+from eventlane.functions.time import HOUR_US, MINUTE_US, from_micros, micros
 from eventlane.operators.dedup import one_row_per
-from eventlane.operators.windows import tumble_start
+from eventlane.operators.windows import sliding_panes, tumble_start
 from eventlane.sources.tables import read_table
 from eventlane.sources.topics import parse_behavior_values, parse_passage_values
 
@@ -55,6 +55,13 @@ def parsed_behavior(messages: DataFrame) -> DataFrame:
     return parse_behavior_values(one_row_per(messages, "log_offset"), "value")
 
 
+def typed_behavior(parsed: DataFrame) -> DataFrame:
+    """The valid messages among parsed ones, as typed rows."""
+    return parsed.where(F.col("reason").isNull()).select(
+        F.col("msg_ts").alias("event_time"), F.col("log_partition").cast("bigint").alias("log_partition"),
+        F.col("log_offset").cast("bigint").alias("log_offset"), "user_id", "item_id", "behavior")
+
+
 def behavior_table(spark: SparkSession, messages: DataFrame, view: str = "user_behavior") -> DataFrame:
     """Declare the behavior topic as a typed view and read it with SQL.
 
@@ -62,23 +69,55 @@ def behavior_table(spark: SparkSession, messages: DataFrame, view: str = "user_b
     ``quarantined``).  Message time, partition and offset come from the log,
     user_id, item_id and behavior from the CSV value.
     """
-    parsed = parsed_behavior(messages).where(F.col("reason").isNull())
-    parsed.select(F.col("msg_ts").alias("event_time"),
-                  F.col("log_partition").cast("bigint").alias("log_partition"),
-                  "log_offset", "user_id", "item_id", "behavior").createOrReplaceTempView(view)
+    typed_behavior(parsed_behavior(messages)).createOrReplaceTempView(view)
     return spark.sql(f"SELECT {', '.join(BEHAVIOR_COLUMNS)} FROM {view}")
 
 
 def behavior_window_counts(table: DataFrame, size_us: int = MINUTE_US) -> DataFrame:
     """Messages and distinct users per normalised behavior and window."""
-    t = table.withColumn("behavior", F.lower(F.trim("behavior"))) \
-             .withColumn("window_start", tumble_start("event_time", size_us))
+    t = _normalised(table).withColumn("window_start", tumble_start("event_time", size_us))
     g = t.groupBy("behavior", "window_start").agg(F.count(F.lit(1)).alias("n_messages"),
                                                   F.countDistinct("user_id").alias("n_users"))
     return g.select("behavior", "window_start", from_micros(micros("window_start") + size_us).alias("window_end"),
                     "n_messages", "n_users")
 
 
+def _normalised(table: DataFrame) -> DataFrame:
+    return table.withColumn("behavior", F.lower(F.trim("behavior")))
+
+
+def hot_items_per_window(table: DataFrame, n: int = 10, size_us: int = HOUR_US, slide_us: int = 5 * MINUTE_US) -> DataFrame:
+    """The ``n`` most viewed items of each sliding window, ties by item id.
+
+    Views are counted per item and slide before anything is copied to the
+    windows, and every task keeps the best ``n`` of a window before the ranking.
+    """
+    views = _normalised(table).where((F.col("behavior") == "view") & F.col("item_id").isNotNull())
+    counts = sliding_panes(views, ["item_id"], "event_time", size_us, slide_us,
+                           [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("n_views")])
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("n_views"), "item_id"))
+    return counts.withColumn("item_rank", rank).where(F.col("item_rank") <= n).select(
+        "window_start", from_micros(micros("window_start") + size_us).alias("window_end"), "item_rank", "item_id", "n_views")
+
+
+def item_purchase_funnel(table: DataFrame) -> DataFrame:
+    """Per viewed item, the users who viewed it and those who put it in the
+    cart or bought it after their first view.
+
+    A user's first view and last other steps decide, so one aggregate per user and
+    item is enough, and redelivered copies need not be removed first.
+    """
+    at = F.struct("event_time", "log_offset")
+    steps = _normalised(table).where("user_id IS NOT NULL AND item_id IS NOT NULL AND behavior IN ('view', 'cart', 'buy')")
+    steps = steps.groupBy("item_id", "user_id").agg(
+        F.min(F.when(F.col("behavior") == "view", at)).alias("viewed"),
+        *(F.max(F.when(F.col("behavior") == step, at)).alias(step) for step in ("cart", "buy")))
+    funnel = steps.where(F.col("viewed").isNotNull()).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_viewers"),
+        F.count_if(F.col("cart") > F.col("viewed")).alias("n_carted"), F.count_if(F.col("buy") > F.col("viewed")).alias("n_buyers"))
+    return funnel.withColumn("buy_rate", F.col("n_buyers") / F.col("n_viewers"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def passage_feed_batch_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +139,11 @@ def behavior_topic_table_job(spark: SparkSession, folder: str, quarantine: str |
 
 def behavior_window_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return behavior_window_counts(behavior_table(spark, read_table(spark, folder, "behavior_messages")))
+
+
+def hot_items_per_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    return hot_items_per_window(behavior_table(spark, read_table(spark, folder, "behavior_messages")))
+
+
+def item_purchase_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    return item_purchase_funnel(typed_behavior(parse_behavior_values(read_table(spark, folder, "behavior_messages"))))

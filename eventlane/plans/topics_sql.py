@@ -19,3 +19,34 @@ FROM t WHERE n >= 4 AND event_ts IS NOT NULL AND speed IS NOT NULL
 LABELLED_LINES_SQL = """
 SELECT DISTINCT msg_offset, 'msg> ' || value AS line FROM passage_messages
 """
+
+# Valid messages of the behavior topic, with quotes around a field removed.
+# The tables quote a field only around text without commas or quotes.
+_BEHAVIOR = """
+SELECT msg_ts AS event_time, log_offset, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS item_id,
+       lower(trim(f[3], ' ')) AS behavior
+FROM (SELECT *, list_transform(string_split(value, ','), lambda x: CASE WHEN starts_with(x, '"') THEN x[2:-2] ELSE x END) AS f
+      FROM (SELECT DISTINCT * FROM behavior_messages))
+WHERE len(f) = 3 AND regexp_full_match(f[1], '([+-]?[0-9]+)?') AND regexp_full_match(f[2], '([+-]?[0-9]+)?')
+"""
+
+HOT_ITEMS_PER_WINDOW_SQL = f"""
+WITH v AS (SELECT item_id, epoch_us(event_time) // 300000000 - k.i AS slide
+           FROM ({_BEHAVIOR}), range(12) k(i) WHERE behavior = 'view' AND item_id IS NOT NULL),
+c AS (SELECT slide, item_id, count(*) AS n_views FROM v GROUP BY ALL)
+SELECT to_timestamp(slide * 300) AS window_start, to_timestamp(slide * 300 + 3600) AS window_end,
+       CAST(row_number() OVER (PARTITION BY slide ORDER BY n_views DESC, item_id) AS INTEGER) AS item_rank, item_id, n_views
+FROM c QUALIFY item_rank <= 10
+"""
+
+ITEM_PURCHASE_FUNNEL_SQL = f"""
+WITH b AS (SELECT * FROM ({_BEHAVIOR}) WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+f AS (SELECT item_id, user_id, min((event_time, log_offset)) AS first_view FROM b WHERE behavior = 'view' GROUP BY ALL),
+after AS (SELECT DISTINCT b.item_id, b.user_id, b.behavior FROM b JOIN f USING (item_id, user_id)
+          WHERE (b.event_time, b.log_offset) > f.first_view)
+SELECT item_id, count(*) AS n_viewers, count(c.user_id) AS n_carted, count(p.user_id) AS n_buyers,
+       count(p.user_id) / count(*) AS buy_rate
+FROM f LEFT JOIN (SELECT * FROM after WHERE behavior = 'cart') c USING (item_id, user_id)
+       LEFT JOIN (SELECT * FROM after WHERE behavior = 'buy') p USING (item_id, user_id)
+GROUP BY item_id
+"""

@@ -21,7 +21,7 @@ from eventlane.functions.time import (HOUR_US, MINUTE_US, SECOND_US, floor_time,
 from eventlane.functions.udaf import LONG_SUM, apply_aggregate
 from eventlane.operators.dedup import one_row_per
 from eventlane.operators.lateness import ascending_keep, lateness_status, with_max_before
-from eventlane.operators.scan import Prefix, keyed_prefix, previous_two
+from eventlane.operators.scan import Prefix, keyed_prefix, last_different, previous_two
 from eventlane.operators.sessions import with_sessions
 from eventlane.operators.windows import sliding_panes, tumble_start
 from eventlane.sources.tables import read_table
@@ -284,6 +284,48 @@ def car_journey_sessions(passages: DataFrame, gap_us: int = 10 * MINUTE_US,
         F.max("speed").alias("max_speed"))
 
 
+# ---------------------------------------------------------------- from channel to channel
+
+def plate_conflicts(passages: DataFrame, limit_us: int = 10 * SECOND_US) -> DataFrame:
+    """Readings of a car at most ``limit_us`` after the same plate was read at
+    another channel, with that other reading: plates that may be cloned."""
+    r = _not_null(passages, "car_id", "event_ts").select("seq", "car_id", "channel_id", "event_ts", "arrival_ts")
+    r = last_different(r, ["car_id"], ["event_ts", *ARRIVAL], "channel_id", limit_us, "_other", distinct_on="seq")
+    return r.where(F.col("_other").isNotNull()).select(
+        "seq", "car_id", "channel_id", "event_ts", F.col("_other.seq").alias("other_seq"),
+        F.col("_other.channel_id").alias("other_channel"), F.col("_other.event_ts").alias("other_event_ts"))
+
+
+def channel_link_travel_times(passages: DataFrame, gap_us: int = 10 * MINUTE_US,
+                              bucket_us: int = 10 * MINUTE_US) -> DataFrame:
+    """Trips, cars, mean and median travel time per hour for each pair of
+    channels that a car passes one after the other within ``gap_us``.
+
+    Trips are counted by link, travel time and car.  The median is read from the
+    running count over a link's few different times, so no link's trips are
+    ever gathered or sorted.
+    """
+    r = _not_null(passages, "car_id", "event_ts").select(
+        "seq", "car_id", "event_ts", "arrival_ts", F.struct("channel_id", "event_ts").alias("here"))
+    r = keyed_prefix(r, ["car_id"], ["event_ts", *ARRIVAL], [Prefix("_from", "last", "here", inclusive=False)],
+                     bucket_us=bucket_us, distinct_on="seq")
+    link = ["from_channel", "to_channel", "hour_start"]
+    trips = r.select("car_id", F.col("_from.channel_id").alias("from_channel"), F.col("here.channel_id").alias("to_channel"),
+                     floor_time(F.col("_from.event_ts"), HOUR_US).alias("hour_start"),
+                     (micros("event_ts") - micros(F.col("_from.event_ts"))).alias("_us"))
+    trips = trips.where((F.col("from_channel") != F.col("to_channel")) & (F.col("_us") <= gap_us))
+    counted = trips.groupBy(*link, "_us", "car_id").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counted.groupBy(*link).agg(F.sum("_n").alias("n_trips"), F.countDistinct("car_id").alias("n_cars"),
+                                        (F.sum(F.col("_us") * F.col("_n")) / F.sum("_n") / SECOND_US).alias("avg_seconds"))
+    whole = Window.partitionBy(*link)
+    times = counted.groupBy(*link, "_us").agg(F.sum("_n").alias("_n")).select(
+        *link, "_us", F.sum("_n").over(whole).alias("_all"),
+        F.sum("_n").over(whole.orderBy("_us").rowsBetween(Window.unboundedPreceding, 0)).alias("_up_to"))
+    medians = times.where(2 * F.col("_up_to") >= F.col("_all")).groupBy(*link).agg(
+        (F.min("_us") / SECOND_US).alias("median_seconds"))
+    return totals.join(medians, link).select(*link, "n_trips", "n_cars", "avg_seconds", "median_seconds")
+
+
 # ---------------------------------------------------------------- trajectories
 
 def car_trajectory(passages: DataFrame, bucket_us: int = 10 * MINUTE_US) -> DataFrame:
@@ -494,3 +536,11 @@ def car_trajectory_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def local_time_shift_job(spark: SparkSession, folder: str) -> DataFrame:
     return local_time_shift(readings(spark, folder))
+
+
+def plate_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return plate_conflicts(read_table(spark, folder, "car_passages"))
+
+
+def channel_link_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    return channel_link_travel_times(read_table(spark, folder, "car_passages"))

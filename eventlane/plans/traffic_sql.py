@@ -225,3 +225,26 @@ SELECT channel_id, hour_start, n_messages, n_copies, n_no_car, n_no_event_time,
        n_glitches, n_late
 FROM m JOIN q USING (channel_id, hour_start)
 """
+
+PLATE_CONFLICTS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY car_id ORDER BY event_ts, arrival_ts, seq) AS k
+           FROM ({_READINGS}) WHERE car_id IS NOT NULL AND event_ts IS NOT NULL),
+p AS (SELECT a.seq, a.car_id, a.channel_id, a.event_ts, arg_max(b.seq, b.k) AS other_seq
+      FROM r a JOIN r b ON a.car_id = b.car_id AND b.k < a.k AND b.channel_id <> a.channel_id
+                       AND b.event_ts >= a.event_ts - INTERVAL 10 SECOND
+      GROUP BY ALL)
+SELECT p.*, o.channel_id AS other_channel, o.event_ts AS other_event_ts FROM p JOIN r o ON o.seq = p.other_seq
+"""
+
+CHANNEL_LINK_TRAVEL_TIMES_SQL = f"""
+WITH r AS (SELECT car_id, channel_id AS to_channel, event_ts,
+                  lag(channel_id) OVER w AS from_channel, lag(event_ts) OVER w AS left_at
+           FROM ({_READINGS}) WHERE car_id IS NOT NULL AND event_ts IS NOT NULL
+           WINDOW w AS (PARTITION BY car_id ORDER BY event_ts, arrival_ts, seq)),
+t AS (SELECT *, (epoch_us(event_ts) - epoch_us(left_at)) / 1e6 AS seconds,
+             to_timestamp((epoch_us(left_at) // 3600000000) * 3600) AS hour_start
+      FROM r WHERE from_channel <> to_channel AND event_ts <= left_at + INTERVAL 10 MINUTE)
+SELECT from_channel, to_channel, hour_start, count(*) AS n_trips, count(DISTINCT car_id) AS n_cars,
+       avg(seconds) AS avg_seconds, quantile_disc(seconds, 0.5) AS median_seconds
+FROM t GROUP BY from_channel, to_channel, hour_start
+"""

@@ -32,6 +32,8 @@ CASES = [
     (traffic.local_time_shift_job, traffic_sql.LOCAL_TIME_SHIFT_SQL),
     (traffic.passage_messages_text_job, traffic_sql.PASSAGE_MESSAGES_TEXT_SQL),
     (traffic.channel_data_quality_job, traffic_sql.CHANNEL_DATA_QUALITY_SQL),
+    (traffic.plate_conflicts_job, traffic_sql.PLATE_CONFLICTS_SQL),
+    (traffic.channel_link_travel_times_job, traffic_sql.CHANNEL_LINK_TRAVEL_TIMES_SQL),
     (words.tokenize_lines_job, words_sql.TOKENIZE_LINES_SQL),
     (words.running_word_count_job, words_sql.RUNNING_WORD_COUNT_SQL),
     (words.stop_word_count_job, words_sql.STOP_WORD_COUNT_SQL),
@@ -56,6 +58,8 @@ CASES = [
     (cities.city_lookup_stream_job, cities_sql.CITY_LOOKUP_STREAM_SQL),
     (topics.passage_feed_batch_job, topics_sql.PASSAGE_FEED_SQL),
     (topics.labelled_lines_job, topics_sql.LABELLED_LINES_SQL),
+    (topics.hot_items_per_window_job, topics_sql.HOT_ITEMS_PER_WINDOW_SQL),
+    (topics.item_purchase_funnel_job, topics_sql.ITEM_PURCHASE_FUNNEL_SQL),
     (devices.device_readings_flatten_job, devices_sql.DEVICE_READINGS_FLATTEN_SQL),
     (devices.device_readings_all_keys_job, devices_sql.DEVICE_READINGS_ALL_KEYS_SQL),
     (devices.device_reading_stats_job, devices_sql.DEVICE_READING_STATS_SQL),

@@ -151,12 +151,16 @@ def session_word_sum_processing(lines: DataFrame, gap_us: int = 10 * SECOND_US,
     return session_totals(first_words(lines, "arrival_ts", parsed_only=False), ["word"], "t", gap_us, bucket_us)
 
 
+def word_occurrences(lines: DataFrame) -> DataFrame:
+    """Every word with its line's arrival time, whatever the head."""
+    p = parse_timed_lines(lines).select("seq", "arrival_ts", F.posexplode("words").alias("_pos", "word"))
+    return p.withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
+
+
 def session_word_rows_processing(lines: DataFrame, gap_us: int = 10 * SECOND_US,
                                  bucket_us: int = 60 * SECOND_US) -> DataFrame:
     """Every word occurrence with its per-word arrival-time session bounds."""
-    p = parse_timed_lines(lines).select("seq", "arrival_ts", F.posexplode("words").alias("_pos", "word"))
-    p = p.withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
-    s = with_sessions(p, ["word"], "arrival_ts", gap_us, bucket_us)
+    s = with_sessions(word_occurrences(lines), ["word"], "arrival_ts", gap_us, bucket_us)
     return s.select("seq", "position", "word", "session_start", "session_end")
 
 

@@ -60,7 +60,7 @@ def _alerts_with_channel(passages: DataFrame, threshold: int, bucket_us: int) ->
     return with_alerts(r, threshold)
 
 
-def with_alerts(r: DataFrame, threshold: int) -> DataFrame:
+def with_alerts(r: DataFrame, threshold: int = 30) -> DataFrame:
     """Add ``alert`` and ``message`` to readings that carry their previous speed."""
     alert = (F.col("previous_speed").isNotNull() & (F.col("previous_speed") != 0)
              & (F.col("speed") - F.col("previous_speed") > threshold))
@@ -110,15 +110,22 @@ def udaf_speed_sum(passages: DataFrame) -> DataFrame:
 
 
 def _changes(passages: DataFrame, bucket_us: int) -> DataFrame:
-    """Per reading: running count k, previous sum, and whether the exact mean changed.
-
-    The mean moves from S/(k-1) to (S+x)/k; it is unchanged exactly when
-    x * (k-1) == S, which compares integers instead of rounded doubles.
-    """
+    """mean_changes() of every reading."""
     r = _not_null(passages, "car_id", "speed").select("seq", "car_id", "arrival_ts", "speed")
     r = keyed_prefix(r, ["car_id"], ARRIVAL,
                      [Prefix("_s_prev", "sum", "speed", inclusive=False), Prefix("_k", "count", "speed")],
                      bucket_us=bucket_us, distinct_on="seq")
+    return mean_changes(r)
+
+
+def mean_changes(r: DataFrame) -> DataFrame:
+    """Whether each reading changes its car's exact mean, and the means before
+    and after; ``_s_prev`` is the sum of the car's earlier speeds and ``_k`` the
+    number of its readings up to this one.
+
+    The mean moves from S/(k-1) to (S+x)/k; it is unchanged exactly when
+    x * (k-1) == S, which compares integers instead of rounded doubles.
+    """
     s_prev = F.coalesce(F.col("_s_prev"), F.lit(0))
     k = F.col("_k")
     return r.select(
@@ -133,11 +140,15 @@ def mean_speed_changelog(passages: DataFrame, bucket_us: int = SCAN_BUCKET_US) -
     """Retract changelog of the per-car mean: a changed mean emits a retraction
     of the old row and an addition of the new one; an unchanged mean emits
     nothing; a car's first reading emits one addition."""
-    c = _changes(passages, bucket_us).where("_changed")
+    return changelog_rows(_changes(passages, bucket_us))
+
+
+def changelog_rows(changes: DataFrame) -> DataFrame:
+    """Retractions and additions from mean_changes()."""
     rows = F.when(F.col("_first"), F.array(F.struct(F.lit(True).alias("is_add"), F.col("_new_mean").alias("avg_speed")))) \
             .otherwise(F.array(F.struct(F.lit(False).alias("is_add"), F.col("_old_mean").alias("avg_speed")),
                                F.struct(F.lit(True).alias("is_add"), F.col("_new_mean").alias("avg_speed"))))
-    return c.select("seq", "car_id", F.inline(rows))
+    return changes.where("_changed").select("seq", "car_id", F.inline(rows))
 
 
 def mean_speed_upserts(passages: DataFrame, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:

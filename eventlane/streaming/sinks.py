@@ -28,11 +28,12 @@ ROW_GROUP = 20_000
 SNAPSHOT_EVERY = 20
 
 
-def stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """What the micro-batches so far have written, or None before the first.
-    Any other failure to read is an error, never an empty table."""
+def stored_batches(spark: SparkSession, path: str, folders: str = "") -> DataFrame | None:
+    """What the micro-batches so far have written, or None before the first;
+    ``folders`` is a pattern of folders in ``path`` to read alone.  Any other
+    failure to read is an error, never an empty table."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("basePath", path).parquet(f"{path}/{folders}" if folders else path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -291,33 +292,63 @@ def upsert_statement(url: str, table: str, staging: str, columns: Sequence[str],
     if kind == "postgresql":
         return (f"INSERT INTO {table} ({names}) {staged} "
                 f"ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {', '.join(f'{c} = EXCLUDED.{c}' for c in others)}")
+    end = ";" if kind == "sqlserver" else ""  # which that database requires and others refuse
     return (f"MERGE INTO {table} t USING {staging} s ON ({' AND '.join(f't.{k} = s.{k}' for k in keys)}) "
             f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in others)} "
-            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({', '.join('s.' + c for c in columns)})")
+            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({', '.join('s.' + c for c in columns)}){end}")
 
 
-def jdbc_upsert(batch: DataFrame, url: str, table: str, keys: Sequence[str], staging: str,
-                properties: dict) -> None:
-    """Upsert a micro-batch into a relational table over JDBC.
+# Column types by database.  Text that is part of a key is compared byte by byte, with
+# trailing spaces, so that texts which differ only in case or spaces keep rows of their own.
+_COLUMN_TYPES = {
+    "mysql": {"text": "VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin", "timestamp": "DATETIME(6)", "bigint": "BIGINT", "double": "DOUBLE"},
+    "mariadb": {"text": "VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_nopad_bin", "timestamp": "DATETIME(6)", "bigint": "BIGINT", "double": "DOUBLE"},
+    "postgresql": {"text": 'TEXT COLLATE "C"', "timestamp": "TIMESTAMP", "bigint": "BIGINT", "double": "DOUBLE PRECISION"},
+}
 
-    The batch (one row per key, full values) is written to a staging table by
-    the executors, then one statement updates matching rows and inserts the
-    rest.  Replays are harmless because values are totals.
-    """
-    batch.write.mode("overwrite").jdbc(url, staging, properties=properties)
-    jvm = batch.sparkSession.sparkContext._jvm
+
+def create_statement(url: str, table: str, columns: dict[str, str], keys: Sequence[str]) -> str | None:
+    """SQL that creates a table with a unique key unless it exists; None for
+    databases whose tables must be created beforehand."""
+    types = _COLUMN_TYPES.get(url.split(":")[1])
+    if types is None:
+        return None
+    body = ", ".join(f"{name} {types[kind]}{' NOT NULL' if name in keys else ''}" for name, kind in columns.items())
+    return f"CREATE TABLE IF NOT EXISTS {table} ({body}, PRIMARY KEY ({', '.join(keys)}))"
+
+
+def _execute(spark: SparkSession, url: str, properties: dict, statement: str) -> None:
+    jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, str(v))
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(upsert_statement(url, table, staging, batch.columns, keys))
+        stmt.executeUpdate(statement)
         stmt.close()
     finally:
         conn.close()
 
 
+def create_keyed_table(spark: SparkSession, url: str, table: str, columns: dict[str, str], keys: Sequence[str], properties: dict) -> None:
+    statement = create_statement(url, table, columns, keys)
+    if statement:
+        _execute(spark, url, properties, statement)
+
+
+def jdbc_upsert(batch: DataFrame, url: str, table: str, keys: Sequence[str], staging: str,
+                properties: dict) -> None:
+    """Upsert a micro-batch into a relational table over JDBC.
+
+    The batch (one row per key, full values) is written to a staging table by
+    the executors, then one statement updates matching rows and inserts the
+    rest.  Replays are harmless because values are totals.
+    """
+    batch.write.mode("overwrite").jdbc(url, staging, properties=properties)
+    _execute(batch.sparkSession, url, properties, upsert_statement(url, table, staging, batch.columns, keys))
+
+
 def write_kafka(batch: DataFrame, bootstrap_servers: str, topic: str, **options) -> None:
     """Publish rows with a ``value`` (and optional ``key``) column to Kafka."""
     writer = batch.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)

@@ -32,3 +32,9 @@ def data_dir():
 def small(data_dir):
     """The smallest generated table folder."""
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture
+def run_dir(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    return tempfile.mkdtemp(prefix="stream-", dir=os.path.dirname(root) if os.path.isabs(root) else None)

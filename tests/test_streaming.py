@@ -6,11 +6,9 @@ the second run also redelivers copies of rows the first run already read.
 
 import os
 from collections import Counter
-import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from eventlane.plans import traffic, words
@@ -47,12 +45,6 @@ def _feed(folder, name, table, part):
     os.utime(path, (stamp, stamp))
 
 
-@pytest.fixture
-def run_dir(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    return tempfile.mkdtemp(prefix="stream-", dir=os.path.dirname(root) if os.path.isabs(root) else None)
-
-
 def _two_runs(spark, small, run_dir, name, order, job):
     first, second = _split(spark, small, name, order)
     src = os.path.join(run_dir, "src")

@@ -22,14 +22,16 @@ SELECT DISTINCT msg_offset, 'msg> ' || value AS line FROM passage_messages
 
 # Valid messages of the behavior topic, with quotes around a field removed.
 # The tables quote a field only around text without commas or quotes.
-_BEHAVIOR = """
-SELECT msg_ts AS event_time, log_offset, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS item_id,
-       lower(trim(f[3], ' ')) AS behavior
+BEHAVIOR_TOPIC_TABLE_SQL = """
+SELECT msg_ts AS event_time, CAST(log_partition AS BIGINT) AS log_partition, log_offset, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS item_id,
+       f[3] AS behavior
 FROM (SELECT *, list_transform(string_split(value, ','), lambda x: CASE WHEN starts_with(x, '"') THEN x[2:-2] ELSE x END) AS f
       FROM (SELECT DISTINCT * FROM behavior_messages))
 WHERE len(f) = 3 AND regexp_full_match(f[1], '([+-]?[0-9]+)?') AND regexp_full_match(f[2], '([+-]?[0-9]+)?')
 """
 
+_BEHAVIOR = f"SELECT * REPLACE (lower(trim(behavior, ' ')) AS behavior) FROM ({BEHAVIOR_TOPIC_TABLE_SQL})"
+
 HOT_ITEMS_PER_WINDOW_SQL = f"""
 WITH v AS (SELECT item_id, epoch_us(event_time) // 300000000 - k.i AS slide
            FROM ({_BEHAVIOR}), range(12) k(i) WHERE behavior = 'view' AND item_id IS NOT NULL),

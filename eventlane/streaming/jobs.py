@@ -13,33 +13,43 @@ the job's output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlane.functions.time import MINUTE_US, format_utc, from_micros, micros
-from eventlane.operators.scan import Prefix, keyed_prefix
+from eventlane.functions.time import MINUTE_US, SECOND_US, format_utc, micros
 from eventlane.plans.topics import labelled, parse_passage_values, PASSAGE_COLUMNS
 from eventlane.plans.traffic import ARRIVAL, with_alerts
 from eventlane.plans.words import STOP_WORD, tokens
 from eventlane.sources.tables import stream_table
-from eventlane.streaming.runner import StreamPaths, run_available, use_rocksdb_state
-from eventlane.streaming.sinks import (BatchTable, FileKeyValueStore, FileSearchIndex, NewestTable,
-                                      UpsertTable, jdbc_upsert, newest_per_key, shared_uri, stored_batches, write_documents,
+from eventlane.streaming.runner import StreamPaths, run_available
+from eventlane.streaming.seen import SeenKeys, add_to_totals, with_previous_speed
+from eventlane.streaming.sinks import (BatchTable, NewestTable, UpsertTable, jdbc_upsert, stored_batches, write_documents,
                                       write_key_values)
 
 
-def _dedup(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redelivered copies, however late they come.  Every id is remembered
-    in the state store, which keeps it on disk; no original is ever dropped."""
-    use_rocksdb_state(stream.sparkSession)
-    return stream.dropDuplicates([key])
+def run_once_each(stream: DataFrame, paths: StreamPaths, key: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Run a stream whose messages may come again: ``write(batch, batch_id)`` gets
+    one row per ``key``, and none that an earlier batch has brought.  Copies repeat
+    the arrival time of the first message."""
+    seen = SeenKeys(paths.table("seen"), [key], "arrival_ts")
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        new = seen.new(batch, batch_id).persist()
+        try:
+            write(new, batch_id)
+            seen.save(new, batch_id)
+        finally:
+            new.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(write_new), paths.checkpoint)
 
 
 # ---------------------------------------------------------------- word counts
 
-def _word_totals_stream(lines: DataFrame, stop_word: str | None) -> DataFrame:
+def _word_totals(lines: DataFrame, stop_word: str | None) -> DataFrame:
     t = tokens(lines)
     if stop_word is not None:
         t = t.where(F.col("word") != stop_word)
@@ -51,13 +61,11 @@ WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.Struc
 
 def checkpointed_word_count(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
                             stop_word: str | None = STOP_WORD) -> DataFrame:
-    """Per-word totals kept in checkpointed aggregation state; every changed
-    total is upserted by word (update mode).  A line delivered again (same
-    line_id) counts once.  Returns the table content."""
+    """Per-word totals in a table keyed by word, to which every batch adds its own
+    counts.  A line delivered again (same line_id) counts once.  Returns the
+    table content."""
     table = UpsertTable(paths.table("word_counts"), ["word"])
-    once = _dedup(lines, "line_id")
-    run_available(_word_totals_stream(once, stop_word).writeStream.outputMode("update")
-                  .foreachBatch(table.write), paths.checkpoint)
+    run_once_each(lines, paths, "line_id", lambda new, batch_id: add_to_totals(table, _word_totals(new, stop_word), ["count"], batch_id))
     return table.read(spark, WORD_COUNT_SCHEMA)
 
 
@@ -90,7 +98,7 @@ def word_count_to_database(spark: SparkSession, lines: DataFrame, paths: StreamP
         else:
             table.write(batch, batch_id)
 
-    run_available(_word_totals_stream(lines, None).writeStream.outputMode("update").foreachBatch(write),
+    run_available(_word_totals(lines, None).writeStream.outputMode("update").foreachBatch(write),
                   paths.checkpoint)
     if jdbc:
         return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=jdbc.get("properties", {}))
@@ -100,49 +108,53 @@ def word_count_to_database(spark: SparkSession, lines: DataFrame, paths: StreamP
 def word_count_to_key_value(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
                             client_factory=None) -> DataFrame | None:
     """Running totals stored as decimal text under each word's key, and the
-    same totals printed as ``(word,count)`` lines to a second sink.  Returns
-    the content (key, value) of the store below ``paths``; a client of the
-    caller's own fills a store that only the caller can read, so nothing is
-    returned then."""
-    store_root = shared_uri(spark, paths.table("key_value"))
-    printed = BatchTable(paths.table("printed"))
+    same totals printed as ``(word,count)`` lines to a second sink.
+
+    Totals go to the caller's key-value store, if ``client_factory`` makes
+    clients for one; only the caller can read it, so nothing is returned then.
+    Otherwise they go to a keyed table below ``paths``, whose content (key,
+    value) is returned."""
+    store, printed = UpsertTable(paths.table("key_value"), ["key"]), BatchTable(paths.table("printed"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            factory = client_factory or (lambda: FileKeyValueStore(store_root, batch_id))
-            write_key_values(batch.select("word", F.col("count").cast("string").alias("count")),
-                             "word", "count", factory)
+            pairs = batch.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
+            if client_factory:
+                write_key_values(pairs, "key", "value", client_factory)
+            else:
+                store.write(pairs, batch_id)
             printed.write(batch.select(F.concat(F.lit("("), F.col("word"), F.lit(","),
                                                 F.col("count").cast("string"), F.lit(")")).alias("line")),
                           batch_id)
         finally:
             batch.unpersist()
 
-    run_available(_word_totals_stream(lines, None).writeStream.outputMode("update").foreachBatch(write),
+    run_available(_word_totals(lines, None).writeStream.outputMode("update").foreachBatch(write),
                   paths.checkpoint)
-    return None if client_factory else FileKeyValueStore.read(spark, store_root).select("key", "value")
+    return None if client_factory else store.read(spark, "key string, value string")
 
 
 def line_index_documents(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
                          client_factory=None, bulk_size: int = 500) -> DataFrame | None:
     """Every line as a search document {message, ingest_ts} under the id
-    ``line_id``; a replayed batch overwrites the same documents.  Returns the
-    index below ``paths``, or nothing when the caller's own client is used."""
-    root = shared_uri(spark, paths.table("index"))
+    ``line_id``; a replayed batch overwrites the same documents.
+
+    Documents go to the caller's search index, if ``client_factory`` makes clients
+    for one, and nothing is returned then; otherwise to a keyed table below
+    ``paths``, which is returned."""
+    index = UpsertTable(paths.table("index"), ["doc_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        factory = client_factory or (lambda: FileSearchIndex(root, batch_id))
         docs = batch.select(F.col("line_id").cast("string").alias("doc_id"), F.col("line").alias("message"),
-                            F.unix_micros(F.current_timestamp()).alias("ingest_us"))
-        write_documents(docs, "doc_id", factory, bulk_size)
+                            F.current_timestamp().alias("ingest_ts"))
+        if client_factory:
+            write_documents(docs, "doc_id", client_factory, bulk_size)
+        else:
+            index.write(docs, batch_id)
 
     run_available(lines.writeStream.foreachBatch(write), paths.checkpoint)
-    if client_factory:
-        return None
-    docs = FileSearchIndex.read(spark, root)
-    body = F.from_json("source", "message string, ingest_us bigint")
-    return docs.select("doc_id", body["message"].alias("message"), from_micros(body["ingest_us"]).alias("ingest_ts"))
+    return None if client_factory else index.read(spark, "doc_id string, message string, ingest_ts timestamp")
 
 
 def word_index_insert(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> DataFrame:
@@ -171,11 +183,10 @@ def word_index_insert(spark: SparkSession, lines: DataFrame, paths: StreamPaths)
 # ---------------------------------------------------------------- message logs
 
 def passage_redelivery_dedup(spark: SparkSession, passages: DataFrame, paths: StreamPaths) -> DataFrame:
-    """One row per seq, appended to a clean table; seen ids live in
-    checkpointed state, so copies arriving after a restart are dropped too."""
+    """One row per seq, appended to a clean table; copies that come after a
+    restart are dropped too."""
     table = BatchTable(paths.table("clean"))
-    clean = _dedup(passages, "seq")
-    run_available(clean.writeStream.outputMode("append").foreachBatch(table.write), paths.checkpoint)
+    run_once_each(passages, paths, "seq", table.write)
     return table.read(spark, passages.schema)
 
 
@@ -185,17 +196,13 @@ def passage_feed_ingest(spark: SparkSession, messages: DataFrame, paths: StreamP
     table, malformed messages (offset, raw value, reason) to a quarantine
     table.  Returns (clean, quarantine)."""
     clean, bad = BatchTable(paths.table("passages")), BatchTable(paths.table("quarantine"))
-    parsed = parse_passage_values(_dedup(messages, "msg_offset"), "value", delimiter)
+    parsed = parse_passage_values(messages, "value", delimiter)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            clean.write(batch.where(F.col("reason").isNull()).select(*PASSAGE_COLUMNS), batch_id)
-            bad.write(batch.where(F.col("reason").isNotNull()).select("msg_offset", "value", "reason"), batch_id)
-        finally:
-            batch.unpersist()
+    def write(new: DataFrame, batch_id: int) -> None:
+        clean.write(new.where(F.col("reason").isNull()).select(*PASSAGE_COLUMNS), batch_id)
+        bad.write(new.where(F.col("reason").isNotNull()).select("msg_offset", "value", "reason"), batch_id)
 
-    run_available(parsed.writeStream.foreachBatch(write), paths.checkpoint)
+    run_once_each(parsed, paths, "msg_offset", write)
     schema = parsed.select(*PASSAGE_COLUMNS).schema
     bad_schema = parsed.select("msg_offset", "value", "reason").schema
     return clean.read(spark, schema), bad.read(spark, bad_schema)
@@ -205,32 +212,31 @@ def topic_lines_print(spark: SparkSession, messages: DataFrame, paths: StreamPat
                       label: str = "msg") -> DataFrame:
     """``label> value`` per message, written as text files by the executors
     (one folder per batch) and kept with its offset."""
-    lines = labelled(_dedup(messages, "msg_offset"), label)
     table = BatchTable(paths.table("lines"))
     text_root = paths.table("text")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{text_root}/batch_id={batch_id}")
-            table.write(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def write(new: DataFrame, batch_id: int) -> None:
+        lines = labelled(new, label)
+        lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{text_root}/batch_id={batch_id}")
+        table.write(lines, batch_id)
 
-    run_available(lines.writeStream.foreachBatch(write), paths.checkpoint)
-    return table.read(spark, lines.schema)
+    run_once_each(messages, paths, "msg_offset", write)
+    return table.read(spark, labelled(messages, label).schema)
 
 
 # ---------------------------------------------------------------- per-car state
 
 def running_speed_total_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Per-car total speed and reading count kept in checkpointed aggregation
-    state (partial sums are merged, so batching does not matter); the latest
-    row per car is upserted."""
-    r = _dedup(passages, "seq").where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
-    totals = r.groupBy("car_id").agg(F.sum("speed").alias("total_speed"), F.count(F.lit(1)).alias("n_readings"))
+    """Per-car total speed and reading count in a table keyed by car, to which
+    every batch adds its own sums, so batching does not matter."""
+    r = passages.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
     table = UpsertTable(paths.table("totals"), ["car_id"])
-    run_available(totals.writeStream.outputMode("update").foreachBatch(table.write), paths.checkpoint)
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        sums = new.groupBy("car_id").agg(F.sum("speed").alias("total_speed"), F.count(F.lit(1)).alias("n_readings"))
+        add_to_totals(table, sums, ["total_speed", "n_readings"], batch_id)
+
+    run_once_each(r, paths, "seq", write)
     schema = T.StructType([T.StructField("car_id", T.StringType()), T.StructField("total_speed", T.LongType()),
                            T.StructField("n_readings", T.LongType())])
     return table.read(spark, schema)
@@ -266,28 +272,20 @@ def acceleration_alerts_stream(spark: SparkSession, passages: DataFrame, paths:
 
     Each car's last reading is a row of a keyed table below ``paths``.  Inside
     a batch the bucketed scan finds the previous reading, so a busy car is
-    spread over many tasks.  A reading that isn't newer than its car's last
-    one is a redelivered copy.
+    spread over many tasks.  A reading that comes after a later one of its car
+    can't be judged any more; it is kept in the table ``out_of_order``.
     """
     last = NewestTable(paths.table("last_readings"), ["car_id"], ARRIVAL)
-    table = BatchTable(paths.table("alerts"))
+    table, out_of_order = BatchTable(paths.table("alerts")), BatchTable(paths.table("out_of_order"))
+    rows = passages.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull()).select("car_id", *ARRIVAL, "speed")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull()).select("car_id", *ARRIVAL, "speed")
-        known = last.read(spark, rows.schema, before=batch_id).select(
-            "car_id", F.struct(*ARRIVAL).alias("_last"), F.col("speed").alias("_last_speed"))
-        new = rows.join(known, "car_id", "left").where(
-            F.col("_last").isNull() | (F.struct(*ARRIVAL) > F.col("_last"))).drop("_last").persist()
-        try:
-            r = keyed_prefix(new, ["car_id"], ARRIVAL, [Prefix("previous_speed", "last", "speed", inclusive=False)],
-                             distinct_on="seq")
-            r = with_alerts(r.withColumn("previous_speed", F.coalesce("previous_speed", "_last_speed")), threshold)
-            table.write(r.where("alert").select("seq", "car_id", "speed", "previous_speed", "message"), batch_id)
-            last.write(newest_per_key(new.select(*rows.columns), ["car_id"], ARRIVAL), batch_id)
-        finally:
-            new.unpersist()
+    def write(new: DataFrame, batch_id: int) -> None:
+        r = with_alerts(with_previous_speed(new, last, batch_id), threshold).where("alert OR out_of_order").persist()
+        table.write(r.where("alert").select("seq", "car_id", "speed", "previous_speed", "message"), batch_id)
+        out_of_order.write(r.where("out_of_order").select(*rows.columns), batch_id)
+        r.unpersist()
 
-    run_available(passages.writeStream.foreachBatch(write), paths.checkpoint)
+    run_once_each(rows, paths, "seq", write)
     return table.read(spark, ALERTS)
 
 
@@ -297,10 +295,9 @@ def car_trajectory_stream(spark: SparkSession, passages: DataFrame, paths: Strea
 
     Every batch appends one piece per car and ``bucket_us`` of event time, so
     no list grows with a car's history and nothing stored is written again;
-    pieces are put in order when the paths are published.  Ids of seen
-    readings live in checkpointed state.
+    pieces are put in order when the paths are published.
     """
-    r = _dedup(passages, "seq").where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
+    r = passages.where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
     pieces, published = BatchTable(paths.table("pieces")), UpsertTable(paths.table("paths"), ["car_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -308,7 +305,7 @@ def car_trajectory_stream(spark: SparkSession, passages: DataFrame, paths: Strea
         pieces.write(batch.groupBy("car_id", bucket).agg(
             F.collect_list(F.struct("event_ts", "arrival_ts", "seq", "channel_id")).alias("readings")), batch_id)
 
-    run_available(r.writeStream.foreachBatch(write), paths.checkpoint)
+    run_once_each(r, paths, "seq", write)
     stored = stored_batches(spark, pieces.path)
     latest = None if stored is None else stored.agg(F.max("batch_id")).first()[0]
     if latest is not None:
@@ -467,15 +464,16 @@ def late_side_output_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_lookup_refreshing_stream(spark: SparkSession, lookups: DataFrame, read_files, paths: StreamPaths,
                                   reload_every_s: float = 2.0) -> DataFrame:
-    """Enrich the lookup stream against a dimension reloaded on a schedule.
+    """Enrich the lookup stream against a dimension that is reloaded while it runs.
 
     ``read_files()`` returns the dimension file versions (file_ts, line_no,
-    line) as they are now.  Before a micro-batch, when ``reload_every_s`` has
-    passed since the last reload, the versions are read again and merged into
-    the stored ones: new versions and ids are added, names are overwritten by
-    later versions, nothing is deleted.  Each lookup then takes the name from
-    the newest merged version written at or before its arrival.  Returns all
-    enriched lookups so far.
+    line) as they are now.  They are read again before a micro-batch when
+    ``reload_every_s`` has passed since the last reload, and whenever the batch
+    holds a lookup that arrived after it, so that no lookup misses a version
+    written before its arrival.  They are merged into the stored ones: new
+    versions and ids are added, names are overwritten by later versions, nothing
+    is deleted.  Each lookup takes the name from the newest merged version
+    written at or before its arrival.  Returns all enriched lookups so far.
     """
     import time
 
@@ -485,7 +483,7 @@ def city_lookup_refreshing_stream(spark: SparkSession, lookups: DataFrame, read_
 
     merged = paths.table("dimension")
     out = BatchTable(paths.table("lookups"))
-    clock = {"loaded": None}
+    loaded_at = None
 
     def stored_before(batch_id: int):
         rows = stored_batches(spark, merged)
@@ -495,17 +493,16 @@ def city_lookup_refreshing_stream(spark: SparkSession, lookups: DataFrame, read_
         return None if latest is None else rows.where(F.col("batch_id") == latest).drop("batch_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = stored_before(batch_id)
-        due = clock["loaded"] is None or time.monotonic() - clock["loaded"] >= reload_every_s
-        if due or versions is None:
+        nonlocal loaded_at
+        versions, newest = stored_before(batch_id), batch.agg(F.max(micros("arrival_ts"))).first()[0]
+        if (loaded_at is None or versions is None or time.time() - loaded_at >= reload_every_s
+                or newest is not None and newest >= loaded_at * SECOND_US):
+            loaded_at = time.time()
             fresh = load_dimension_versions(read_files())
             versions = fresh if versions is None else versions.unionByName(fresh).dropDuplicates(
                 ["file_ts", "city_id"])
             versions.write.mode("overwrite").parquet(f"{merged}/batch_id={batch_id}")
             versions = spark.read.parquet(f"{merged}/batch_id={batch_id}")
-            clock["loaded"] = time.monotonic()
-        else:
-            versions.write.mode("overwrite").parquet(f"{merged}/batch_id={batch_id}")
         facts = parsed_lookups(batch).where(F.col("city_id").isNotNull())
         enriched = lookup_latest_version(facts, "city_id", "arrival_ts", versions, "city_id", "file_ts",
                                          "city_name", "city_name", MISSING)

@@ -49,3 +49,10 @@ SELECT line_id, CAST(position AS INTEGER) AS position, word FROM (
     SELECT line_id, CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                          ELSE string_split(rtrim(line, ' '), ' ') END AS toks FROM text_lines))
 """
+
+CHANNEL_HOUR_REPORT_SQL = f"""
+SELECT channel_id, to_timestamp((epoch_us(event_ts) // 3600000000) * 3600) AS hour_start, count(*) AS n_readings,
+       count(DISTINCT car_id) AS n_cars, avg(speed) AS avg_speed, max(speed) AS max_speed, count(*) FILTER (alert) AS n_alerts
+FROM (SELECT DISTINCT * FROM car_passages) LEFT JOIN (SELECT seq, alert FROM ({ACCELERATION_ALERTS_SQL})) USING (seq)
+WHERE event_ts IS NOT NULL GROUP BY 1, 2
+"""

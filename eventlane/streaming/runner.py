@@ -9,9 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlane.config import new_scratch_dir
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 @dataclass(frozen=True)
 class StreamPaths:
     """Where one streaming job keeps its checkpoint and its output tables.
@@ -33,13 +30,6 @@ class StreamPaths:
         return cls(new_scratch_dir(spark, job))
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed-state operators (transformWithState) need the RocksDB state store,
-    which also keeps large state on local disk instead of the JVM heap."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Run until everything available at start has been processed, then stop.
 

@@ -10,7 +10,6 @@ through clients whose connection settings come from the caller.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from typing import Callable, Iterable, Sequence
 
@@ -22,8 +21,6 @@ from pyspark.sql.types import StructType
 BATCH = "batch_id"
 # An id that no batch reaches.
 NEVER = 2**62
-# Rows that a task holds before it writes them to its file.
-ROW_GROUP = 20_000
 # Batches after which a keyed table's whole content is stored again.
 SNAPSHOT_EVERY = 20
 
@@ -40,13 +37,6 @@ def stored_batches(spark: SparkSession, path: str, folders: str = "") -> DataFra
         raise
 
 
-def shared_uri(spark: SparkSession, path: str) -> str:
-    """The path together with the file system that Spark finds it on, so that a
-    task that opens it by other means writes to the same place."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A table that receives one folder per micro-batch (append semantics)."""
@@ -86,6 +76,13 @@ class NewestTable:
         return f"{self.path}_snapshots"
 
     def _content(self, spark: SparkSession, last_batch: int, last_snapshot: int) -> DataFrame | None:
+        at = (last_snapshot + 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY - 1
+        if last_batch < NEVER - 1 and at >= 0:  # a batch lists and reads no more than the snapshot before it and what came since
+            snapshot = stored_batches(spark, self._snapshots, f"{BATCH}={at}")
+            since = ",".join(str(k) for k in range(at + 1, last_batch + 1))
+            rows = stored_batches(spark, self.path, f"{BATCH}={{{since}}}") if since else None
+            if snapshot is not None:
+                return newest_per_key(snapshot if rows is None else rows.unionByName(snapshot), self.keys, self.order)
         rows, snapshots = stored_batches(spark, self.path), stored_batches(spark, self._snapshots)
         if rows is None:
             return None
@@ -144,93 +141,6 @@ class SearchIndexClient:
         pass
 
 
-class TaskFile:
-    """One task's rows of text, written to a Parquet file as they come.
-
-    The file is named by batch and partition, so a replayed batch overwrites
-    it.  ``root`` names its file system (see ``shared_uri``).
-    """
-
-    def __init__(self, root: str, batch_id: int, columns: Sequence[str]):
-        self.root, self.batch_id, self.columns = root, batch_id, columns
-        self.held: list[tuple] = []
-        self.writer = None
-
-    def add(self, rows: Iterable[tuple]) -> None:
-        self.held.extend(rows)
-        if len(self.held) >= ROW_GROUP:
-            self._write()
-
-    def _write(self) -> None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        from pyarrow import fs
-        from pyspark import TaskContext
-
-        context = TaskContext.get()
-        part = context.partitionId() if context is not None else 0
-        schema = pa.schema([*((name, pa.string()) for name in self.columns), ("_part", pa.int32())])
-        if self.writer is None:
-            root = self.root.replace("s3a://", "s3://", 1)
-            if root.startswith("file:"):
-                root = "/" + root[len("file:"):].lstrip("/")
-            filesystem, base = fs.FileSystem.from_uri(root)
-            folder = f"{base}/{BATCH}={self.batch_id}"
-            filesystem.create_dir(folder, recursive=True)
-            self.writer = pq.ParquetWriter(f"{folder}/part-{part:05d}.parquet", schema, filesystem=filesystem)
-        columns = list(zip(*self.held, strict=True))
-        self.writer.write_table(pa.table([*columns, [part] * len(self.held)], schema=schema))
-        self.held = []
-
-    def close(self) -> None:
-        if self.held:
-            self._write()
-        if self.writer is not None:
-            self.writer.close()
-            self.writer = None
-
-
-class FileKeyValueStore(KeyValueClient):
-    """Key-value store kept as Parquet files on a shared file system; readers
-    take the newest value per key."""
-
-    def __init__(self, root: str, batch_id: int = 0):
-        self.file = TaskFile(root, batch_id, ["key", "value"])
-
-    def set_many(self, pairs):
-        self.file.add(pairs)
-
-    def close(self):
-        self.file.close()
-
-    @staticmethod
-    def read(spark: SparkSession, root: str) -> DataFrame:
-        rows = stored_batches(spark, root)
-        if rows is None:
-            return spark.createDataFrame([], "key string, value string")
-        return newest_per_key(rows, ["key"], [BATCH, "_part"]).drop("_part")
-
-
-class FileSearchIndex(SearchIndexClient):
-    """Search index kept as Parquet files; documents are JSON text by id."""
-
-    def __init__(self, root: str, batch_id: int = 0):
-        self.file = TaskFile(root, batch_id, ["doc_id", "source"])
-
-    def index_many(self, docs):
-        self.file.add((i, json.dumps(d, ensure_ascii=False, default=str)) for i, d in docs)
-
-    def close(self):
-        self.file.close()
-
-    @staticmethod
-    def read(spark: SparkSession, root: str) -> DataFrame:
-        rows = stored_batches(spark, root)
-        if rows is None:
-            return spark.createDataFrame([], "doc_id string, source string")
-        return newest_per_key(rows, ["doc_id"], [BATCH, "_part"]).drop("_part")
-
-
 def write_key_values(batch: DataFrame, key: str, value: str,
                      client_factory: Callable[[], KeyValueClient], chunk: int = 1000) -> None:
     """SET key value for every row, one client per partition, in chunks.

@@ -87,7 +87,7 @@ def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: S
     the watermark passes its end.  Returns the closed windows plus those the
     watermark has not closed yet (all of them once the input has ended).
     """
-    from eventlane.streaming.jobs import _dedup
+    from eventlane.streaming.jobs import run_once_each
 
     carried = CarriedMax(paths.table("max_event"))
     partials = BatchTable(paths.table("partials"))
@@ -120,7 +120,7 @@ def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: S
         finally:
             batch.unpersist()
 
-    run_available(_dedup(passages, "seq").writeStream.foreachBatch(write), paths.checkpoint)
+    run_once_each(passages, paths, "seq", write)
     return current_sliding_means(spark, paths, size_us)
 
 
@@ -154,7 +154,7 @@ def window_speed_extremes_stream(spark: SparkSession, passages: DataFrame, paths
     window is written again and replaces the first result.  Returns the closed
     windows and those that are open when the input ends.
     """
-    from eventlane.streaming.jobs import _dedup
+    from eventlane.streaming.jobs import run_once_each
 
     carried, partials = CarriedMax(paths.table("max_arrival")), BatchTable(paths.table("partials"))
     closed = UpsertTable(paths.table("windows"), ["window_start"])
@@ -187,7 +187,7 @@ def window_speed_extremes_stream(spark: SparkSession, passages: DataFrame, paths
             due = due.where(F.col("_ws") + size_us > prev)
         closed.write(_extremes(due, size_us), batch_id)
 
-    run_available(_dedup(passages, "seq").writeStream.foreachBatch(write), paths.checkpoint)
+    run_once_each(passages, paths, "seq", write)
     still_open, latest = _read_batches(spark, partials, schema), carried.before(spark)
     if latest is not None:
         still_open = still_open.where(F.col("_ws") + size_us > latest)

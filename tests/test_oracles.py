@@ -6,7 +6,7 @@ import pytest
 
 from eventlane.plans import cities, cities_sql, devices, devices_sql, timed, timed_sql, topics, topics_sql
 from eventlane.plans import traffic, traffic_sql, words, words_sql
-from eventlane.streaming import jobs, jobs_sql
+from eventlane.streaming import carried, jobs, jobs_sql
 
 from .oracle import assert_same
 
@@ -58,6 +58,12 @@ CASES = [
     (cities.city_lookup_stream_job, cities_sql.CITY_LOOKUP_STREAM_SQL),
     (topics.passage_feed_batch_job, topics_sql.PASSAGE_FEED_SQL),
     (topics.labelled_lines_job, topics_sql.LABELLED_LINES_SQL),
+    (carried.city_lookup_live_updates_job, cities_sql.CITY_LOOKUP_STREAM_SQL),
+    (carried.session_word_rows_stream_job, timed_sql.SESSION_WORD_ROWS_PROCESSING_SQL),
+    (carried.channel_hour_report_database_job, jobs_sql.CHANNEL_HOUR_REPORT_SQL),
+    (carried.mean_speed_changelog_stream_job, traffic_sql.MEAN_SPEED_CHANGELOG_SQL),
+    (carried.behavior_topic_ingest_job, topics_sql.BEHAVIOR_TOPIC_TABLE_SQL),
+    (topics.behavior_topic_table_job, topics_sql.BEHAVIOR_TOPIC_TABLE_SQL),
     (topics.hot_items_per_window_job, topics_sql.HOT_ITEMS_PER_WINDOW_SQL),
     (topics.item_purchase_funnel_job, topics_sql.ITEM_PURCHASE_FUNNEL_SQL),
     (devices.device_readings_flatten_job, devices_sql.DEVICE_READINGS_FLATTEN_SQL),

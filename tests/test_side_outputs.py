@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 
 from eventlane.functions.json_arrays import parse_array_text
 from eventlane.plans import cities, devices, timed, topics
-from eventlane.streaming.sinks import FileKeyValueStore, shared_uri, upsert_statement
+from eventlane.streaming.sinks import KeyValueClient, upsert_statement, write_key_values
 
 
 def _table(spark, folder, name, rows, schema):
@@ -53,16 +53,22 @@ def test_lone_surrogates_and_deep_nesting():
     assert parse_array_text(json.dumps([{"k": {"é": [1.5, None]}}]))[1] == [[{"key": "k", "value": '{"é":[1.5,null]}'}]]
 
 
-def test_store_keeps_one_value_when_a_batch_is_replayed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("eventlane.streaming.sinks.ROW_GROUP", 2)
-    root = shared_uri(spark, f"{tmp_path}/store")
-    for batch, value in ((0, "1"), (1, "2"), (1, "2")):
-        store = FileKeyValueStore(root, batch)
-        for key in "abcde"[batch:]:
-            store.set_many([(key, value)])
-        store.close()
-    got = {r.key: r.value for r in FileKeyValueStore.read(spark, root).collect()}
-    assert got == {"a": "1", "b": "2", "c": "2", "d": "2", "e": "2"}
+class FolderStore(KeyValueClient):
+    """A store for the test: one file per key."""
+
+    def __init__(self, root):
+        self.root = root
+
+    def set_many(self, pairs):
+        for key, value in pairs:
+            (self.root / key).write_text(value)
+
+
+def test_store_keeps_one_value_when_a_batch_is_replayed(spark, tmp_path):
+    for keys, value in (("abcde", "1"), ("bcde", "2"), ("bcde", "2")):
+        pairs = spark.createDataFrame([(key, value) for key in keys], "k string, v string").repartition(3)
+        write_key_values(pairs, "k", "v", lambda: FolderStore(tmp_path), chunk=2)
+    assert {f.name: f.read_text() for f in tmp_path.iterdir()} == {"a": "1", "b": "2", "c": "2", "d": "2", "e": "2"}
 
 
 def test_upsert_speaks_the_language_of_the_database():

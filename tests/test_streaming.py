@@ -186,3 +186,39 @@ def test_keyed_table_reads_snapshots_and_later_batches_only(spark, run_dir, monk
     assert sorted(map(tuple, content.collect())) == [(0, 3), (1, 4), (2, 2), (9, 4)]
     assert {f.rsplit("/", 2)[1] for f in content.inputFiles() if "_snapshots" not in f} >= {"batch_id=4"}
     assert sorted(map(tuple, table.read(spark, batches[0].schema, before=2).collect())) == [(0, 0), (1, 1), (9, 1)]
+
+
+def test_reading_after_a_later_one_is_kept_aside(spark, run_dir):
+    """Made-up readings of one car; the second file holds an earlier arrival and a copy."""
+    src, paths = os.path.join(run_dir, "src"), StreamPaths(os.path.join(run_dir, "job"))
+
+    def feed(rows, part):
+        columns = {"seq": pa.array([r[0] for r in rows]), "car_id": ["x"] * len(rows),
+                   "arrival_ts": pa.array([1_700_000_000_000_000 + 1_000_000 * r[1] for r in rows], pa.timestamp("us", "UTC")), "speed": [r[2] for r in rows]}
+        _feed(src, "car_passages", pa.table(columns), part)
+
+    feed([(1, 0, 10), (3, 20, 50)], 1)
+    feed([(2, 10, 90), (3, 20, 50), (4, 30, 85)], 2)
+    out = jobs.acceleration_alerts_stream(spark, stream_table(spark, src, "car_passages", max_files_per_trigger=1), paths)
+    assert sorted((r.seq, r.previous_speed) for r in out.collect()) == [(3, 10), (4, 50)]
+    aside = spark.read.parquet(paths.table("out_of_order")).select("seq").collect()
+    assert [r.seq for r in aside] == [2]
+
+
+def test_lookup_sees_a_version_written_after_the_last_reload(spark, run_dir):
+    """Made-up lookups of a city that is renamed between two batches of one run."""
+    import datetime as dt
+
+    src, paths, now = os.path.join(run_dir, "src"), StreamPaths(os.path.join(run_dir, "job")), dt.datetime.now(dt.timezone.utc)
+    for part, late in enumerate((0, 3600)):
+        at = pa.array([now + dt.timedelta(seconds=late)], pa.timestamp("us", "UTC"))
+        _feed(src, "city_lookups", pa.table({"seq": [part], "arrival_ts": at, "city_ref": ["7"]}), part + 1)
+    versions = [(now - dt.timedelta(days=1), 1, "7:Old"), (now + dt.timedelta(seconds=60), 1, "7:New")]
+    reads = []
+
+    def files():
+        reads.append(len(reads))
+        return spark.createDataFrame(versions[: len(reads)], "file_ts timestamp, line_no int, line string")
+
+    out = jobs.city_lookup_refreshing_stream(spark, stream_table(spark, src, "city_lookups", max_files_per_trigger=1), files, paths, reload_every_s=1e9)
+    assert sorted((r.seq, r.city_name) for r in out.collect()) == [(0, "Old"), (1, "New")]

@@ -44,6 +44,13 @@ class Texts:
         self.offsets = offsets - first
         self.data = np.frombuffer(data, np.uint8)[first:last] if last > first else np.zeros(0, np.uint8)
 
+    @classmethod
+    def single(cls, data: np.ndarray) -> Texts:
+        """One text, given as bytes."""
+        texts = cls.__new__(cls)
+        texts.data, texts.offsets = data, np.array([0, len(data)])
+        return texts
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -117,3 +124,18 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             part = batch.slice(start, stop - start)
             yield part, Texts(part.column(column))
             start = stop
+
+
+def parts(texts: Texts, limit: int) -> Iterator[Texts]:
+    """The texts as they are, or a single text of more than ``limit`` bytes in
+    parts that end before white space, or else, in a word of that length, anywhere."""
+    if len(texts) != 1 or len(texts.data) <= limit:
+        yield texts
+        return
+    start, size = 0, len(texts.data)
+    while start < size:
+        stop = min(size, start + limit)
+        blanks = np.flatnonzero(~SPACED_WORDS[texts.data[stop : stop + limit]])
+        stop = stop + int(blanks[0]) if len(blanks) else min(size, stop + limit)
+        yield Texts.single(texts.data[start:stop])
+        start = stop

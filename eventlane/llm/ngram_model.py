@@ -1,15 +1,17 @@
-"""Interpolated modified Kneser-Ney models over the bytes of texts.
-
-Spark counts the byte 5-grams of all given texts and derives every table of the
-model with grouped counts and joins.  A 5-gram is its own 40-bit key, so no two
-collide.  The finished model is kept as arrays sorted by hash, in shards of at
-most SHARD_ENTRIES entries; texts are scored where they lie, one shard at a
-time, and never move.
+"""Interpolated modified Kneser-Ney models of texts: pairs of words, and spelling.
+
+Every byte is scored by the four bytes before it: Spark counts the byte 5-grams
+of all given texts and derives every table of that model with grouped counts and
+joins.  A 5-gram is its own 40-bit key, so no two collide.  A common word is
+also scored by the word before it (see word_pairs), and its log probability is a
+weighted mean of the two.  Both models are kept as arrays sorted by hash, in
+shards of about SHARD_ENTRIES entries; texts are scored where they lie, one shard
+at a time, and never move.  A very long text is scored in parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,11 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.config import new_scratch_dir
-from eventlane.llm.bytetext import U64, Texts, pieces
+from eventlane.llm.bytetext import U64, Texts, parts, pieces
+from eventlane.llm.columns import ddl
+from eventlane.llm.hash_array import HashArray
+from eventlane.llm.word_pairs import RARE, WordPairs, Words, counted, discounts, train_pairs
 
 ORDER = 5
 SHARD_ENTRIES = 8_000_000
-_SPREAD = U64(0x9E3779B97F4A7C15)
+#: Bytes of text that a task works on at once; it needs about a hundred times as much memory.
+SCORED_BYTES = 1 << 19
+#: Part of word pairs in the score of a common word; its spelling has the rest.  With much
+#: more, texts that have copies in the corpus stand out by being known too well.
+WORD_WEIGHT = 0.2
 
 
 def _grams(texts: Texts) -> np.ndarray:
@@ -39,42 +48,6 @@ def _grams(texts: Texts) -> np.ndarray:
     return codes
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n) over all texts, counted per task before the shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged(parts):
-            keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order]
-            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            return keys[first], np.add.reduceat(counts, first)
-
-        held = []
-        for _, texts in pieces(batches):
-            if len(texts.data):
-                held.append(np.unique(_grams(texts), return_counts=True))
-            if sum(len(k) for k, _ in held[1:]) > 4_000_000:
-                held = [merged(held)]
-        if held:
-            keys, counts = merged(held)
-            for k in range(0, len(keys), 1 << 20):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + (1 << 20)].astype(np.int64)), pa.array(counts[k : k + (1 << 20)])], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _discounts(levels: DataFrame) -> dict[int, list[float]]:
-    """Modified Kneser-Ney discounts for counts of one, two, and three or more, by order."""
-    seen = {(r.size, r.n): r.k for r in levels.filter("n <= 4").groupBy("size", "n").agg(F.count(F.lit(1)).alias("k")).collect()}
-    out = {}
-    for size in range(1, ORDER + 1):
-        n = [seen.get((size, k), 0) for k in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0
-        out[size] = [min(max((k + 1) - (k + 2) * y * n[k + 1] / n[k], 0.1), k + 0.9) if n[k] and n[k + 1] else (k + 1) / 2 for k in range(3)]
-    return out
-
-
 def estimate(spark: SparkSession, counts: DataFrame) -> DataFrame:
     """Rows (size, gram, log_p, log_rest) of the model: the log probability of
     each gram's last byte after the others, and for grams that precede
@@ -85,7 +58,9 @@ def estimate(spark: SparkSession, counts: DataFrame) -> DataFrame:
         longer = spark.read.parquet(f"{folder}/{size + 1}")
         longer.groupBy(F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/{size}")
     level = {size: spark.read.schema("gram long, n long").parquet(f"{folder}/{size}") for size in range(1, ORDER + 1)}
-    discount = _discounts(reduce(DataFrame.unionAll, (t.withColumn("size", F.lit(k)) for k, t in level.items())))
+    levels = reduce(DataFrame.unionAll, (t.withColumn("size", F.lit(k)) for k, t in level.items()))
+    rare = levels.filter("n <= 4").groupBy("size", "n").count().collect()
+    discount = {size: discounts({r.n: r["count"] for r in rare if r.size == size}) for size in level}
     lower, rests = None, []
     for size, table in level.items():
         one, two, more = discount[size]
@@ -102,45 +77,6 @@ def estimate(spark: SparkSession, counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, seen + after)
 
 
-@dataclass
-class HashArray:
-    """Values by 64-bit key, sorted by the key's hash; an index over the top
-    bits of the hashes leaves a few neighbours to compare."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-    heads: np.ndarray
-    shift: int
-    longest: int
-
-    @classmethod
-    def build(cls, keys: np.ndarray, values: np.ndarray) -> HashArray:
-        hashes = keys.astype(U64) * _SPREAD
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        bits = max(1, int(len(keys)).bit_length() + 1)
-        heads = np.searchsorted(hashes, np.arange(1 << bits, dtype=U64) << U64(64 - bits)).astype(np.int32)
-        longest = int(np.diff(np.r_[heads, len(hashes)]).max(initial=0))
-        pad = np.full(longest + 1, hashes[-1] if len(hashes) else 0, U64)
-        return cls(np.r_[hashes, pad], np.r_[values[order], np.full(longest + 1, values[order][-1] if len(values) else np.nan)].astype(np.float32), heads, 64 - bits, longest if len(keys) else 0)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """Values of the keys, NaN for those that are not stored."""
-        out = np.full(len(keys), np.nan, np.float32)
-        hashes = keys * _SPREAD
-        at, left = self.heads[hashes >> U64(self.shift)], None
-        for _ in range(self.longest):
-            hit = self.hashes[at] == hashes
-            where = np.flatnonzero(hit)
-            out[where if left is None else left[where]] = self.values[at[where]]
-            miss = np.flatnonzero(~hit)
-            left = miss if left is None else left[miss]
-            if not len(left):
-                break
-            hashes, at = hashes[miss], at[miss] + 1
-        return out
-
-
 def _shard(contexts: np.ndarray, shards: int) -> np.ndarray:
     return (((contexts & U64(0xFFFFFF)) * U64(40503)) >> U64(8)) % U64(shards)
 
@@ -160,11 +96,12 @@ def _load(model: DataFrame, shard: int, shards: int) -> dict:
     return out
 
 
-def _log_likelihood(model: dict, texts: Texts, shard: int, shards: int) -> np.ndarray:
-    """Per text, the sum over those of its bytes whose context is in the shard."""
-    codes = _grams(texts)
-    own = np.arange(len(codes)) if shards == 1 else np.flatnonzero(_shard(codes >> U64(8), shards) == U64(shard))
-    total, left, codes = np.zeros(len(texts.data), np.float64), own, codes[own]
+def _spelling(model: dict, texts: Texts, shard: int, shards: int) -> np.ndarray:
+    """Log probability of each byte whose context is in the shard; zero for all others."""
+    total, left, codes = np.zeros(len(texts.data)), np.arange(len(texts.data)), _grams(texts)
+    if shards > 1:
+        own = _shard(codes >> U64(8), shards) == U64(shard)
+        left, codes = left[own], codes[own]
     for size in range(ORDER, 0, -1):
         found = model["p", size].get(codes)
         seen = ~np.isnan(found)
@@ -175,28 +112,54 @@ def _log_likelihood(model: dict, texts: Texts, shard: int, shards: int) -> np.nd
         total[left] += np.nan_to_num(model["rest", size - 1].get(codes >> U64(8)))
         codes = codes & U64((1 << 8 * (size - 1)) - 1)
     total[left] += np.log(1 / 256)
+    return total
+
+
+def _log_likelihood(spelling: dict, words: Words, texts: Texts, shard: int, shards: int) -> np.ndarray:
+    """Per text, the sum over those of its words and bytes that the shard scores."""
+    starts, ends, index, pairs = words.split(texts)
+    common, edges = index != RARE, np.zeros(len(texts.data) + 1, np.int8)
+    edges[starts[common]] += 1
+    edges[ends[common]] -= 1
+    total = _spelling(spelling, texts, shard, shards)
+    total[np.cumsum(edges[:-1], dtype=np.int8) > 0] *= 1 - WORD_WEIGHT
+    own = slice(None) if shards == 1 else np.flatnonzero(WordPairs.shard(pairs, shards) == shard)
+    total[starts[own]] += WORD_WEIGHT * words.scores(pairs[own])
     return np.diff(np.r_[0, np.cumsum(total)][texts.offsets])
 
 
-def with_log_perplexity(docs: DataFrame, model: DataFrame, name: str = "log_perplexity") -> DataFrame:
+@dataclass
+class Model:
+    """A trained model: the written table of spellings, and the word pairs."""
+
+    spelling: DataFrame
+    pairs: WordPairs
+
+
+def with_log_perplexity(docs: DataFrame, model: Model, name: str = "log_perplexity",
+                        also: Callable[[Texts], np.ndarray] | None = None, also_name: str = "") -> DataFrame:
     """Add the mean negative log probability per byte of each whole text; null
-    where there is no text.  The model must be a written table.  With more than
-    one shard, the rows are written between the passes."""
+    where there is no text.  ``also`` computes a second column of doubles in the
+    same step.  With more than one shard, the rows are written between the passes."""
     spark = docs.sparkSession
-    shards = max(1, -(-model.count() // SHARD_ENTRIES))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    shards = max(1, -(-max(model.spelling.count(), model.pairs.n_pairs) // SHARD_ENTRIES))
     docs = docs.withColumn(name, F.lit(0.0))
+    if also:
+        docs = docs.withColumn(also_name, F.lit(0.0))
     for shard in range(shards):
-        held = spark.sparkContext.broadcast(_load(model, shard, shards))
+        held = spark.sparkContext.broadcast((_load(model.spelling, shard, shards), model.pairs.load(shard, shards)))
 
         def score(batches: Iterator[pa.RecordBatch], held=held, shard=shard) -> Iterator[pa.RecordBatch]:
-            for part, texts in pieces(batches):
-                sums, sizes = _log_likelihood(held.value, texts, shard, shards), np.diff(texts.offsets)
-                so_far = part.column(name).to_numpy(zero_copy_only=False)
-                values = so_far - sums / np.maximum(sizes, 1)
-                yield part.set_column(part.num_columns - 1, name, pa.array(values, mask=sizes == 0 if shard == shards - 1 else None))
-
-        docs = docs.mapInArrow(score, f"{fields}, `{name}` double")
+            for part, texts in pieces(batches, limit=SCORED_BYTES):
+                sums, sizes = sum(_log_likelihood(*held.value, p, shard, shards) for p in parts(texts, SCORED_BYTES)), np.diff(texts.offsets)
+                at = part.schema.get_field_index(name)
+                values = part.column(at).to_numpy(zero_copy_only=False) - sums / np.maximum(sizes, 1)
+                part = part.set_column(at, name, pa.array(values, mask=sizes == 0 if shard == shards - 1 else None))
+                if also and shard == 0:
+                    part = part.set_column(part.schema.get_field_index(also_name), also_name, pa.array(also(texts)))
+                yield part
+
+        docs = docs.mapInArrow(score, ddl(docs))
         if shard < shards - 1:
             folder = new_scratch_dir(spark, "ngram_scores")
             docs.write.parquet(folder)
@@ -204,9 +167,9 @@ def with_log_perplexity(docs: DataFrame, model: DataFrame, name: str = "log_perp
     return docs
 
 
-def train(docs: DataFrame) -> DataFrame:
-    """The model of all given texts, as a written table."""
+def train(docs: DataFrame) -> Model:
+    """The model of all given texts."""
     spark = docs.sparkSession
     folder = new_scratch_dir(spark, "ngram_tables")
-    estimate(spark, count_grams(docs)).write.parquet(folder)
-    return spark.read.parquet(folder)
+    estimate(spark, counted(docs, _grams, SCORED_BYTES).withColumnRenamed("key", "gram")).write.parquet(folder)
+    return Model(spark.read.parquet(folder), train_pairs(docs, SCORED_BYTES))

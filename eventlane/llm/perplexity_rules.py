@@ -5,15 +5,18 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from eventlane.config import new_scratch_dir
-from eventlane.llm.bytetext import SPACED_WORDS, U64, Texts, mix, prefix_hashes, run_hashes, span_hashes
+from eventlane.llm.bytetext import SPACED_WORDS, U64, Texts, mix, parts, prefix_hashes, run_hashes, span_hashes
 from eventlane.llm.columns import with_text_columns
 from eventlane.llm.ngram_model import train, with_log_perplexity
 from eventlane.sources.tables import read_table
 
 MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
+#: A text of more bytes is measured by itself, with little memory besides its words' hashes.
+LONG_BYTES = 1 << 22
 #: A text is judged by its distance from its language's median, in units of the
 #: quartile distance of the texts that the model was trained on.
 BAND_WIDTH = 6.0
@@ -32,8 +35,39 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return twice, later
 
 
+def _in_repeated_windows(words: np.ndarray, word_text: np.ndarray) -> np.ndarray:
+    """Which words lie in a window of three that occurs twice or more in their text."""
+    covered = np.zeros(len(words), bool)
+    if len(words) >= 3:
+        inside = np.flatnonzero(word_text[2:] == word_text[:-2])
+        twice, _ = _repeated(mix(run_hashes(words, 3)[inside] + mix(word_text[inside].astype(U64))))
+        for k in range(3):
+            covered[inside[twice] + k] = True
+    return covered
+
+
+def _long_measures(texts: Texts) -> list[np.ndarray]:
+    """text_measures() of a single long text, part by part and line by line."""
+    counts, words = np.zeros(2, np.int64), [np.zeros(0, U64)]
+    for part in parts(texts, LONG_BYTES):
+        words.append(span_hashes(prefix_hashes(part.data), *part.words()[:2]))
+        counts += np.count_nonzero(SPACED_WORDS[part.data] & ((part.data & 0xC0) != 0x80)), np.count_nonzero(_SYMBOL[part.data])
+    words = np.concatenate(words)
+    data, seen, again, start = memoryview(texts.data), set(), 0, 0
+    for stop in (*np.flatnonzero(texts.data == 10).tolist(), len(data)):
+        if SPACED_WORDS[texts.data[start:stop]].any():
+            line = xxh3_128_digest(data[start:stop])
+            again += line in seen
+            seen.add(line)
+        start = stop + 1
+    repeated = np.count_nonzero(_in_repeated_windows(words, np.zeros(len(words), np.int8)))
+    return [np.array([x], np.int64) for x in (len(words), *counts, again, repeated)]
+
+
 def text_measures(texts: Texts) -> list[np.ndarray]:
     """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words of each text."""
+    if len(texts) == 1 and len(texts.data) > LONG_BYTES:
+        return _long_measures(texts)
     data, offsets = texts.data, texts.offsets
     starts, ends, first = texts.words()
     per_text = lambda flags: np.diff(np.r_[0, np.cumsum(flags, dtype=np.int64)][offsets])
@@ -50,12 +84,7 @@ def text_measures(texts: Texts) -> list[np.ndarray]:
 
     words = span_hashes(sums, starts, ends)
     word_text = np.repeat(np.arange(len(texts)), np.diff(first))
-    covered = np.zeros(len(words), bool)
-    if len(words) >= 3:
-        inside = np.flatnonzero(word_text[2:] == word_text[:-2])
-        twice, _ = _repeated(mix(run_hashes(words, 3)[inside] + mix(word_text[inside].astype(U64))))
-        for k in range(3):
-            covered[inside[twice] + k] = True
+    covered = _in_repeated_windows(words, word_text)
     return [np.diff(first).astype(np.int64), per_text(SPACED_WORDS[data] & ((data & 0xC0) != 0x80)), per_text(_SYMBOL[data]),
             dup_lines.astype(np.int64), np.bincount(word_text[covered], minlength=len(texts)).astype(np.int64)]
 
@@ -72,7 +101,7 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     measured = with_text_columns(docs.select("doc_id", "lang", "text"), text_measures,
-                                 "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+                                 "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long", LONG_BYTES)
     measured = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     plain = ~F.col("base_failed") & (50 * F.col("n_symbols") <= F.col("n_words")) & (20 * F.col("n_dup_lines") <= F.col("n_words"))
     model = train(measured.filter(plain))

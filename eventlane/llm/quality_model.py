@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlane.config import new_scratch_dir
 from eventlane.llm.columns import unused
-from eventlane.llm.ngram_model import train, with_log_perplexity
-from eventlane.llm.toxic_words import telling_words, with_evidence
+from eventlane.llm.ngram_model import Model, train, with_log_perplexity
+from eventlane.llm.toxic_words import evidence_by, telling_words
 from eventlane.sources.tables import read_table
 
 #: A language's cuts are so high that this share of its trusted texts is kept.
@@ -39,7 +39,7 @@ def _excess(log_perplexity, middle, text):
     return (log_perplexity - middle) * size / (size + PRIOR_BYTES)
 
 
-def fit(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def fit(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
     """From documents (doc_id, lang, text) and the ids of trusted and of toxic
     ones, if any: the model, the telling words, the scores of all documents, and each
     language's median and cuts."""
@@ -56,7 +56,7 @@ def fit(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) ->
     model = train(learned.filter("toxic = 0"))
     telling_words(learned).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    scored = with_evidence(with_log_perplexity(docs, model), words, "evidence")
+    scored = with_log_perplexity(docs, model, also=evidence_by(words), also_name="evidence")
     scored.withColumn("n_bytes", F.octet_length("text")).drop("text").write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     good = scores.join(trusted.filter(apart), "doc_id", "left_semi").filter("log_perplexity IS NOT NULL")
@@ -92,14 +92,13 @@ def keep_good(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = Non
     """The documents that classify() keeps, with all their columns; texts are
     scored again in place, which is cheaper than to move them."""
     model, words, _, cuts = fit(docs, trusted, toxic)
-    score = unused(docs, "log_perplexity")
-    scored = with_log_perplexity(docs, model, score)
-    evidence = unused(scored, "evidence")
-    scored = with_evidence(scored, words, evidence)
+    score, evidence = unused(docs, "log_perplexity"), unused(docs, "evidence")
+    scored = with_log_perplexity(docs, model, score, evidence_by(words), evidence)
     names = {c: unused(scored, c) for c in cuts.columns}
     cuts = cuts.select(*(F.col(c).alias(name) for c, name in names.items()))
     good = _good(*(F.col(c) for c in (score, evidence, names["middle"], names["reach"], names["most_evidence"])), F.col("text"))
-    return scored.join(cuts, F.col("lang").eqNullSafe(F.col(names["cut_lang"])), "left").filter(good).select(*(F.col(f"`{c}`") for c in docs.columns))
+    own = (F.col(f"`{c.replace('`', '``')}`") for c in docs.columns)
+    return scored.join(cuts, F.col("lang").eqNullSafe(F.col(names["cut_lang"])), "left").filter(good).select(*own)
 
 
 def quality_classifier_job(spark: SparkSession, folder: str) -> DataFrame:

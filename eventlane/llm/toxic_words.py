@@ -7,25 +7,25 @@ count: harmless words around an insult don't excuse it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.llm.bytetext import U64, Texts, pieces
-from eventlane.llm.columns import with_text_columns
+from eventlane.llm.bytetext import U64, Texts, parts, pieces
 from eventlane.llm.decontamination import word_hashes
 
 #: Likelihood ratio (G) from which a word is telling; of a million words without
 #: any meaning, about one gets so far.
 LEAST_RATIO = 24.0
+COUNTED_BYTES = 1 << 19
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """By word: texts that hold it, toxic ones, and those expected to be toxic."""
-    for part, texts in pieces(batches):
+    for part, texts in pieces(batches, limit=COUNTED_BYTES):
         words, first = word_hashes(texts)
         if not len(words):
             continue
@@ -51,22 +51,25 @@ def telling_words(labelled: DataFrame) -> DataFrame:
     return words.filter((F.col("toxic") > F.col("expected") + 1e-6) & (ratio >= LEAST_RATIO)).select("word", weight.alias("weight"))
 
 
-def with_evidence(docs: DataFrame, words: DataFrame, name: str) -> DataFrame:
-    """Add the summed weights of the different telling words in each whole text."""
+def evidence_by(words: DataFrame) -> Callable[[Texts], np.ndarray]:
+    """A function for tasks: the summed weights of the different telling words in each whole text."""
     found = words.toArrow()
     keys, weights = found.column("word").to_numpy().view(U64), found.column("weight").to_numpy()
     order = np.argsort(keys)
-    held = docs.sparkSession.sparkContext.broadcast((keys[order], weights[order]))
+    held = words.sparkSession.sparkContext.broadcast((keys[order], weights[order]))
 
-    def evidence(texts: Texts) -> list[np.ndarray]:
-        keys, weights = held.value
+    def hits(texts: Texts, keys: np.ndarray) -> np.ndarray:
+        """Text and telling word of each hit, as one number."""
         words, first = word_hashes(texts)
-        if not len(keys):
-            return [np.zeros(len(texts))]
         at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-        hits = np.flatnonzero(keys[at] == words)
-        owner = np.searchsorted(first, hits, side="right") - 1
-        once = np.unique(owner * len(keys) + at[hits])
-        return [np.bincount(once // len(keys), weights[once % len(keys)], len(texts)).astype(float)]
+        hit = np.flatnonzero(keys[at] == words)
+        return np.unique((np.searchsorted(first, hit, side="right") - 1) * len(keys) + at[hit])
+
+    def evidence(texts: Texts) -> np.ndarray:
+        keys, weights = held.value
+        if not len(keys):
+            return np.zeros(len(texts))
+        once = np.unique(np.concatenate([hits(part, keys) for part in parts(texts, COUNTED_BYTES)]))
+        return np.bincount(once // len(keys), weights[once % len(keys)], len(texts)).astype(float)
 
-    return with_text_columns(docs, evidence, f"{name} double")
+    return evidence

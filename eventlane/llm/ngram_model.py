@@ -24,7 +24,7 @@ from eventlane.config import new_scratch_dir
 from eventlane.llm.bytetext import U64, Texts, parts, pieces
 from eventlane.llm.columns import ddl
 from eventlane.llm.hash_array import HashArray
-from eventlane.llm.word_pairs import RARE, WordPairs, Words, counted, discounts, train_pairs
+from eventlane.llm.word_pairs import RARE, WordPairs, Words, counted, discounts, train_pairs, word_hashes
 
 ORDER = 5
 SHARD_ENTRIES = 8_000_000
@@ -136,31 +136,36 @@ class Model:
     pairs: WordPairs
 
 
-def with_log_perplexity(docs: DataFrame, model: Model, name: str = "log_perplexity",
-                        also: Callable[[Texts], np.ndarray] | None = None, also_name: str = "") -> DataFrame:
+def with_log_perplexity(docs: DataFrame, model: Model, name: str = "log_perplexity", also: Callable[[Texts], list[np.ndarray]] | None = None,
+                        also_ddl: str = "", keep_text: bool = True) -> DataFrame:
     """Add the mean negative log probability per byte of each whole text; null
-    where there is no text.  ``also`` computes a second column of doubles in the
-    same step.  With more than one shard, the rows are written between the passes."""
+    where there is no text.
+
+    ``also`` computes further columns, named by ``also_ddl``, in the same step, as
+    each step moves all texts to Python and back; ``keep_text=False`` saves the way
+    back.  With more than one shard, the rows are written between the passes.
+    """
     spark = docs.sparkSession
     shards = max(1, -(-max(model.spelling.count(), model.pairs.n_pairs) // SHARD_ENTRIES))
-    docs = docs.withColumn(name, F.lit(0.0))
-    if also:
-        docs = docs.withColumn(also_name, F.lit(0.0))
+    further = dict(column.split() for column in also_ddl.split(", ")) if also else {}
+    docs = docs.withColumn(name, F.lit(0.0)).withColumns({c: F.lit(0).cast(kind) for c, kind in further.items()})
     for shard in range(shards):
         held = spark.sparkContext.broadcast((_load(model.spelling, shard, shards), model.pairs.load(shard, shards)))
+        last = shard == shards - 1
+        kept = [k for k, c in enumerate(docs.columns) if c != "text" or keep_text or not last]
 
-        def score(batches: Iterator[pa.RecordBatch], held=held, shard=shard) -> Iterator[pa.RecordBatch]:
+        def score(batches: Iterator[pa.RecordBatch], held=held, first=shard == 0, last=last, shard=shard, kept=kept) -> Iterator[pa.RecordBatch]:
             for part, texts in pieces(batches, limit=SCORED_BYTES):
                 sums, sizes = sum(_log_likelihood(*held.value, p, shard, shards) for p in parts(texts, SCORED_BYTES)), np.diff(texts.offsets)
-                at = part.schema.get_field_index(name)
+                at = part.num_columns - len(further) - 1
                 values = part.column(at).to_numpy(zero_copy_only=False) - sums / np.maximum(sizes, 1)
-                part = part.set_column(at, name, pa.array(values, mask=sizes == 0 if shard == shards - 1 else None))
-                if also and shard == 0:
-                    part = part.set_column(part.schema.get_field_index(also_name), also_name, pa.array(also(texts)))
-                yield part
+                part = part.set_column(at, name, pa.array(values, mask=sizes == 0 if last else None))
+                for k, values in enumerate(also(texts) if also and first else (), at + 1):
+                    part = part.set_column(k, part.schema.names[k], pa.array(values))
+                yield part.select(kept)
 
-        docs = docs.mapInArrow(score, ddl(docs))
-        if shard < shards - 1:
+        docs = docs.mapInArrow(score, ddl(docs.select(*(docs[k] for k in kept))))
+        if not last:
             folder = new_scratch_dir(spark, "ngram_scores")
             docs.write.parquet(folder)
             docs = spark.read.parquet(folder)
@@ -171,5 +176,7 @@ def train(docs: DataFrame) -> Model:
     """The model of all given texts."""
     spark = docs.sparkSession
     folder = new_scratch_dir(spark, "ngram_tables")
-    estimate(spark, counted(docs, _grams, SCORED_BYTES).withColumnRenamed("key", "gram")).write.parquet(folder)
-    return Model(spark.read.parquet(folder), train_pairs(docs, SCORED_BYTES))
+    counted(docs, [_grams, word_hashes], SCORED_BYTES).write.parquet(f"{folder}/counts")
+    grams, words = (spark.read.parquet(f"{folder}/counts").filter(F.col("kind") == kind).drop("kind") for kind in (0, 1))
+    estimate(spark, grams.withColumnRenamed("key", "gram")).write.parquet(f"{folder}/model")
+    return Model(spark.read.parquet(f"{folder}/model"), train_pairs(docs, words, SCORED_BYTES))

@@ -15,6 +15,8 @@ from eventlane.sources.tables import read_table
 
 MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
+#: Bytes of text measured at once; more don't fit a core's cache, which doubles the time.
+MEASURED_BYTES = 1 << 19
 #: A text of more bytes is measured by itself, with little memory besides its words' hashes.
 LONG_BYTES = 1 << 22
 #: A text is judged by its distance from its language's median, in units of the
@@ -22,6 +24,7 @@ LONG_BYTES = 1 << 22
 BAND_WIDTH = 6.0
 #: A band is at least so wide to each side (natural log of perplexity per byte).
 LEAST_WIDTH = 0.12
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _SYMBOL = ~np.isin(np.arange(256), list(SYMBOLS), invert=True)
 
 
@@ -100,14 +103,13 @@ def judge(docs: DataFrame) -> DataFrame:
     by the base rule alone.
     """
     spark = docs.sparkSession
-    measured = with_text_columns(docs.select("doc_id", "lang", "text"), text_measures,
-                                 "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long", LONG_BYTES)
-    measured = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    plain = ~F.col("base_failed") & (50 * F.col("n_symbols") <= F.col("n_words")) & (20 * F.col("n_dup_lines") <= F.col("n_words"))
-    model = train(measured.filter(plain))
+    docs = docs.select("doc_id", "lang", "text")
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    plain = ~base_failed & (50 * F.col("n_symbols") <= F.col("n_words")) & (20 * F.col("n_dup_lines") <= F.col("n_words"))
+    model = train(with_text_columns(docs, text_measures, MEASURES, MEASURED_BYTES).filter(plain))
     folder = new_scratch_dir(spark, "perplexity_rules")
-    with_log_perplexity(measured, model).drop("text").write.parquet(folder)
-    scores = spark.read.parquet(folder)
+    with_log_perplexity(docs, model, also=text_measures, also_ddl=MEASURES, keep_text=False).write.parquet(folder)
+    scores = spark.read.parquet(folder).withColumn("base_failed", base_failed)
     quarter = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
     bands = scores.filter(plain).groupBy("lang").agg(quarter.alias("q")).select(
         F.col("lang").alias("band_lang"), F.col("q")[1].alias("middle"),

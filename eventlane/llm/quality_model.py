@@ -56,8 +56,8 @@ def fit(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) ->
     model = train(learned.filter("toxic = 0"))
     telling_words(learned).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    scored = with_log_perplexity(docs, model, also=evidence_by(words), also_name="evidence")
-    scored.withColumn("n_bytes", F.octet_length("text")).drop("text").write.parquet(f"{folder}/scores")
+    sized = docs.withColumn("n_bytes", F.octet_length("text"))
+    with_log_perplexity(sized, model, also=evidence_by(words), also_ddl="evidence double", keep_text=False).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     good = scores.join(trusted.filter(apart), "doc_id", "left_semi").filter("log_perplexity IS NOT NULL")
     middles = good.groupBy(F.col("lang").alias("cut_lang")).agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
@@ -93,7 +93,7 @@ def keep_good(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = Non
     scored again in place, which is cheaper than to move them."""
     model, words, _, cuts = fit(docs, trusted, toxic)
     score, evidence = unused(docs, "log_perplexity"), unused(docs, "evidence")
-    scored = with_log_perplexity(docs, model, score, evidence_by(words), evidence)
+    scored = with_log_perplexity(docs, model, score, evidence_by(words), f"{evidence} double")
     names = {c: unused(scored, c) for c in cuts.columns}
     cuts = cuts.select(*(F.col(c).alias(name) for c, name in names.items()))
     good = _good(*(F.col(c) for c in (score, evidence, names["middle"], names["reach"], names["most_evidence"])), F.col("text"))

@@ -51,7 +51,7 @@ def telling_words(labelled: DataFrame) -> DataFrame:
     return words.filter((F.col("toxic") > F.col("expected") + 1e-6) & (ratio >= LEAST_RATIO)).select("word", weight.alias("weight"))
 
 
-def evidence_by(words: DataFrame) -> Callable[[Texts], np.ndarray]:
+def evidence_by(words: DataFrame) -> Callable[[Texts], list[np.ndarray]]:
     """A function for tasks: the summed weights of the different telling words in each whole text."""
     found = words.toArrow()
     keys, weights = found.column("word").to_numpy().view(U64), found.column("weight").to_numpy()
@@ -65,11 +65,11 @@ def evidence_by(words: DataFrame) -> Callable[[Texts], np.ndarray]:
         hit = np.flatnonzero(keys[at] == words)
         return np.unique((np.searchsorted(first, hit, side="right") - 1) * len(keys) + at[hit])
 
-    def evidence(texts: Texts) -> np.ndarray:
+    def evidence(texts: Texts) -> list[np.ndarray]:
         keys, weights = held.value
         if not len(keys):
-            return np.zeros(len(texts))
+            return [np.zeros(len(texts))]
         once = np.unique(np.concatenate([hits(part, keys) for part in parts(texts, COUNTED_BYTES)]))
-        return np.bincount(once // len(keys), weights[once % len(keys)], len(texts)).astype(float)
+        return [np.bincount(once // len(keys), weights[once % len(keys)], len(texts)).astype(float)]
 
     return evidence

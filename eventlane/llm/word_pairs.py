@@ -4,12 +4,13 @@ Spark counts all words, then all pairs.  Words that make up at least COMMON of
 the text have an index; all others are one word, "rare", which only its spelling
 tells from others.  So the tables by word are bounded, while the pairs grow with
 the text.  A pair is its own key: the first word's index, then the second's.
-Pairs with less than PAIR_SHARE of all are left to the single words.
+Pairs seen less than LEAST_PAIRS times, or with less than PAIR_SHARE of all, are
+left to the single words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +23,16 @@ from eventlane.llm.bytetext import U64, Texts, parts, pieces, prefix_hashes, spa
 from eventlane.llm.hash_array import HashArray
 
 COMMON = 1e-5
-PAIR_SHARE = 1e-8
+LEAST_PAIRS, PAIR_SHARE = 4, 1e-8
 #: Indexes before those of common words: a text's start, and any rare word.
 START, RARE, FIRST = 0, 1, 2
 _BITS = 20
 HELD = 4_000_000
 
 
-def counted(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray], limit: int) -> DataFrame:
-    """(key, n): how often the texts hold each key, counted per task before the shuffle."""
+def counted(docs: DataFrame, keys_of: Sequence[Callable[[Texts], np.ndarray]], limit: int) -> DataFrame:
+    """(kind, key, n): how often the texts hold each key of each function in
+    ``keys_of``, counted per task before the shuffle."""
 
     def merged(held):
         keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -39,28 +41,34 @@ def counted(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray], limit: int)
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         return keys[first], np.add.reduceat(counts, first)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-
-        def rows():
-            keys, counts = merged(held)
-            for k in range(0, len(keys), 1 << 20):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + (1 << 20)].view(np.int64)), pa.array(counts[k : k + (1 << 20)])], ["key", "n"])
+    def rows(kind: int, held: list) -> Iterator[pa.RecordBatch]:
+        keys, counts = merged(held)
+        for k in range(0, len(keys), 1 << 20):
+            part = keys[k : k + (1 << 20)].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), kind, np.int32)), pa.array(part), pa.array(counts[k : k + (1 << 20)])], ["kind", "key", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[] for _ in keys_of]
         for _, texts in pieces(batches, limit=limit):
             for part in parts(texts, limit):
-                keys = keys_of(part)
-                if len(keys):
-                    held.append(np.unique(keys, return_counts=True))
-            if sum(len(k) for k, _ in held[1:]) > HELD:
-                held = [merged(held)]
-                if len(held[0][0]) > HELD:  # too many different keys to wait for more of the same
-                    yield from rows()
-                    held = []
-        if held:
-            yield from rows()
+                for function, own in zip(keys_of, held, strict=True):
+                    if len(keys := function(part)):
+                        own.append(np.unique(keys, return_counts=True))
+            for kind, own in enumerate(held):
+                if sum(len(k) for k, _ in own[1:]) > HELD:
+                    own[:] = [merged(own)]
+                    if len(own[0][0]) > HELD:  # too many different keys to wait for more of the same
+                        yield from rows(kind, own)
+                        own.clear()
+        for kind, own in enumerate(held):
+            if own:
+                yield from rows(kind, own)
+
+    return docs.select("text").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def word_hashes(texts: Texts) -> np.ndarray:
+    return span_hashes(prefix_hashes(texts.data), *texts.words()[:2])
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -112,7 +120,7 @@ class WordPairs:
 
     words: Words
     totals: np.ndarray
-    discount: list[float]
+    discount: float
     table: DataFrame
     n_pairs: int
 
@@ -126,23 +134,21 @@ class WordPairs:
         rows = self.table.filter(self.shard(F.col("key"), shards) == shard).toArrow()
         key, n = (rows.column(c).to_numpy() for c in ("key", "n"))
         first, second = key >> _BITS, key & ((1 << _BITS) - 1)
-        p = (n - _less(n, self.discount)) / self.totals[first] + np.exp(self.words.rest[first] + self.words.single[second])
+        p = (n - self.discount) / self.totals[first] + np.exp(self.words.rest[first] + self.words.single[second])
         return Words(self.words.common, self.words.single, self.words.rest, HashArray.build(key.astype(U64), np.log(p)))
 
 
-def train_pairs(docs: DataFrame, limit: int) -> WordPairs:
+def train_pairs(docs: DataFrame, words: DataFrame, limit: int) -> WordPairs:
+    """The model of all texts, from the counts (key, n) of all their words."""
     spark, folder = docs.sparkSession, new_scratch_dir(docs.sparkSession, "word_pairs")
-    hashes = lambda texts: span_hashes(prefix_hashes(texts.data), *texts.words()[:2])
-    counted(docs, hashes, limit).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
     total = words.agg(F.sum("n")).first()[0] or 0
     common = np.sort(words.filter(F.col("n") >= max(2, total * COMMON)).select("key").toArrow().column("key").to_numpy().view(U64))
     held = spark.sparkContext.broadcast(common)
-    counted(docs, lambda texts: Words(held.value, None, None).split(texts)[3], limit).write.parquet(f"{folder}/pairs")
+    counted(docs, [lambda texts: Words(held.value, None, None).split(texts)[3]], limit).drop("kind").write.parquet(f"{folder}/pairs")
     pairs, size = spark.read.parquet(f"{folder}/pairs"), len(common) + FIRST
-    discount = discounts(dict(pairs.filter("n <= 4").groupBy("n").count().collect()))
-    kept = F.col("n") >= max(2, total * PAIR_SHARE)
-    taken = F.when(kept, F.col("n") - F.when(F.col("n") == 2, discount[1]).otherwise(discount[2])).otherwise(0.0)
+    discount = discounts(dict(pairs.filter("n <= 4").groupBy("n").count().collect()))[2]  # that of counts from three on
+    kept = F.col("n") >= max(LEAST_PAIRS, total * PAIR_SHARE)
+    taken = F.when(kept, F.col("n") - discount).otherwise(0.0)
 
     def by_word(index, *values):
         rows = pairs.groupBy(index.alias("index")).agg(*values).toArrow()

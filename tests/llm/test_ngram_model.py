@@ -51,7 +51,7 @@ def test_shards_add_up(spark, prose, monkeypatch):
 
 def test_what_is_counted_grows_with_the_text(spark, prose):
     docs = spark.createDataFrame([(t,) for t in prose[1]], "text string")  # any word may follow any other here
-    small, large = (ngram_model.train_pairs(d, 1 << 19).table.count() for d in (docs.limit(10), docs))
+    small, large = (ngram_model.train(d).pairs.n_pairs for d in (docs.limit(10), docs))
     assert large > 5 * small
 
 

@@ -120,6 +120,7 @@ def find_items(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:
     lie in an occurring window, and the sorted ids of the items they are from.
 
     Null texts have no words; an item of fewer than WINDOW words is one window.
+    Items without an id count as one item, whose id is null and comes first.
     Windows are joined in blocks, so their number has no bound.
     """
     spark, folder = docs.sparkSession, new_scratch_dir(docs.sparkSession, "decontamination")
@@ -151,7 +152,7 @@ def find_items(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:
                     if old and old["places"]:
                         own = own | np.unpackbits(np.frombuffer(old["places"], np.uint8), count=len(own)).astype(bool)
                     some = bool(own.any())
-                    out.append({"n_words": len(own), "n_hit": int(own.sum()) if some else 0, "items": sorted(found.get(k, set()) | set(old["items"] if old else ())), "places": np.packbits(own).tobytes() if some else b""})
+                    out.append({"n_words": len(own), "n_hit": int(own.sum()) if some else 0, "items": sorted(found.get(k, set()) | set(old["items"] if old else ()), key=lambda i: (i is not None, i)), "places": np.packbits(own).tobytes() if some else b""})
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(out, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("places", pa.binary())]))], part.schema.names)
 
         docs = docs.mapInArrow(join, ddl(docs))

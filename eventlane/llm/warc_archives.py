@@ -39,9 +39,13 @@ IDS_PER_SHARD = 200
 CREATED = "2024-01-01T00:00:00Z"
 
 
-def _record_id(page_id: int, digest: bytes) -> str:
-    """A URN that holds the start of the payload's digest and the page's id."""
-    text = digest[:8].hex() + (page_id % 2**64).to_bytes(8, "big").hex()
+#: Header field of a record whose page has no id.
+NO_ID = "X-Page-Without-ID"
+
+
+def _record_id(page_id: int | None, digest: bytes) -> str:
+    """A URN that holds the start of the payload's digest and the page's id, or zero."""
+    text = digest[:8].hex() + ((page_id or 0) % 2**64).to_bytes(8, "big").hex()
     return f"<urn:uuid:{text[:8]}-{text[8:12]}-{text[12:16]}-{text[16:20]}-{text[20:]}>"
 
 
@@ -50,12 +54,14 @@ def _page_id(record_id: str) -> int:
     return value - 2**64 if value >= 2**63 else value
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, created: str = CREATED) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, created: str = CREATED) -> bytes:
     """One record; a revisit keeps the HTTP header and leaves out the payload."""
     digest = hashlib.sha1(payload).digest()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload) + (payload if refers_to is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(page_id, digest)}", f"WARC-Date: {created}",
             "WARC-Target-URI: " + (quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else "about:blank")]
+    if page_id is None:
+        head.append(f"{NO_ID}: 1")
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: {_record_id(refers_to, digest)}"]
     head += ["Content-Type: application/http;msgtype=response", f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}",
@@ -73,7 +79,7 @@ def _shard_limits(pages: DataFrame, shards: int) -> np.ndarray:
     """Ids at which a new shard begins."""
     total = pages.count()
     every = max(1, total // (IDS_PER_SHARD * shards))
-    ids = pages.select("page_id").filter(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).toArrow().column(0).to_numpy()
+    ids = pages.select("page_id").filter("page_id IS NOT NULL").filter(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).toArrow().column(0).to_numpy()
     return np.unique(np.quantile(ids, np.arange(1, shards) / shards, method="lower")) if shards > 1 and len(ids) else np.zeros(0, np.int64)
 
 
@@ -84,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     A null html is an empty payload.  Of pages with the same payload of at
     least ``min_revisit_bytes`` bytes, the one with the largest id is a
     response and the others refer to it; repeated rows of that id are
-    responses too.
+    responses too, and so are pages without an id.
     """
     spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("html"))
@@ -107,7 +113,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     nothing = F.lit(None)
     rows = pages.select("page_id", F.sha1("html").alias("digest"), F.lit(1).alias("kind"), nothing.cast("long").alias("refers_to"), "url", "html").unionByName(
         revisits.select("page_id", "digest", F.lit(0).alias("kind"), "refers_to", nothing.cast("string").alias("url"), nothing.cast("binary").alias("html")))
-    rows = rows.withColumn("shard", shard("page_id")).repartition(int(shards), "shard").sortWithinPartitions("shard", "page_id", "digest", "kind", "url")
+    rows = rows.withColumn("shard", shard(F.coalesce("page_id", F.lit(-(2**63))))).repartition(int(shards), "shard").sortWithinPartitions("shard", "page_id", "digest", "kind", "url")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         refers, number, written, current, place = (None, None, None), 0, 0, None, 0
@@ -164,7 +170,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     if fields["WARC-Type"] == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-                    out.append((_page_id(fields["WARC-Record-ID"]), int(http.rsplit(b": ", 1)[1]), digest, fields["WARC-Type"],
+                    out.append((None if NO_ID in fields else _page_id(fields["WARC-Record-ID"]), int(http.rsplit(b": ", 1)[1]), digest, fields["WARC-Type"],
                                 _page_id(fields["WARC-Refers-To"]) if "WARC-Refers-To" in fields else None, fields["WARC-Target-URI"], payload if fields["WARC-Type"] == "response" else None))
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)], ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"])

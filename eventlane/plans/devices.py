@@ -7,7 +7,7 @@ filtering and aggregating stay in Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -15,6 +15,7 @@ from pyspark.sql.functions import udtf
 
 from eventlane.functions.json_arrays import parse_array_text, parse_json_array
 from eventlane.functions.text import DECIMAL_PATTERN
+from eventlane.functions.time import HOUR_US, floor_time
 from eventlane.sources.tables import read_table
 
 
@@ -61,6 +62,25 @@ def device_reading_stats(readings: DataFrame) -> DataFrame:
         F.avg(F.when(numeric, F.col("value").cast("double"))).alias("avg_value"))
 
 
+def device_hourly_series(messages: DataFrame) -> DataFrame:
+    """Hourly means of every device's numeric measurements by hour of arrival,
+    without gaps: an hour without readings carries the last mean forward.
+
+    Readings shrink to one row per hour before gaps are looked for, and each such
+    row fills the hours up to the next.
+    """
+    readings = device_readings_flatten(messages.withColumn("time", floor_time("arrival_ts", HOUR_US)))
+    numeric = readings.where(F.col("type").isNotNull() & F.col("value").rlike(DECIMAL_PATTERN))
+    hours = numeric.groupBy("device", "type", F.col("time").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(F.col("value").cast("double")).alias("avg_value"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("_hour").over(Window.partitionBy("device", "type").orderBy("_hour"))
+    filled = hours.withColumn("_last", F.coalesce(following - hour, F.col("_hour"))).withColumn(
+        "hour_start", F.explode(F.sequence("_hour", "_last", hour)))
+    n = F.when(F.col("hour_start") == F.col("_hour"), F.col("_n")).otherwise(F.lit(0))
+    return filled.select("device", "type", "hour_start", n.cast("bigint").alias("n_readings"), "avg_value")
+
+
 @udtf(returnType=T.StructType([T.StructField("position", T.IntegerType()), T.StructField("type", T.StringType()),
                                T.StructField("value", T.StringType())]))
 class DeviceReadings:
@@ -97,3 +117,7 @@ def device_readings_all_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_reading_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return device_reading_stats(device_readings_flatten(read_table(spark, folder, "device_messages")))
+
+
+def device_hourly_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    return device_hourly_series(read_table(spark, folder, "device_messages"))

@@ -39,3 +39,14 @@ SELECT device, type, count(*) AS n_readings,
        avg(TRY_CAST(value AS DOUBLE)) FILTER (WHERE regexp_full_match(value, '[+-]?[0-9]+(\\.[0-9]+)?')) AS avg_value
 FROM r GROUP BY device, type
 """
+
+DEVICE_HOURLY_SERIES_SQL = f"""
+WITH f AS ({DEVICE_READINGS_FLATTEN_SQL}),
+h AS (SELECT f.device, f.type, epoch_us(m.arrival_ts) // 3600000000 AS hour, count(*) AS n, avg(CAST(f.value AS DOUBLE)) AS v
+      FROM f JOIN device_messages m USING (msg_id)
+      WHERE f.type IS NOT NULL AND regexp_full_match(f.value, '[+-]?[0-9]+(\\.[0-9]+)?') GROUP BY ALL),
+s AS (SELECT device, type, unnest(range(min(hour), max(hour) + 1)) AS hour FROM h GROUP BY device, type)
+SELECT device, type, to_timestamp(hour * 3600) AS hour_start, coalesce(n, 0) AS n_readings,
+       last_value(v IGNORE NULLS) OVER (PARTITION BY device, type ORDER BY hour) AS avg_value
+FROM s LEFT JOIN h USING (device, type, hour)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlane.config import new_scratch_dir
 from eventlane.functions.time import HOUR_US, MINUTE_US, from_micros, micros
 from eventlane.operators.dedup import one_row_per
+from eventlane.operators.scan import Prefix, keyed_prefix
 from eventlane.operators.windows import sliding_panes, tumble_start
 from eventlane.sources.tables import read_table
 from eventlane.sources.topics import parse_behavior_values, parse_passage_values
@@ -118,6 +119,23 @@ def item_purchase_funnel(table: DataFrame) -> DataFrame:
     return funnel.withColumn("buy_rate", F.col("n_buyers") / F.col("n_viewers"))
 
 
+def next_viewed_items(table: DataFrame, n: int = 10, gap_us: int = 30 * MINUTE_US, bucket_us: int = 10 * MINUTE_US) -> DataFrame:
+    """For each item, the ``n`` items that most users view next within ``gap_us``, ties by item id.
+
+    Each view's predecessor comes from the bucketed scan, so a busy user is spread
+    over many tasks, and redelivered copies are dropped in the same shuffle.
+    """
+    views = _normalised(table).where("behavior = 'view' AND user_id IS NOT NULL AND item_id IS NOT NULL").select(
+        "user_id", "log_offset", "event_time", F.struct("item_id", "event_time").alias("here"))
+    views = keyed_prefix(views, ["user_id"], ["event_time", "log_offset"], [Prefix("_from", "last", "here", inclusive=False)],
+                         bucket_us=bucket_us, distinct_on="log_offset")
+    steps = views.where((F.col("_from.item_id") != F.col("here.item_id")) & (micros("event_time") - micros(F.col("_from.event_time")) <= gap_us))
+    pairs = steps.select(F.col("_from.item_id").alias("item_id"), F.col("here.item_id").alias("next_item_id"), "user_id").distinct()
+    users = pairs.groupBy("item_id", "next_item_id").agg(F.count(F.lit(1)).alias("n_users"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("n_users"), "next_item_id"))
+    return users.withColumn("item_rank", rank).where(F.col("item_rank") <= n).select("item_id", "item_rank", "next_item_id", "n_users")
+
+
 # ---------------------------------------------------------------- jobs
 
 def passage_feed_batch_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,3 +165,7 @@ def hot_items_per_window_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_purchase_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     return item_purchase_funnel(typed_behavior(parse_behavior_values(read_table(spark, folder, "behavior_messages"))))
+
+
+def next_viewed_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    return next_viewed_items(typed_behavior(parse_behavior_values(read_table(spark, folder, "behavior_messages"))))

@@ -52,3 +52,14 @@ FROM f LEFT JOIN (SELECT * FROM after WHERE behavior = 'cart') c USING (item_id,
        LEFT JOIN (SELECT * FROM after WHERE behavior = 'buy') p USING (item_id, user_id)
 GROUP BY item_id
 """
+
+NEXT_VIEWED_ITEMS_SQL = f"""
+WITH v AS (SELECT user_id, item_id AS next_item_id, event_time, lag(item_id) OVER w AS item_id, lag(event_time) OVER w AS before
+           FROM ({_BEHAVIOR}) WHERE behavior = 'view' AND user_id IS NOT NULL AND item_id IS NOT NULL
+           WINDOW w AS (PARTITION BY user_id ORDER BY event_time, log_offset)),
+u AS (SELECT item_id, next_item_id, count(DISTINCT user_id) AS n_users FROM v
+      WHERE item_id <> next_item_id AND event_time <= before + INTERVAL 30 MINUTE GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY n_users DESC, next_item_id) AS INTEGER) AS item_rank,
+       next_item_id, n_users
+FROM u QUALIFY item_rank <= 10
+"""

@@ -337,6 +337,26 @@ def channel_link_travel_times(passages: DataFrame, gap_us: int = 10 * MINUTE_US,
     return totals.join(medians, link).select(*link, "n_trips", "n_cars", "avg_seconds", "median_seconds")
 
 
+def traffic_jams(passages: DataFrame, percent: int = 70, size_us: int = 5 * MINUTE_US) -> DataFrame:
+    """Runs of two or more neighbouring windows in which a channel's mean speed
+    lies below ``percent`` of its usual one.
+
+    Readings shrink to one row per channel and window first.  Means are compared as
+    fractions of whole numbers, so that rounding decides nothing.
+    """
+    r = _not_null(passages, "event_ts").withColumn("jam_start", tumble_start("event_ts", size_us))
+    windows = r.groupBy("channel_id", "jam_start").agg(F.count(F.lit(1)).alias("n_readings"), F.sum("speed").alias("_s"), F.count("speed").alias("_n"))
+    whole, exact = Window.partitionBy("channel_id"), lambda c: c.cast("decimal(19,0)")
+    windows = windows.withColumns({"_all_s": F.sum("_s").over(whole), "_all_n": F.sum("_n").over(whole)})
+    slow = windows.where(exact(F.col("_s") * 100) * exact(F.col("_all_n")) < exact(F.col("_all_s") * percent) * exact(F.col("_n")))
+    number = (micros("jam_start") / size_us).cast("bigint")
+    runs = slow.withColumn("_run", number - F.row_number().over(whole.orderBy("jam_start")))
+    jams = runs.groupBy("channel_id", "_run").agg(
+        F.min("jam_start").alias("jam_start"), from_micros(F.max(micros("jam_start")) + size_us).alias("jam_end"), F.sum("n_readings").alias("n_readings"),
+        (F.sum("_s") / F.sum("_n")).alias("avg_speed"), F.max(F.col("_all_s") / F.col("_all_n")).alias("usual_speed"), F.count(F.lit(1)).alias("_windows"))
+    return jams.where("_windows >= 2").drop("_run", "_windows")
+
+
 # ---------------------------------------------------------------- trajectories
 
 def car_trajectory(passages: DataFrame, bucket_us: int = 10 * MINUTE_US) -> DataFrame:
@@ -555,3 +575,7 @@ def plate_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_link_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
     return channel_link_travel_times(read_table(spark, folder, "car_passages"))
+
+
+def traffic_jams_job(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic_jams(readings(spark, folder))

@@ -248,3 +248,13 @@ SELECT from_channel, to_channel, hour_start, count(*) AS n_trips, count(DISTINCT
        avg(seconds) AS avg_seconds, quantile_disc(seconds, 0.5) AS median_seconds
 FROM t GROUP BY from_channel, to_channel, hour_start
 """
+
+TRAFFIC_JAMS_SQL = f"""
+WITH w AS (SELECT channel_id, epoch_us(event_ts) // 300000000 AS k, count(*) AS n, sum(speed)::HUGEINT AS s, count(speed)::HUGEINT AS c
+           FROM ({_READINGS}) WHERE event_ts IS NOT NULL GROUP BY ALL),
+u AS (SELECT *, sum(s) OVER (PARTITION BY channel_id) AS all_s, sum(c) OVER (PARTITION BY channel_id) AS all_c FROM w),
+r AS (SELECT *, k - row_number() OVER (PARTITION BY channel_id ORDER BY k) AS run FROM u WHERE 10 * s * all_c < 7 * all_s * c)
+SELECT channel_id, to_timestamp(min(k) * 300) AS jam_start, to_timestamp(max(k) * 300 + 300) AS jam_end,
+       CAST(sum(n) AS BIGINT) AS n_readings, sum(s) / sum(c) AS avg_speed, max(all_s / all_c) AS usual_speed
+FROM r GROUP BY channel_id, run HAVING count(*) >= 2
+"""

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from eventlane.plans import timed, topics, traffic
+from eventlane.plans import devices, timed, topics, traffic
 from eventlane.plans.timed import _MAX_MS
 
 PASSAGES = "seq long, car_id string, channel_id string, event_s double, arrival_s double"
@@ -62,6 +62,32 @@ def test_funnel_counts_steps_after_the_first_view(spark):
     assert list(map(tuple, topics.item_purchase_funnel(_behavior(spark, rows)).collect())) == [(7, 3, 1, 1, 1 / 3)]
 
 
+def test_next_items_count_each_user_once(spark):
+    rows = [(1, 0, "1,7,view"), (2, 10, "1,8,view"), (3, 11, "1,8,view"), (4, 12, "1,7,view"), (5, 13, "1,8,view"), (5, 13, "1,8,view"),
+            (6, 0, "2,7,view"), (7, 30, "2,9,view"), (8, 61, "2,7,view")]
+    got = topics.next_viewed_items(_behavior(spark, rows)).orderBy("item_id", "item_rank").collect()
+    assert list(map(tuple, got)) == [(7, 1, 8, 1), (7, 2, 9, 1), (8, 1, 7, 1)]
+
+
+def test_jams_are_runs_of_slow_windows(spark):
+    """Speeds by window of 5 minutes; the usual speed is 100, and exactly 70 is not slow."""
+    speeds = [[160], [60, 60], [50, None], [None], [60], [70], [69], [10], [131, 210], [220]]
+    rows = [(10 * k + j, "x", "A", 300.0 * k, 0.0, v) for k, own in enumerate(speeds) for j, v in enumerate(own)]
+    passages = _passages(spark, [r[:5] for r in rows]).join(spark.createDataFrame([(r[0], r[5]) for r in rows], "seq long, speed long"), "seq")
+    known = [r[5] for r in rows if r[5] is not None]
+    got = traffic.traffic_jams(passages).orderBy("jam_start").select(F.unix_seconds("jam_start"), F.unix_seconds("jam_end"), "n_readings", "avg_speed", "usual_speed")
+    assert sum(known) / len(known) == 100
+    assert list(map(tuple, got.collect())) == [(300, 900, 4, 170 / 3, 100.0), (1800, 2400, 2, 79 / 2, 100.0)]
+
+
+def test_hours_without_readings_carry_the_last_value(spark):
+    rows = [(1, 8.2, '[{"t": "1"}]'), (2, 8.9, '[{"t": "3"}, {"t": "x"}]'), (3, 11.0, '[{"t": 7}]'), (4, 9.5, '[{"u": true}]')]
+    messages = spark.createDataFrame([(k, "d", "0", h, data) for k, h, data in rows], "msg_id long, device string, time string, h double, data string")
+    messages = messages.withColumn("arrival_ts", F.timestamp_micros((F.col("h") * 3_600_000_000).cast("long"))).drop("h")
+    got = devices.device_hourly_series(messages).orderBy("hour_start").select("type", F.unix_seconds("hour_start") / 3600, "n_readings", "avg_value")
+    assert list(map(tuple, got.collect())) == [("t", 8, 2, 2.0), ("t", 9, 0, 2.0), ("t", 10, 0, 2.0), ("t", 11, 1, 7.0)]
+
+
 TIMED = [timed.explode_timed_words, timed.event_window_word_count, timed.custom_watermark_word_count, timed.late_refire_word_count,
          timed.late_side_output, timed.tumble_table_word_sum, timed.session_word_sum, timed.session_word_rows_event]
 

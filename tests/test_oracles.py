@@ -64,6 +64,9 @@ CASES = [
     (carried.mean_speed_changelog_stream_job, traffic_sql.MEAN_SPEED_CHANGELOG_SQL),
     (carried.behavior_topic_ingest_job, topics_sql.BEHAVIOR_TOPIC_TABLE_SQL),
     (topics.behavior_topic_table_job, topics_sql.BEHAVIOR_TOPIC_TABLE_SQL),
+    (topics.next_viewed_items_job, topics_sql.NEXT_VIEWED_ITEMS_SQL),
+    (devices.device_hourly_series_job, devices_sql.DEVICE_HOURLY_SERIES_SQL),
+    (traffic.traffic_jams_job, traffic_sql.TRAFFIC_JAMS_SQL),
     (topics.hot_items_per_window_job, topics_sql.HOT_ITEMS_PER_WINDOW_SQL),
     (topics.item_purchase_funnel_job, topics_sql.ITEM_PURCHASE_FUNNEL_SQL),
     (devices.device_readings_flatten_job, devices_sql.DEVICE_READINGS_FLATTEN_SQL),

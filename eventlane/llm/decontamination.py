@@ -24,6 +24,8 @@ from eventlane.sources.tables import read_table
 WINDOW = 10
 #: Documents are joined with so many windows at a time.
 BLOCK = 500_000
+#: Bytes of text that a task searches at once; it needs about a hundred times as much memory.
+SEARCHED_BYTES = 1 << 19
 _WORDS = byte_class(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -47,7 +49,7 @@ def item_windows(items: DataFrame) -> DataFrame:
     """(item_id, words): the word hashes of each distinct window of each item."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in pieces(batches):
+        for part, texts in pieces(batches, limit=SEARCHED_BYTES):
             words, first = word_hashes(texts)
             ids, out = part.column("item_id").to_pylist(), []
             for k, item in enumerate(ids):
@@ -64,7 +66,7 @@ def word_frequencies(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(held.value), np.int64)
-        for _, texts in pieces(batches):
+        for _, texts in pieces(batches, limit=SEARCHED_BYTES):
             _, at = _find(held.value, word_hashes(texts)[0])
             total += np.bincount(at, minlength=len(total))
         own = np.flatnonzero(total)
@@ -134,7 +136,7 @@ def find_items(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:
         held = spark.sparkContext.broadcast(_index(rows, texts_only))
 
         def join(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            for part, texts in pieces(batches):
+            for part, texts in pieces(batches, limit=SEARCHED_BYTES):
                 words, first = word_hashes(texts)
                 start, window = _matches(held.value, words, first)
                 change = np.zeros(len(words) + 1, np.int64)

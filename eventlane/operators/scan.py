@@ -27,7 +27,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlane.functions.time import micros
+from eventlane.functions.time import from_micros, micros
 
 BUCKET = "_scan_bucket"
 DEFAULT_BUCKET_US = 10 * 1_000_000
@@ -159,6 +159,19 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     *[f"_b_{p.out}" for p in prefixes], *[f"_pre_{p.out}" for p in prefixes])
 
 
+def next_value(df: DataFrame, keys: Sequence[str], time: str, number: str, value: str, out: str,
+               bucket_us: int = DEFAULT_BUCKET_US, distinct_on: str | None = None) -> DataFrame:
+    """Add ``out``, the ``value`` of the key's next row by (time, number), null for the last.
+
+    This is the scan of ``keyed_prefix`` over mirrored times; ``number`` is an integer
+    and ``value`` is never null.
+    """
+    mirrored = df.withColumns({"_back": from_micros(-micros(time)), "_back_number": F.bitwise_not(number)})
+    scanned = keyed_prefix(mirrored, keys, ["_back", "_back_number"], [Prefix(out, "last", value, inclusive=False)],
+                           bucket_us=bucket_us, distinct_on=distinct_on)
+    return scanned.drop("_back", "_back_number")
+
+
 def previous_two(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                  out1: str, out2: str, bucket_us: int = DEFAULT_BUCKET_US,
                  distinct_on: str | None = None) -> DataFrame:

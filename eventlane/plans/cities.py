@@ -14,6 +14,7 @@ from eventlane.config import new_scratch_dir
 from eventlane.functions.text import SIGNED_INT_PATTERN, parse_int
 from eventlane.functions.time import SECOND_US
 from eventlane.operators.enrich import asof_latest_update, lookup_latest_version, lookup_static
+from eventlane.operators.scan import Prefix, keyed_prefix, next_value
 from eventlane.sources.dimension import load_dimension_versions, skipped_line_counts
 from eventlane.sources.tables import read_table
 
@@ -85,6 +86,16 @@ def city_lookup_stream(lookups: DataFrame, updates: DataFrame, bucket_us: int =
     return out.select("seq", "city_ref", "city_name")
 
 
+def name_periods(updates: DataFrame, bucket_us: int = 600 * SECOND_US) -> DataFrame:
+    """When each key had which name: one row per change of name among parsed
+    updates.  An update that repeats the current name starts no period."""
+    named = keyed_prefix(updates, ["city_ref"], ["arrival_ts", "seq"], [Prefix("_before", "last", "city_name", inclusive=False)],
+                         bucket_us=bucket_us, distinct_on="seq")
+    changes = named.where(~F.col("city_name").eqNullSafe(F.col("_before")))
+    return next_value(changes, ["city_ref"], "arrival_ts", "seq", "arrival_ts", "valid_to", bucket_us).select(
+        "seq", F.col("city_ref").alias("city_key"), "city_name", F.col("arrival_ts").alias("valid_from"), "valid_to")
+
+
 # ---------------------------------------------------------------- jobs
 
 def dimension_file_load_job(spark: SparkSession, folder: str, skipped: str | None = None) -> DataFrame:

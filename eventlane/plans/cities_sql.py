@@ -52,3 +52,13 @@ s AS (
   FROM e)
 SELECT seq, k AS city_ref, coalesce(latest, 'Not found!') AS city_name FROM s WHERE kind = 1
 """
+
+CITY_NAME_HISTORY_SQL = """
+WITH u AS (
+  SELECT seq, arrival_ts, string_split(line, ':') AS parts FROM city_updates),
+c AS (
+  SELECT seq, arrival_ts, parts[1] AS city_key, parts[2] AS city_name FROM u WHERE len(parts) >= 2 AND parts[2] <> ''
+  QUALIFY city_name IS DISTINCT FROM lag(city_name) OVER (PARTITION BY city_key ORDER BY arrival_ts, seq))
+SELECT seq, city_key, city_name, arrival_ts AS valid_from, lead(arrival_ts) OVER (PARTITION BY city_key ORDER BY arrival_ts, seq) AS valid_to
+FROM c
+"""

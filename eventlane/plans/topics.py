@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlane.config import new_scratch_dir
 from eventlane.functions.time import HOUR_US, MINUTE_US, from_micros, micros
 from eventlane.operators.dedup import one_row_per
-from eventlane.operators.scan import Prefix, keyed_prefix
+from eventlane.operators.scan import Prefix, keyed_prefix, next_value
 from eventlane.operators.windows import sliding_panes, tumble_start
 from eventlane.sources.tables import read_table
 from eventlane.sources.topics import parse_behavior_values, parse_passage_values
@@ -119,6 +119,21 @@ def item_purchase_funnel(table: DataFrame) -> DataFrame:
     return funnel.withColumn("buy_rate", F.col("n_buyers") / F.col("n_viewers"))
 
 
+def cart_steps(table: DataFrame) -> DataFrame:
+    """Messages that put an item in a user's cart or buy it, with a flag ``in_cart`` for the former."""
+    steps = _normalised(table).where("user_id IS NOT NULL AND item_id IS NOT NULL AND behavior IN ('cart', 'buy')")
+    return steps.select("log_offset", "user_id", "item_id", "event_time", (F.col("behavior") == "cart").alias("in_cart"))
+
+
+def abandoned_carts(steps: DataFrame, wait_us: int = HOUR_US, bucket_us: int = 10 * MINUTE_US) -> DataFrame:
+    """The cart messages that neither a purchase nor another cart message of the
+    same user and item follows within ``wait_us``, with the time when that is certain."""
+    steps = next_value(steps, ["user_id", "item_id"], "event_time", "log_offset", "event_time", "_next", bucket_us, distinct_on="log_offset")
+    due = from_micros(micros("event_time") + wait_us)
+    return steps.where(F.col("in_cart") & (F.col("_next").isNull() | (F.col("_next") > due))).select(
+        "log_offset", "user_id", "item_id", F.col("event_time").alias("cart_time"), due.alias("due_time"))
+
+
 def next_viewed_items(table: DataFrame, n: int = 10, gap_us: int = 30 * MINUTE_US, bucket_us: int = 10 * MINUTE_US) -> DataFrame:
     """For each item, the ``n`` items that most users view next within ``gap_us``, ties by item id.
 

@@ -63,3 +63,10 @@ SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY n_users DE
        next_item_id, n_users
 FROM u QUALIFY item_rank <= 10
 """
+
+ABANDONED_CARTS_SQL = f"""
+WITH s AS (SELECT log_offset, user_id, item_id, event_time, behavior, lead(event_time) OVER (PARTITION BY user_id, item_id ORDER BY event_time, log_offset) AS following
+           FROM ({_BEHAVIOR}) WHERE behavior IN ('cart', 'buy') AND user_id IS NOT NULL AND item_id IS NOT NULL)
+SELECT log_offset, user_id, item_id, event_time AS cart_time, event_time + INTERVAL 1 HOUR AS due_time
+FROM s WHERE behavior = 'cart' AND (following IS NULL OR following > event_time + INTERVAL 1 HOUR)
+"""

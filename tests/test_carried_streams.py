@@ -126,3 +126,50 @@ def test_report_table_tells_similar_channels_apart():
     assert create_statement("jdbc:postgresql://h/db", "r", columns, keys).endswith("PRIMARY KEY (channel_id, hour_start))")
     assert create_statement("jdbc:oracle:thin:@h", "r", columns, keys) is None
     assert upsert_statement("jdbc:sqlserver://h", "r", "s", list(columns), keys).endswith(";")
+
+
+def test_reminders_come_once(spark, small, run_dir):
+    got = _three_batches(spark, small, run_dir, "behavior_messages", ["msg_ts", "log_offset"], carried.abandoned_carts_stream)
+    messages = spark.read.parquet(os.path.join(small, "behavior_messages.parquet"))
+    _same(got, topics.abandoned_carts(topics.cart_steps(topics.behavior_table(spark, messages))))
+    assert got.count() > 0
+
+
+def test_a_wait_ends_with_its_hour(spark, run_dir):
+    """Made-up messages (offset, minute, value), one batch each."""
+    src, paths = os.path.join(run_dir, "src"), StreamPaths(os.path.join(run_dir, "job"))
+    rows = [(1, 0, "1,7,buy"), (2, 0, "1,7,cart"), (3, 1, "2,7, CART "), (4, 2, "1,8,cart"), (5, 60, "1,7,buy"), (6, 61, "2,7,cart"), (7, 62, "1,8,view"),
+            (8, 63, "1,8,buy"), (4, 2, "1,8,cart"), (9, 30, "2,7,buy"), (10, 1, "5,5,cart"), (11, 200, ",7,cart")]
+    for k, (offset, minute, value) in enumerate(rows):
+        _feed(src, "behavior_messages", pa.table({"log_offset": [offset], "log_partition": pa.array([0], pa.int32()), "value": [value],
+                                                  "msg_ts": pa.array([minute * 60_000_000], pa.timestamp("us", "UTC"))}), k)
+    got = carried.abandoned_carts_stream(spark, stream_table(spark, src, "behavior_messages", max_files_per_trigger=1), paths)
+    # 2 is bought after exactly an hour, 3 put in the cart again; 10 comes more than an hour late
+    assert sorted(r.log_offset for r in got.collect()) == [4, 6]
+    assert [r.log_offset for r in spark.read.parquet(paths.table("too_late")).collect()] == [10]
+    written = spark.read.parquet(paths.table("reminders")).select("batch_id", "log_offset").collect()
+    assert sorted(map(tuple, written)) == [(7, 4), (11, 6)]
+
+
+def test_names_go_on_from_earlier_batches(spark, small, run_dir):
+    got = _three_batches(spark, small, run_dir, "city_updates", ["arrival_ts", "seq"], carried.city_name_history)
+    updates = spark.read.parquet(os.path.join(small, "city_updates.parquet"))
+    _same(got, cities.name_periods(cities.parsed_updates(updates)))
+    # the period at a lookup's time holds its answer
+    lookups = spark.read.parquet(os.path.join(small, "city_lookups.parquet"))
+    at = (F.col("city_ref") == F.col("city_key")) & (F.col("valid_from") <= F.col("arrival_ts")) & (F.col("valid_to").isNull() | (F.col("arrival_ts") < F.col("valid_to")))
+    found = lookups.join(got.drop("seq"), at, "left").select("seq", "city_ref", F.coalesce("city_name", F.lit(cities.MISSING_STREAMED)).alias("city_name"))
+    _same(found, cities.city_lookup_stream(lookups, updates))
+
+
+def test_a_name_that_returns_has_a_new_period(spark, run_dir):
+    """Made-up updates (seq, second, line); seq 6 repeats a name, seq 7 comes too late."""
+    src, paths = os.path.join(run_dir, "src"), StreamPaths(os.path.join(run_dir, "job"))
+    batches = [[(1, 0, "1:A"), (2, 0, "1:B"), (3, 5, "01:A")], [(4, 6, "1:"), (5, 7, "1:A")], [(6, 8, "1:A")], [(7, 7, "1:C"), (8, 9, "1:B:x")]]
+    for k, rows in enumerate(batches):
+        seqs, seconds, lines = zip(*rows)
+        _feed(src, "city_updates", pa.table({"seq": list(seqs), "arrival_ts": pa.array([s * 1_000_000 for s in seconds], pa.timestamp("us", "UTC")), "line": list(lines)}), k)
+        got = carried.city_name_history(spark, stream_table(spark, src, "city_updates"), paths)
+    rows = got.select("seq", "city_key", "city_name", F.unix_seconds("valid_from"), F.unix_seconds("valid_to")).orderBy("seq").collect()
+    assert list(map(tuple, rows)) == [(1, "1", "A", 0, 0), (2, "1", "B", 0, 7), (3, "01", "A", 5, None), (5, "1", "A", 7, 9), (8, "1", "B", 9, None)]
+    assert [r.seq for r in spark.read.parquet(paths.table("out_of_order")).collect()] == [7]

@@ -63,6 +63,8 @@ CASES = [
     (carried.channel_hour_report_database_job, jobs_sql.CHANNEL_HOUR_REPORT_SQL),
     (carried.mean_speed_changelog_stream_job, traffic_sql.MEAN_SPEED_CHANGELOG_SQL),
     (carried.behavior_topic_ingest_job, topics_sql.BEHAVIOR_TOPIC_TABLE_SQL),
+    (carried.abandoned_carts_stream_job, topics_sql.ABANDONED_CARTS_SQL),
+    (carried.city_name_history_job, cities_sql.CITY_NAME_HISTORY_SQL),
     (topics.behavior_topic_table_job, topics_sql.BEHAVIOR_TOPIC_TABLE_SQL),
     (topics.next_viewed_items_job, topics_sql.NEXT_VIEWED_ITEMS_SQL),
     (devices.device_hourly_series_job, devices_sql.DEVICE_HOURLY_SERIES_SQL),

@@ -94,8 +94,7 @@ def hot_items_per_window(table: DataFrame, n: int = 10, size_us: int = HOUR_US,
     windows, and every task keeps the best ``n`` of a window before the ranking.
     """
     views = _normalised(table).where((F.col("behavior") == "view") & F.col("item_id").isNotNull())
-    counts = sliding_panes(views, ["item_id"], "event_time", size_us, slide_us,
-                           [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("n_views")])
+    counts = sliding_panes(views, ["item_id"], "event_time", size_us, slide_us, {"n_views": F.count(F.lit(1))})
     rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("n_views"), "item_id"))
     return counts.withColumn("item_rank", rank).where(F.col("item_rank") <= n).select(
         "window_start", from_micros(micros("window_start") + size_us).alias("window_end"), "item_rank", "item_id", "n_views")

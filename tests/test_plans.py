@@ -36,6 +36,11 @@ def test_keyed_scan_shuffles_rows_once(spark, small):
     assert final.count("FileScan parquet") == 1
 
 
+def test_panes_are_not_added_up_in_every_window(spark, small):
+    plan = _plan(traffic.sliding_mean_speed_processing_job(spark, small))
+    assert 0 < plan.index("Generate explode(sequence(") < plan.index("HashAggregate")
+
+
 def test_row_windows_are_split_by_time_bucket(spark, small):
     plan = _plan(traffic.late_passage_classification_job(spark, small))
     row_windows = [line for line in plan.splitlines() if "Window [" in line and "arrival_ts" in line

@@ -41,6 +41,11 @@ def test_panes_are_not_added_up_in_every_window(spark, small):
     assert 0 < plan.index("Generate explode(sequence(") < plan.index("HashAggregate")
 
 
+def test_copies_are_removed_without_sorting_input_splits(spark, small):
+    plan = _plan(traffic.distinct_readings(spark.read.parquet(f"{small}/car_passages.parquet")))
+    assert "Exchange" in plan and "Sort" not in plan.split("Exchange")[-1]
+
+
 def test_row_windows_are_split_by_time_bucket(spark, small):
     plan = _plan(traffic.late_passage_classification_job(spark, small))
     row_windows = [line for line in plan.splitlines() if "Window [" in line and "arrival_ts" in line

@@ -297,7 +297,8 @@ def car_trajectory_stream(spark: SparkSession, passages: DataFrame, paths: Strea
     no list grows with a car's history and nothing stored is written again;
     pieces are put in order when the paths are published.
     """
-    r = passages.where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull())
+    r = passages.where(F.col("car_id").isNotNull() & F.col("event_ts").isNotNull()) \
+                .select("seq", "arrival_ts", "channel_id", "car_id", "event_ts")
     pieces, published = BatchTable(paths.table("pieces")), UpsertTable(paths.table("paths"), ["car_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -229,7 +229,7 @@ def topic_lines_print(spark: SparkSession, messages: DataFrame, paths: StreamPat
 def running_speed_total_stream(spark: SparkSession, passages: DataFrame, paths: StreamPaths) -> DataFrame:
     """Per-car total speed and reading count in a table keyed by car, to which
     every batch adds its own sums, so batching does not matter."""
-    r = passages.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
+    r = passages.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull()).select("seq", "arrival_ts", "car_id", "speed")
     table = UpsertTable(paths.table("totals"), ["car_id"])
 
     def write(new: DataFrame, batch_id: int) -> None:

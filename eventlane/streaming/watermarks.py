@@ -187,7 +187,7 @@ def window_speed_extremes_stream(spark: SparkSession, passages: DataFrame, paths
             due = due.where(F.col("_ws") + size_us > prev)
         closed.write(_extremes(due, size_us), batch_id)
 
-    run_once_each(passages, paths, "seq", write)
+    run_once_each(passages.select("seq", "arrival_ts", "car_id", "speed"), paths, "seq", write)
     still_open, latest = _read_batches(spark, partials, schema), carried.before(spark)
     if latest is not None:
         still_open = still_open.where(F.col("_ws") + size_us > latest)

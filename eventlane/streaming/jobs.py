@@ -33,7 +33,8 @@ from eventlane.streaming.sinks import (BatchTable, NewestTable, UpsertTable, jdb
 def run_once_each(stream: DataFrame, paths: StreamPaths, key: str, write: Callable[[DataFrame, int], None]) -> None:
     """Run a stream whose messages may come again: ``write(batch, batch_id)`` gets
     one row per ``key``, and none that an earlier batch has brought.  Copies repeat
-    the arrival time of the first message."""
+    the arrival time of the first message.  The rows are already persisted, and
+    are still needed after ``write``, which must not unpersist them."""
     seen = SeenKeys(paths.table("seen"), [key], "arrival_ts")
 
     def write_new(batch: DataFrame, batch_id: int) -> None:

@@ -84,7 +84,8 @@ def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: S
 
     A reading counts in a window while no earlier-arriving reading has
     reached the window's end; a window is appended once, in the batch where
-    the watermark passes its end.  Returns the closed windows plus those the
+    the watermark passes its end.  Only sums of windows that stay open are kept
+    for later batches.  Returns the closed windows plus those the
     watermark has not closed yet (all of them once the input has ended).
     """
     from eventlane.streaming.jobs import run_once_each
@@ -94,33 +95,34 @@ def sliding_mean_speed_stream(spark: SparkSession, passages: DataFrame, paths: S
     closed = BatchTable(paths.table("windows"))
     per_window = size_us // slide_us
 
+    def in_windows(rows: DataFrame) -> DataFrame:
+        last_start = F.floor(micros("event_ts") / F.lit(slide_us)).cast("bigint") * slide_us
+        starts = F.explode(F.sequence(last_start - (per_window - 1) * slide_us, last_start, F.lit(slide_us).cast("bigint")))
+        return rows.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull()).withColumn("_ws", starts)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            prev = carried.before(spark, batch_id)
-            timed = batch.where(F.col("event_ts").isNotNull()).select("seq", "car_id", "arrival_ts", "event_ts", "speed")
-            r = _with_carried_max(timed, "event_ts", prev)
-            r = r.where(F.col("car_id").isNotNull() & F.col("speed").isNotNull())
-            last_start = F.floor(micros("event_ts") / F.lit(slide_us)).cast("bigint") * slide_us
-            r = (r.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))))
-                  .withColumn("_ws", last_start - F.col("_k") * slide_us))
-            r = r.where(ascending_keep(F.col("_m"), from_micros(F.col("_ws") + size_us)))
-            partials.write(r.groupBy("car_id", "_ws").agg(F.sum("speed").alias("_s"), F.count("speed").alias("_n")),
+        prev = carried.before(spark, batch_id)
+        timed = batch.where(F.col("event_ts").isNotNull())
+        new = _new_max(timed, "event_ts", prev)
+        if new is not None:
+            closes = F.col("_ws") <= new - size_us
+            # nothing has passed the end of a window that stays open, so each of its readings counts
+            still_open = in_windows(timed.where(micros("event_ts") > new - size_us)).where(~closes)
+            partials.write(still_open.groupBy("car_id", "_ws").agg(F.sum("speed").alias("_s"), F.count("speed").alias("_n")),
                            batch_id)
-            new = _new_max(timed, "event_ts", prev)
-            carried.save(spark, batch_id, new)
-            if new is not None:
-                # only windows whose end the watermark passed in this batch;
-                # the range on _ws is pushed into the Parquet scan
-                done = _read_batches(spark, partials, _PARTIAL_MEANS).where(F.col(BATCH) <= batch_id)
-                done = done.where(F.col("_ws") <= new - size_us)
-                if prev is not None:
-                    done = done.where(F.col("_ws") > prev - size_us)
-                closed.write(_means(done, size_us), batch_id)
-        finally:
-            batch.unpersist()
-
-    run_once_each(passages, paths, "seq", write)
+            counted = in_windows(_with_carried_max(timed, "event_ts", prev)).where(
+                closes & ascending_keep(F.col("_m"), from_micros(F.col("_ws") + size_us)))
+            done = counted.select("car_id", "_ws", F.col("speed").alias("_s"), F.lit(1).cast("bigint").alias("_n"))
+            if prev is not None:
+                # what earlier batches hold of windows that were open before this
+                # one; the range on _ws is pushed into the Parquet scan
+                earlier = _read_batches(spark, partials, _PARTIAL_MEANS).where(
+                    (F.col(BATCH) < batch_id) & closes & (F.col("_ws") > prev - size_us))
+                done = done.unionByName(earlier.drop(BATCH))
+            closed.write(_means(done, size_us), batch_id)
+        carried.save(spark, batch_id, new)
+
+    run_once_each(passages.select("seq", "arrival_ts", "car_id", "event_ts", "speed"), paths, "seq", write)
     return current_sliding_means(spark, paths, size_us)
 
 

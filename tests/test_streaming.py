@@ -147,6 +147,15 @@ def test_watermarked_sliding_means_do_not_depend_on_batching(spark, small, run_d
     _same(out, traffic.sliding_mean_speed_watermarked(traffic.distinct_readings(every)))
 
 
+def test_closed_sliding_windows_leave_no_sums_behind(spark, small, run_dir):
+    from eventlane.streaming.watermarks import CarriedMax, sliding_mean_speed_stream
+    paths = StreamPaths(os.path.join(run_dir, "job"))
+    sliding_mean_speed_stream(spark, stream_table(spark, small, "car_passages"), paths)
+    latest = CarriedMax(paths.table("max_event")).before(spark)
+    kept = spark.read.parquet(paths.table("partials"))
+    assert kept.count() > 0 and kept.where(F.col("_ws") + 10_000_000 <= latest).count() == 0
+
+
 def test_refreshing_lookup_stream_matches_as_of_rule(spark, small, run_dir):
     from eventlane.plans import cities
     src, parts = _three_parts(spark, small, run_dir, "city_lookups", ["arrival_ts", "seq"])

Count trips, cars and median travel times in one chain

Symptom: channel_link_travel_times shuffles many times what it reads.
Evidence: over 5,049,742 readings (0.06 GB) it wrote 769 MB of shuffle and read 1,289 MB; the trips were found twice, once for the totals and once for the medians, and the two were then joined.
Fix: each car's first trip of a link and hour is marked, so trips, distinct cars and the running count for the median add up together by link and travel time, without the second search and the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1849 -> 1171 s, shuffle 7.95 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 8676 -> 5144 s, shuffle 47.04 -> 27.90 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 956 -> 755 MB; with hot keys, at 1 GB of input CPU 1580 -> 1077 s, shuffle 6.66 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -309,9 +309,9 @@ def channel_link_travel_times(passages: DataFrame, gap_us: int = 10 * MINUTE_US,
     """Trips, cars, mean and median travel time per hour for each pair of
     channels that a car passes one after the other within ``gap_us``.
 
-    Trips are counted by link, travel time and car.  The median is read from the
-    running count over a link's few different times, so no link's trips are
-    ever gathered or sorted.
+    Each car's first trip of a link and hour is marked, so that trips and cars add up
+    together by link and travel time.  The median is read from the running count over
+    a link's few different times, so no link's trips are ever gathered or sorted.
     """
     r = _not_null(passages, "car_id", "event_ts").select(
         "seq", "car_id", "event_ts", "arrival_ts", F.struct("channel_id", "event_ts").alias("here"))
@@ -322,16 +322,17 @@ def channel_link_travel_times(passages: DataFrame, gap_us: int = 10 * MINUTE_US,
                      floor_time(F.col("_from.event_ts"), HOUR_US).alias("hour_start"),
                      (micros("event_ts") - micros(F.col("_from.event_ts"))).alias("_us"))
     trips = trips.where((F.col("from_channel") != F.col("to_channel")) & (F.col("_us") <= gap_us))
-    counted = trips.groupBy(*link, "_us", "car_id").agg(F.count(F.lit(1)).alias("_n"))
-    totals = counted.groupBy(*link).agg(F.sum("_n").alias("n_trips"), F.countDistinct("car_id").alias("n_cars"),
-                                        (F.sum(F.col("_us") * F.col("_n")) / F.sum("_n") / SECOND_US).alias("avg_seconds"))
-    whole = Window.partitionBy(*link)
-    times = counted.groupBy(*link, "_us").agg(F.sum("_n").alias("_n")).select(
-        *link, "_us", F.sum("_n").over(whole).alias("_all"),
-        F.sum("_n").over(whole.orderBy("_us").rowsBetween(Window.unboundedPreceding, 0)).alias("_up_to"))
-    medians = times.where(2 * F.col("_up_to") >= F.col("_all")).groupBy(*link).agg(
-        (F.min("_us") / SECOND_US).alias("median_seconds"))
-    return totals.join(medians, link).select(*link, "n_trips", "n_cars", "avg_seconds", "median_seconds")
+    own = Window.partitionBy(*link, "car_id").orderBy("car_id")
+    trips = trips.withColumn("_first", F.lag(F.lit(True)).over(own).isNull())
+    times = trips.groupBy(*link, "_us").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_first").alias("_cars"))
+    by_time = Window.partitionBy(*link).orderBy("_us")
+    times = times.withColumns({
+        "_all": F.sum("_n").over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_up_to": F.sum("_n").over(by_time.rowsBetween(Window.unboundedPreceding, 0))})
+    return times.groupBy(*link).agg(
+        F.sum("_n").alias("n_trips"), F.sum("_cars").alias("n_cars"),
+        (F.sum(F.col("_us") * F.col("_n")) / F.sum("_n") / SECOND_US).alias("avg_seconds"),
+        (F.min(F.when(2 * F.col("_up_to") >= F.col("_all"), F.col("_us"))) / SECOND_US).alias("median_seconds"))
 
 
 def traffic_jams(passages: DataFrame, percent: int = 70, size_us: int = 5 * MINUTE_US) -> DataFrame:

@@ -34,6 +34,17 @@ def test_travel_times_by_link_and_hour(spark, bucket_us):
     assert sorted(map(tuple, got.drop("hour_start").collect())) == [("A", "B", 3, 2, 42.5 / 3, 10.0), ("B", "A", 1, 1, 600.0, 600.0)]
 
 
+def test_travel_times_of_odd_readings(spark):
+    """A car that repeats a trip counts once, also with equal times; a reading without a channel parts two others."""
+    rows = [(1, "x", "A", 0.0, 0.0), (2, "x", "B", 10.0, 10.0), (3, "x", "A", 20.0, 20.0), (4, "x", "B", 30.0, 30.0),
+            (5, "y", "A", 0.0, 0.0), (6, "y", "B", 20.0, 20.0), (7, "", "A", 0.0, 0.0), (8, "", "B", 20.0, 20.0),
+            (9, None, "A", 0.0, 0.0), (10, None, "B", 1.0, 1.0), (11, "z", "A", None, 0.0), (12, "z", "B", 1.0, 1.0),
+            (13, "v", "A", 0.0, 0.0), (14, "v", None, 1.0, 1.0), (15, "v", "B", 2.0, 2.0)]
+    got = traffic.channel_link_travel_times(_passages(spark, rows * 2))
+    assert sorted(map(tuple, got.drop("hour_start").collect())) == [("A", "B", 4, 3, 15.0, 10.0), ("B", "A", 1, 1, 10.0, 10.0)]
+    assert traffic.channel_link_travel_times(_passages(spark, rows[8:])).count() == 0
+
+
 def _behavior(spark, rows):
     values = [(n, 0, dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m), v) for n, m, v in rows]
     messages = spark.createDataFrame(values, "log_offset long, log_partition int, msg_ts timestamp, value string")

@@ -65,3 +65,9 @@ def test_scan_without_a_key_spreads_one_second_over_tasks(spark):
         assert scanned.select(F.spark_partition_id().alias("task")).distinct().count() > 2
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_travel_times_find_trips_once(spark, small):
+    """Trips, cars and medians come from one chain: readings are scanned for the trips and for what a car's earlier time brings."""
+    plan = _plan(traffic.channel_link_travel_times_job(spark, small))
+    assert plan.count("FileScan parquet") == 2 and plan.count("Join") == 1

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlane.functions.time import HOUR_US, floor_time
+from eventlane.operators.scan import Prefix, keyed_prefix
 from eventlane.plans import cities, timed, topics, traffic
 from eventlane.sources.tables import stream_table
 from eventlane.streaming import carried
@@ -44,6 +45,33 @@ def test_changelog_goes_on_from_earlier_batches(spark, small, run_dir, passages)
     _same(got, traffic.mean_speed_changelog(passages))
 
 
+def test_changelog_of_odd_readings_goes_on(spark, run_dir):
+    """Made-up readings: one without arrival time comes before the others of its batch, but after earlier batches."""
+    src, paths = os.path.join(run_dir, "src"), StreamPaths(os.path.join(run_dir, "job"))
+    batches = [[(1, 1, "x", 10), (2, 2, "x", 20), (3, 3, "", 7), (4, 4, None, 5), (5, 5, "y", None)],
+               [(6, 60, "x", 15), (7, None, "x", 35), (7, None, "x", 35), (2, 2, "x", 20), (8, 8, "", 7), (9, 9, "z", 1)],
+               [(10, None, None, None)]]
+    for k, rows in enumerate(batches):
+        seq, second, car, speed = zip(*rows)
+        arrival = pa.array([None if s is None else s * 1_000_000 for s in second], pa.timestamp("us", "UTC"))
+        _feed(src, "car_passages", pa.table({"seq": pa.array(seq, pa.int64()), "arrival_ts": arrival, "car_id": pa.array(car, pa.string()),
+                                             "speed": pa.array(speed, pa.int64())}), k)
+        got = carried.mean_speed_changelog_stream(spark, stream_table(spark, src, "car_passages"), paths)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "x", True, 10.0), (2, "x", False, 10.0), (2, "x", True, 15.0), (3, "", True, 7.0),
+        (6, "x", False, 65 / 3), (6, "x", True, 20.0), (7, "x", False, 15.0), (7, "x", True, 65 / 3), (9, "z", True, 1.0)]
+
+
+def test_scan_goes_on_from_a_start_without_a_join_of_rows(spark):
+    """The rows meet only the summary of their bucket, whatever the scan starts from."""
+    rows = spark.range(40).selectExpr("id AS seq", "CAST(id % 2 AS string) AS car_id", "id AS speed", "timestamp_seconds(7 * id) AS arrival_ts")
+    start = spark.createDataFrame([("1", 100, 5), ("2", 1, 1)], "car_id string, total long, k long")
+    scan = keyed_prefix(rows, ["car_id"], ["arrival_ts", "seq"], [Prefix("total", "sum", "speed", inclusive=False), Prefix("k", "count", "speed")], start=start)
+    got = {r.seq: (r.total, r.k) for r in scan.collect()}
+    assert got == {n: ((100 if n % 2 else 0) + sum(range(n % 2, n, 2)) if n else None, (5 if n % 2 else 0) + n // 2 + 1) for n in range(40)}
+    assert scan._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def test_report_corrects_past_hours(spark, small, run_dir, passages):
     got = _three_batches(spark, small, run_dir, "car_passages", ["arrival_ts", "seq"], carried.channel_hour_report_database)
     alerts = traffic.acceleration_alerts(passages).select("seq", "alert")
